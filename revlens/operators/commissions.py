@@ -39,26 +39,24 @@ def _zero_money():
     return F.lit(0).cast(MONEY_TYPE)
 
 
-def deal_quarter_ledger(
-    payments: DataFrame, deals: DataFrame, plan: CommissionPlan = DEFAULT_PLAN
-) -> DataFrame:
-    """One row per won deal row and payment quarter with matched payments or refunds.
-
-    Columns: ``OpportunityID, OwnerName, PaymentDate`` (quarter end, may be
-    null), ``Paid, Base, Payments`` over succeeded payments, ``Refunded,
-    Refunds`` over refunds, ``DealHasRefund`` (any refund names the deal, in
-    any quarter) and ``Clawed`` (Base when flagged). Money columns are exact
-    decimals. Repeated deal rows each get their own ledger rows, so sums
-    multiply exactly as a row-level join would.
+def payment_quarter_sums(payments: DataFrame, plan: CommissionPlan = DEFAULT_PLAN) -> DataFrame:
+    """Succeeded and refunded payments summed per (ExtractedOppID, quarter).
+
+    One row per deal ID named by payments and payment quarter (null quarter
+    for undated rows): ``Paid, Payments`` over succeeded rows, ``Refunded,
+    Refunds`` over refunds, and ``base_<i>``, the succeeded rows' rounded base
+    commission at each possible rate (:func:`plan_rates`), because the deal's
+    product is not known yet. All sums are exact decimals and may be null when
+    no row contributes. The aggregate combines map-side, so it also runs as a
+    streaming aggregation whose state is one row per deal and quarter.
     """
     paid = F.col("Status") == F.lit(SUCCEEDED)
     refund = F.col("Status") == F.lit(REFUNDED)
-    rates = sorted(set(plan.rates().values()) | {plan.base_rate})
-    base_cols = {
-        f"base_{i}": F.sum(F.when(paid, to_money(round_cents(F.col("Amount") * F.lit(r)))))
-        for i, r in enumerate(rates)
-    }
-    pre = (
+    base_cols = [
+        F.sum(F.when(paid, to_money(round_cents(F.col("Amount") * F.lit(r))))).alias(f"base_{i}")
+        for i, r in enumerate(plan_rates(plan))
+    ]
+    return (
         payments.filter(
             F.col("ExtractedOppID").isNotNull() & F.col("Status").isin(SUCCEEDED, REFUNDED)
         )
@@ -68,15 +66,31 @@ def deal_quarter_ledger(
             F.count_if(paid).alias("Payments"),
             F.sum(F.when(refund, to_money("Amount"))).alias("Refunded"),
             F.count_if(refund).alias("Refunds"),
-            *[agg.alias(name) for name, agg in base_cols.items()],
+            *base_cols,
         )
     )
+
+
+def plan_rates(plan: CommissionPlan) -> list[float]:
+    """The distinct commission rates a payment can get, in a fixed order."""
+    return sorted(set(plan.rates().values()) | {plan.base_rate})
+
+
+def ledger_from_sums(
+    sums: DataFrame, deals: DataFrame, plan: CommissionPlan = DEFAULT_PLAN
+) -> DataFrame:
+    """Attach won deals to per-(ID, quarter) payment sums and flag refunded deals.
+
+    See :func:`deal_quarter_ledger` for the columns.
+    """
+    rates = plan_rates(plan)
     deal_side = won_deals(deals).select("OpportunityID", "OwnerName", "ProductType")
-    joined = pre.join(deal_side, pre["ExtractedOppID"] == deal_side["OpportunityID"], "inner")
+    joined = sums.join(deal_side, sums["ExtractedOppID"] == deal_side["OpportunityID"], "inner")
     rate = plan.rate(F.col("ProductType"))
     base = F.col(f"base_{len(rates) - 1}")
     for i, r in enumerate(rates):
         base = F.when(rate == F.lit(r), F.col(f"base_{i}")).otherwise(base)
+    # Rows per deal are bounded by its quarters times its repeated CRM rows.
     flag = F.max(F.col("Refunds") > 0).over(Window.partitionBy("OpportunityID"))
     ledger = joined.select(
         "OpportunityID",
@@ -94,6 +108,21 @@ def deal_quarter_ledger(
     )
 
 
+def deal_quarter_ledger(
+    payments: DataFrame, deals: DataFrame, plan: CommissionPlan = DEFAULT_PLAN
+) -> DataFrame:
+    """One row per won deal row and payment quarter with matched payments or refunds.
+
+    Columns: ``OpportunityID, OwnerName, PaymentDate`` (quarter end, may be
+    null), ``Paid, Base, Payments`` over succeeded payments, ``Refunded,
+    Refunds`` over refunds, ``DealHasRefund`` (any refund names the deal, in
+    any quarter) and ``Clawed`` (Base when flagged). Money columns are exact
+    decimals. Repeated deal rows each get their own ledger rows, so sums
+    multiply exactly as a row-level join would.
+    """
+    return ledger_from_sums(payment_quarter_sums(payments, plan), deals, plan)
+
+
 def _rep_quarter_sums(ledger: DataFrame) -> DataFrame:
     return (
         ledger.filter(F.col("OwnerName").isNotNull() & F.col("PaymentDate").isNotNull())
@@ -162,7 +191,12 @@ def commission_report(
     ``FinalCommission = TotalBaseCommission + TierBonus - TotalClawback``;
     TotalRefundAmount is shown but not subtracted.
     """
-    return _statement(_rep_quarter_sums(deal_quarter_ledger(payments, deals, plan)), plan)
+    return statement_from_ledger(deal_quarter_ledger(payments, deals, plan), plan)
+
+
+def statement_from_ledger(ledger: DataFrame, plan: CommissionPlan = DEFAULT_PLAN) -> DataFrame:
+    """Commission statement rows from a deal-quarter ledger."""
+    return _statement(_rep_quarter_sums(ledger), plan)
 
 
 def dropped_refund_quarters(payments, deals, plan: CommissionPlan = DEFAULT_PLAN) -> DataFrame:
