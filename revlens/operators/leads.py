@@ -40,12 +40,13 @@ def lead_scores(activity: DataFrame, scoring: LeadScoring = DEFAULT_SCORING) ->
 
 
 def lead_score_report(touches: DataFrame, scoring: LeadScoring = DEFAULT_SCORING) -> DataFrame:
-    """Every lead's score. Sort with :data:`LEAD_ORDER` when writing it out."""
+    """Every lead's score. Sort with :func:`lead_order` when writing it out."""
     return lead_scores(lead_activity(touches, scoring), scoring)
 
 
-# Best first; equal scores in binary order of the address.
-LEAD_ORDER = [F.col("LeadScore").desc(), F.col("ContactEmail").asc()]
+def lead_order() -> list:
+    """Best first; equal scores in binary order of the address."""
+    return [F.col("LeadScore").desc(), F.col("ContactEmail").asc()]
 
 
 def top_leads(scores: DataFrame, k: int = 20) -> DataFrame:
@@ -54,8 +55,8 @@ def top_leads(scores: DataFrame, k: int = 20) -> DataFrame:
     Planned as a per-partition top-k followed by a merge of ``k`` rows per
     partition, never a full sort; the rank is numbered over those ``k`` rows.
     """
-    top = scores.orderBy(*LEAD_ORDER).limit(k)
-    rank = F.row_number().over(Window.orderBy(*LEAD_ORDER)).cast("int")
+    top = scores.orderBy(*lead_order()).limit(k)
+    rank = F.row_number().over(Window.orderBy(*lead_order())).cast("int")
     return top.select(rank.alias("Rank"), "ContactEmail", "LeadScore")
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators.commissions import commission_report
-from revlens.operators.leads import LEAD_ORDER, lead_score_report
+from revlens.operators.leads import lead_order, lead_score_report
 from revlens.operators.marketing import marketing_roi_report
 from revlens.plans.ingest import write_clean_tables
 from revlens.plans.workspace import new_work_dir
@@ -67,7 +67,7 @@ def run_reports(
             commission_report(payments, deals), ["OwnerName", "PaymentDate"], True
         ),
         "marketing_roi_report": (marketing_roi_report(deals, ads), ["CampaignName"], True),
-        "lead_score_report": (lead_score_report(touches), LEAD_ORDER, False),
+        "lead_score_report": (lead_score_report(touches), lead_order(), False),
     }
     counts = []
     for name, (df, order, single_file) in reports.items():
