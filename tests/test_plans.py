@@ -45,7 +45,8 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf0001):
         plan = _plan(commission.reconciliation_counts(spark, sf0001))
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
-    assert "PushedFilters: [IsNotNull(StageName), EqualTo(StageName,Closed Won)]" in plan
+    assert "PushedFilters: [IsNotNull(StageName), EqualTo(StageName,Closed Won)" in plan
+    assert "PushedFilters: [IsNotNull(Status), EqualTo(Status,succeeded)]" in plan
     deals_scan = [line for line in plan.splitlines() if "crm_deals" in line and "ReadSchema" in line]
     assert deals_scan and all("AccountName" not in line for line in deals_scan)
 
