@@ -118,3 +118,10 @@ def opportunity_id_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 def refund_payment_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per refund: candidate earlier payments it refunds, and its REFUND depth."""
     return R.refund_payment_links(T.payments(spark, data_dir))
+
+
+def fuzzy_payment_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments without a usable deal ID matched to won deals by reference, account and date."""
+    from revlens.operators.matching import fuzzy_payment_matches
+
+    return fuzzy_payment_matches(T.payments(spark, data_dir), T.deals(spark, data_dir))

@@ -79,3 +79,10 @@ def preview_deals(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 def deals_current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CRM export merged into an empty current-deals table: one row per opportunity."""
     return S.merge_deals(None, T.deals(spark, data_dir), version=1)
+
+
+def learned_lead_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leads scored by a model trained on which touched opportunities closed won."""
+    from revlens.operators.modeling import learned_lead_scores
+
+    return learned_lead_scores(T.touches(spark, data_dir), T.deals(spark, data_dir))
