@@ -41,6 +41,21 @@ def parse_number(c: Column | str) -> Column:
     return F.when(is_number(c), F.trim(c).cast("double"))
 
 
+def number_value(c: Column | str) -> Column:
+    """Double of text that :func:`is_number` already accepted (no second regex).
+
+    Use it after filtering on :func:`is_number`; on other text the ANSI cast fails.
+    """
+    return F.trim(_col(c)).cast("double")
+
+
+def count_value(c: Column | str) -> Column:
+    """Bigint of text that :func:`is_number` already accepted, truncated toward
+    zero; null when the number does not fit a bigint."""
+    d = number_value(c)
+    return F.when(F.abs(d) < F.lit(_LONG_LIMIT), d.cast("long"))
+
+
 def parse_count(c: Column | str) -> Column:
     """Text to bigint through double, truncating toward zero (``'12.0'`` is 12).
 

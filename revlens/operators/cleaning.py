@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from revlens.functions.ids import extract_opportunity_id
 from revlens.functions.parsing import (
+    count_value,
     is_number,
+    number_value,
     parse_count,
     parse_day_strict,
-    parse_number,
     parse_touch_time,
 )
 
@@ -50,8 +51,8 @@ def clean_deals(raw: DataFrame) -> DataFrame:
     neither null nor ``yyyy-MM-dd`` fails the query.
     """
     return (
-        raw.withColumn("Amount", parse_number("Amount"))
-        .filter(F.col("Amount").isNotNull())
+        raw.filter(is_number("Amount"))
+        .withColumn("Amount", number_value("Amount"))
         .withColumn("CloseDate", parse_day_strict("CloseDate", "CloseDate"))
         .select(DEAL_COLUMNS)
     )
@@ -65,8 +66,8 @@ def clean_payments(raw: DataFrame) -> DataFrame:
     Description, or null.
     """
     return (
-        raw.withColumn("Amount", parse_number("Amount"))
-        .filter(F.col("Amount").isNotNull())
+        raw.filter(is_number("Amount"))
+        .withColumn("Amount", number_value("Amount"))
         .withColumn("PaymentDate", parse_day_strict("PaymentDate", "PaymentDate"))
         .withColumn("ExtractedOppID", extract_opportunity_id("Description"))
         .select(PAYMENT_COLUMNS)
@@ -95,14 +96,15 @@ def clean_ad_spend(raw: DataFrame) -> DataFrame:
     days are kept. A malformed Date fails the query.
     """
     return (
-        raw.withColumns(
+        raw.filter(is_number("Spend") & is_number("Impressions") & is_number("Clicks"))
+        .withColumns(
             {
-                "Spend": parse_number("Spend"),
-                "Impressions": parse_count("Impressions"),
-                "Clicks": parse_count("Clicks"),
+                "Spend": number_value("Spend"),
+                "Impressions": count_value("Impressions"),
+                "Clicks": count_value("Clicks"),
             }
         )
-        .na.drop(how="any", subset=["Spend", "Impressions", "Clicks"])
+        .na.drop(how="any", subset=["Impressions", "Clicks"])
         .withColumn("Date", parse_day_strict("Date", "Date"))
         .select(AD_COLUMNS)
     )
