@@ -178,3 +178,80 @@ def unattributed_ad_revenue(deals: DataFrame, ads: DataFrame) -> DataFrame:
         F.col("Deals").cast("long").alias("Deals"),
         F.col("Revenue").cast("double").alias("Revenue"),
     )
+
+
+def lead_source_win_rate(deals: DataFrame) -> DataFrame:
+    """Won and lost deals per lead source and close quarter, with the win rate.
+
+    One row per exact LeadSource (null is its own row) and quarter of
+    CloseDate (rows without a close date are left out). ``Won`` counts rows
+    with StageName exactly ``'Closed Won'``, ``Lost`` those exactly
+    ``'Closed Lost'``, ``Other`` any other stage text; ``WinRate`` is
+    ``Won / (Won + Lost)`` rounded half-even to cents, null without decided
+    deals. Repeated rows count each time.
+    """
+    from revlens.functions.dates import quarter_end
+    from revlens.functions.money import round_ratio
+
+    stage = F.col("StageName")
+    grouped = (
+        deals.filter(F.col("CloseDate").isNotNull())
+        .groupBy("LeadSource", quarter_end("CloseDate").alias("CloseQuarter"))
+        .agg(
+            F.count_if(stage == F.lit("Closed Won")).alias("Won"),
+            F.count_if(stage == F.lit("Closed Lost")).alias("Lost"),
+            F.count_if(~stage.isin("Closed Won", "Closed Lost")).alias("Other"),
+            F.sum(F.when(stage == F.lit("Closed Won"), to_money("Amount"))).alias("won_amount"),
+        )
+    )
+    decided = F.col("Won") + F.col("Lost")
+    return grouped.select(
+        "LeadSource",
+        "CloseQuarter",
+        F.col("Won").cast("long").alias("Won"),
+        F.col("Lost").cast("long").alias("Lost"),
+        F.col("Other").cast("long").alias("Other"),
+        F.coalesce(F.col("won_amount"), F.lit(0)).cast("double").alias("WonAmount"),
+        F.when(decided > 0, round_ratio(F.col("Won") / decided)).alias("WinRate"),
+    )
+
+
+def campaign_roi_by_quarter(deals: DataFrame, ads: DataFrame) -> DataFrame:
+    """Spend, clicks and credited won revenue per campaign and calendar quarter.
+
+    Campaigns are the names with ad rows. Spend and clicks come from dated ad
+    rows of the quarter; revenue and deals from won deals credited to the
+    campaign (alias or exact name) whose CloseDate falls in the quarter. A
+    quarter appears when it has either. ``ROAS`` is the quarter's revenue over
+    its spend, rounded half-even to cents, 0 without spend.
+    """
+    from revlens.functions.dates import quarter_end
+
+    spend = (
+        ads.filter(F.col("Date").isNotNull())
+        .groupBy("CampaignName", quarter_end("Date").alias("Quarter"))
+        .agg(
+            F.sum(to_money("Spend")).alias("spend"),
+            F.sum("Clicks").alias("clicks"),
+        )
+    )
+    credited = F.coalesce(alias_campaign(F.col("LeadSource")), F.col("LeadSource"))
+    revenue = (
+        won_deals(deals)
+        .filter(F.col("LeadSource").isNotNull() & F.col("CloseDate").isNotNull())
+        .groupBy(credited.alias("CampaignName"), quarter_end("CloseDate").alias("Quarter"))
+        .agg(F.sum(to_money("Amount")).alias("revenue"), F.count("OpportunityID").alias("deals"))
+    )
+    revenue = revenue.join(campaign_names(ads), "CampaignName", "left_semi")
+    j = spend.join(revenue, ["CampaignName", "Quarter"], "full_outer")
+    total_spend = F.coalesce(F.col("spend"), F.lit(0)).cast("double")
+    total_revenue = F.coalesce(F.col("revenue"), F.lit(0)).cast("double")
+    return j.select(
+        "CampaignName",
+        "Quarter",
+        total_spend.alias("Spend"),
+        F.coalesce(F.col("clicks"), F.lit(0)).cast("long").alias("Clicks"),
+        total_revenue.alias("Revenue"),
+        F.coalesce(F.col("deals"), F.lit(0)).cast("long").alias("Deals"),
+        safe_ratio(total_revenue, total_spend).alias("ROAS"),
+    )

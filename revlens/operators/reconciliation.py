@@ -88,6 +88,26 @@ def reconcile(payments: DataFrame, deals: DataFrame) -> DataFrame:
     )
 
 
+def matched_payments(payments: DataFrame, deals: DataFrame) -> DataFrame:
+    """Reconciled rows that found a won deal (an inner join: keyless rows are
+    dropped before the shuffle)."""
+    pays = succeeded_payments(payments).withColumnRenamed("Amount", "Amount_payment")
+    keyed = pays.filter(F.col("ExtractedOppID").isNotNull())
+    deal_side = _deal_side(deals)
+    joined = keyed.join(deal_side, keyed["ExtractedOppID"] == deal_side["OpportunityID"], "inner")
+    return joined.select(RECONCILED_COLUMNS)
+
+
+def attribute_refunds(payments: DataFrame, deals: DataFrame) -> DataFrame:
+    """Refunds paired with every won deal row their ExtractedOppID names, to find
+    the rep who owns each refund; refunds without a pair are left out."""
+    refunds = refunded_payments(payments).withColumnRenamed("Amount", "Amount_payment")
+    keyed = refunds.filter(F.col("ExtractedOppID").isNotNull())
+    deal_side = _deal_side(deals)
+    joined = keyed.join(deal_side, keyed["ExtractedOppID"] == deal_side["OpportunityID"], "inner")
+    return joined.select(RECONCILED_COLUMNS)
+
+
 def payment_audit(
     payments: DataFrame, deals: DataFrame, plan: CommissionPlan = DEFAULT_PLAN
 ) -> DataFrame:

@@ -125,3 +125,22 @@ def fuzzy_payment_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     from revlens.operators.matching import fuzzy_payment_matches
 
     return fuzzy_payment_matches(T.payments(spark, data_dir), T.deals(spark, data_dir))
+
+
+def matched_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconciled payments that found a won deal."""
+    return R.matched_payments(T.payments(spark, data_dir), T.deals(spark, data_dir))
+
+
+def attribute_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunds paired with the won deals they name, with the deal's owner."""
+    return R.attribute_refunds(T.payments(spark, data_dir), T.deals(spark, data_dir))
+
+
+def clawback_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audited payments whose deal had a refund: the rows a clawback takes back."""
+    from pyspark.sql import functions as F
+
+    return R.payment_audit(T.payments(spark, data_dir), T.deals(spark, data_dir)).filter(
+        F.col("DealHasRefund")
+    )

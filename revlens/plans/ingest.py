@@ -62,3 +62,23 @@ def write_clean_tables(spark: SparkSession, data_dir: str, out_dir: str) -> dict
     rejected_input_rows(spark, data_dir).write.mode("errorifexists").parquet(path)
     written["rejected_input_rows"] = path
     return written
+
+
+def scan_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CRM export as read: every column text, nothing dropped."""
+    return raw_table(spark, data_dir, "crm_deals")
+
+
+def scan_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payment export as read."""
+    return raw_table(spark, data_dir, "finance_payments")
+
+
+def scan_touches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The marketing touch export as read."""
+    return raw_table(spark, data_dir, "marketing_touches")
+
+
+def scan_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ad platform export as read."""
+    return raw_table(spark, data_dir, "ad_spend")

@@ -86,3 +86,8 @@ def learned_lead_score(spark: SparkSession, data_dir: str) -> DataFrame:
     from revlens.operators.modeling import learned_lead_scores
 
     return learned_lead_scores(T.touches(spark, data_dir), T.deals(spark, data_dir))
+
+
+def sort_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every lead's score, best first; equal scores in binary order of the address."""
+    return lead_score_report(spark, data_dir).orderBy(*L.lead_order())

@@ -51,3 +51,20 @@ def lead_source_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def unattributed_ad_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Won revenue the ROI report drops, per lead source."""
     return M.unattributed_ad_revenue(T.deals(spark, data_dir), T.ad_spend(spark, data_dir))
+
+
+def campaigns_with_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the marketing ROI report whose campaign actually spent money."""
+    from pyspark.sql import functions as F
+
+    return marketing_roi_report(spark, data_dir).filter(F.col("TotalSpend") > 0)
+
+
+def lead_source_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Won and lost deals and win rate per lead source and close quarter."""
+    return M.lead_source_win_rate(T.deals(spark, data_dir))
+
+
+def campaign_roi_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend, clicks, credited revenue and ROAS per campaign and quarter."""
+    return M.campaign_roi_by_quarter(T.deals(spark, data_dir), T.ad_spend(spark, data_dir))

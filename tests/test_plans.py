@@ -66,3 +66,15 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
         assert rows(M.marketing_roi_report(d, a)) == rows(M.marketing_roi_report(deals, ads))
         assert rows(L.lead_score_report(t)) == rows(L.lead_score_report(touches))
         assert rows(R.payments_per_deal(p, d)) == rows(R.payments_per_deal(pays, deals))
+
+
+def test_sorted_outputs_keep_their_order(spark, sf0001):
+    from revlens.plans import reports
+
+    scores = [(r.LeadScore, r.ContactEmail) for r in leads.sort_leads(spark, sf0001).collect()]
+    assert scores == sorted(scores, key=lambda t: (-t[0], t[1].encode()))
+    written = [(r.OwnerName, r.PaymentDate) for r in reports.write_commission_report(spark, sf0001).collect()]
+    assert written == sorted(written, key=lambda t: (t[0].encode(), t[1]))
+    top = leads.top_leads(spark, sf0001).collect()
+    assert [r.Rank for r in top] == list(range(1, 21))
+    assert [(r.LeadScore, r.ContactEmail) for r in top] == scores[:20]

@@ -13,11 +13,11 @@ import math
 import duckdb
 import pytest
 
-from revlens.plans import commission, ingest, leads, marketing
+from revlens.plans import commission, ingest, leads, marketing, reports
 from revlens.plans.oracle import oracle_queries
 
 TABLES = ["crm_deals", "finance_payments", "marketing_touches", "ad_spend"]
-PLAN_MODULES = [ingest, commission, marketing, leads]
+PLAN_MODULES = [ingest, commission, marketing, leads, reports]
 SQL = oracle_queries()
 
 
