@@ -83,25 +83,37 @@ def account_window_matches(payments: DataFrame, won: DataFrame, max_words: int)
     """Payments whose account has exactly one won deal closing in the window before them.
 
     ``max_words`` bounds the description prefixes tried as account names: the
-    longest account name in words.
+    longest account name in words. Deals are counted per (account, close
+    month) and each count is offered to the months a 90-day window can reach,
+    so the payments are shuffled once per candidate account name only.
     """
     deals = won.filter(F.col("AccountName").isNotNull() & F.col("CloseDate").isNotNull())
-    per_month = deals.groupBy("AccountName", _month_index(F.col("CloseDate")).alias("Month")).agg(
+    per_month = deals.groupBy("AccountName", _month_index(F.col("CloseDate")).alias("CloseMonth")).agg(
         F.count(F.lit(1)).alias("Deals"),
         F.min(F.struct("CloseDate", "OpportunityID", "OwnerName")).alias("one"),
     )
+    reach = (WINDOW_DAYS + 30) // 30 + 1
+    offered = per_month.withColumn(
+        "Month", F.explode(F.sequence(F.col("CloseMonth"), F.col("CloseMonth") + F.lit(reach)))
+    )
     pays = payments.filter(F.col("Description").isNotNull() & F.col("PaymentDate").isNotNull())
     words = F.split(F.col("Description"), " ")
     n = F.least(F.size(words) - 1, F.lit(max_words))
-    prefixes = F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda k: F.array_join(F.slice(words, 1, k), " "))
-    first_month = _month_index(F.date_sub(F.col("PaymentDate").cast("date"), WINDOW_DAYS))
-    months = F.sequence(first_month, _month_index(F.col("PaymentDate")))
+    prefixes = F.transform(
+        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
+        lambda k: F.array_join(F.slice(words, 1, k), " "),
+    )
     keyed = (
         pays.filter(F.size(words) > 1)
         .withColumn("AccountName", F.explode(F.array_distinct(prefixes)))
-        .withColumn("Month", F.explode(months))
+        .withColumn("Month", _month_index(F.col("PaymentDate")))
+        .withColumn(
+            "FirstMonth", _month_index(F.date_sub(F.col("PaymentDate").cast("date"), WINDOW_DAYS))
+        )
+    )
+    hits = keyed.join(offered, ["AccountName", "Month"], "inner").filter(
+        F.col("CloseMonth") >= F.col("FirstMonth")
     )
-    hits = keyed.join(per_month, ["AccountName", "Month"], "inner")
     per_account = hits.groupBy(*_payment_key_cols(), "AccountName").agg(
         F.sum("Deals").alias("Deals"), F.min("one").alias("one")
     )
