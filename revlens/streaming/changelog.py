@@ -5,32 +5,69 @@ Spark writes ``_SUCCESS`` only after the whole write committed, so a reader
 takes only committed attempts. A batch replayed after a failure produces the
 same rows again, in another attempt folder; since readers keep the newest
 row per key, a replay never counts twice and nothing has to be deleted.
+
+Compaction writes the current rows as a base snapshot ``base=<id>/...``;
+readers then start from the newest committed base and only read the batches
+after it, so reading stays proportional to the table, not its history.
+Superseded folders are left for the storage's retention rules.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "_batch"
+_ID = re.compile(r"^(batch|base)=(\d+)$")
+
+
+def _attempt_path(table_dir: str, kind: str, batch_id: int) -> str:
+    return f"{table_dir.rstrip('/')}/{kind}={batch_id:012d}/attempt={uuid.uuid4().hex}"
 
 
 def append_changes(df: DataFrame, table_dir: str, batch_id: int) -> str:
     """Write one batch of changed rows; returns the attempt folder."""
-    path = f"{table_dir.rstrip('/')}/batch={batch_id:012d}/attempt={uuid.uuid4().hex}"
+    path = _attempt_path(table_dir, "batch", batch_id)
     df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.parquet(path)
     return path
 
 
+def _committed(spark: SparkSession, table_dir: str, kind: str) -> dict[int, str]:
+    """Batch or base id -> one committed attempt folder."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{table_dir.rstrip('/')}/{kind}=*/attempt=*/_SUCCESS")
+    statuses = pattern.getFileSystem(conf).globStatus(pattern) or []
+    found: dict[int, str] = {}
+    for status in statuses:
+        attempt = status.getPath().getParent()
+        match = _ID.match(attempt.getParent().getName())
+        if match:
+            ident = int(match.group(2))
+            path = str(attempt.toString())
+            found[ident] = min(found.get(ident, path), path)
+    return found
+
+
 def committed_attempts(spark: SparkSession, table_dir: str) -> list[str]:
-    """Folders of every committed attempt, found through their ``_SUCCESS`` markers."""
+    """Folders to read for the current rows: the newest base and every committed
+    batch attempt after it."""
+    bases = _committed(spark, table_dir, "base")
+    newest = max(bases) if bases else -1
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     pattern = jvm.org.apache.hadoop.fs.Path(f"{table_dir.rstrip('/')}/batch=*/attempt=*/_SUCCESS")
     statuses = pattern.getFileSystem(conf).globStatus(pattern) or []
-    return sorted(str(s.getPath().getParent().toString()) for s in statuses)
+    batches = []
+    for status in statuses:
+        attempt = status.getPath().getParent()
+        match = _ID.match(attempt.getParent().getName())
+        if match and int(match.group(2)) > newest:
+            batches.append(str(attempt.toString()))
+    return ([bases[newest]] if bases else []) + sorted(batches)
 
 
 def current_rows(
@@ -51,3 +88,23 @@ def current_rows(
     return changes.groupBy(*keys).agg(newest.alias("_v")).select(
         *keys, *[F.col("_v")[c].alias(c) for c in values]
     )
+
+
+def compact(
+    spark: SparkSession, table_dir: str, keys: list[str], schema: str, batch_id: int
+) -> str:
+    """Write the current rows as the base snapshot of ``batch_id``; returns its folder."""
+    path = _attempt_path(table_dir, "base", batch_id)
+    current = current_rows(spark, table_dir, keys, schema)
+    current.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.parquet(path)
+    return path
+
+
+def append_and_compact(
+    spark: SparkSession, df: DataFrame, table_dir: str, batch_id: int,
+    keys: list[str], schema: str, compact_every: int,
+) -> None:
+    """Append a batch and, every ``compact_every`` batches, compact the table."""
+    append_changes(df, table_dir, batch_id)
+    if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+        compact(spark, table_dir, keys, schema, batch_id)

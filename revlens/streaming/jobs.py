@@ -19,10 +19,12 @@ from revlens.operators import commissions as C
 from revlens.operators.cleaning import clean_ad_spend, clean_payments, clean_touches
 from revlens.operators.leads import lead_scores
 from revlens.operators.reconciliation import reconcile
-from revlens.streaming.changelog import append_changes, current_rows
+from revlens.streaming.changelog import append_and_compact, current_rows
 from revlens.streaming.sources import stream_export
 
 DEFAULT_TRIGGER = {"availableNow": True}
+# Keyed outputs are compacted into a base snapshot every this many batches.
+COMPACT_EVERY = 20
 
 
 def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
@@ -75,6 +77,7 @@ LEAD_ACTIVITY_SCHEMA = (
 def start_lead_scores(
     spark: SparkSession, source: str, target: str, checkpoint: str,
     trigger: dict | None = None, max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep per-lead activity totals current as touches land.
 
@@ -89,7 +92,9 @@ def start_lead_scores(
     )
     activity = lead_activity(touches)
     writer = activity.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: append_changes(df, target, batch_id)
+        lambda df, batch_id: append_and_compact(
+            spark, df, target, batch_id, ["ContactEmail"], LEAD_ACTIVITY_SCHEMA, compact_every
+        )
     )
     return _start(writer, checkpoint, trigger)
 
@@ -106,6 +111,7 @@ SPEND_SCHEMA = "CampaignName string, Spend decimal(38,6), Impressions bigint, Cl
 def start_campaign_spend(
     spark: SparkSession, source: str, target: str, checkpoint: str,
     trigger: dict | None = None, max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep campaign spend totals current as ad rows land (restated days add up)."""
     ads = clean_ad_spend(
@@ -117,7 +123,9 @@ def start_campaign_spend(
         F.sum("Clicks").alias("Clicks"),
     )
     writer = totals.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: append_changes(df, target, batch_id)
+        lambda df, batch_id: append_and_compact(
+            spark, df, target, batch_id, ["CampaignName"], SPEND_SCHEMA, compact_every
+        )
     )
     return _start(writer, checkpoint, trigger)
 
@@ -151,7 +159,7 @@ STATEMENT_SCHEMA = (
 
 def _upsert_statement(
     spark: SparkSession, changed: DataFrame, batch_id: int, deals: DataFrame,
-    target: str, plan: CommissionPlan,
+    target: str, plan: CommissionPlan, compact_every: int,
 ) -> None:
     """One micro-batch of the incremental statement.
 
@@ -162,8 +170,13 @@ def _upsert_statement(
     upserted into the statement changelog.
     """
     sums_dir, statement_dir = f"{target}/sums", f"{target}/statement"
-    append_changes(changed, sums_dir, batch_id)
-    sums = current_rows(spark, sums_dir, ["ExtractedOppID", "PaymentDate"], _sums_schema(plan))
+    sum_keys = ["ExtractedOppID", "PaymentDate"]
+    # The batch is read twice below; keep it instead of re-running the batch plan.
+    changed = changed.persist()
+    append_and_compact(
+        spark, changed, sums_dir, batch_id, sum_keys, _sums_schema(plan), compact_every
+    )
+    sums = current_rows(spark, sums_dir, sum_keys, _sums_schema(plan))
     ledger = C.ledger_from_sums(sums, deals, plan)
     touched_ids = changed.select(F.col("ExtractedOppID").alias("OpportunityID")).distinct()
     touched = (
@@ -173,13 +186,18 @@ def _upsert_statement(
         .distinct()
     )
     affected = ledger.join(touched, ["OwnerName", "PaymentDate"], "left_semi")
-    append_changes(C.statement_from_ledger(affected, plan), statement_dir, batch_id)
+    append_and_compact(
+        spark, C.statement_from_ledger(affected, plan), statement_dir, batch_id,
+        ["OwnerName", "PaymentDate"], STATEMENT_SCHEMA, compact_every,
+    )
+    changed.unpersist()
 
 
 def start_incremental_commission(
     spark: SparkSession, source: str, deals: DataFrame, target: str, checkpoint: str,
     plan: CommissionPlan = DEFAULT_PLAN,
     trigger: dict | None = None, max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep the commission statement current as payment files land.
 
@@ -192,7 +210,9 @@ def start_incremental_commission(
     )
     sums = C.payment_quarter_sums(pays, plan)
     writer = sums.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: _upsert_statement(spark, df, batch_id, deals, target, plan)
+        lambda df, batch_id: _upsert_statement(
+            spark, df, batch_id, deals, target, plan, compact_every
+        )
     )
     return _start(writer, checkpoint, trigger)
 

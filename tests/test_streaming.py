@@ -117,3 +117,29 @@ def test_changelog_replay_is_idempotent(spark, work):
     append_changes(spark.createDataFrame([("a", 5)], "k string, v int"), table, 1)
     append_changes(spark.createDataFrame([("a", 5)], "k string, v int"), table, 1)
     assert rows(current_rows(spark, table, ["k"], "k string, v int")) == [("a", 5), ("b", 2)]
+
+
+def test_compaction_keeps_current_rows(spark, work):
+    from revlens.streaming.changelog import append_and_compact, committed_attempts
+
+    table, schema = str(work / "log"), "k string, v int"
+    expected = {}
+    for batch in range(7):
+        rows_in = [(f"k{(batch * 3 + i) % 5}", batch * 10 + i) for i in range(3)]
+        for k, v in rows_in:
+            expected[k] = v
+        append_and_compact(spark, spark.createDataFrame(rows_in, schema), table, batch, ["k"], schema, 3)
+    assert rows(current_rows(spark, table, ["k"], schema)) == sorted(expected.items())
+    paths = committed_attempts(spark, table)
+    assert "base=000000000006" in paths[0] and len(paths) == 1
+
+
+def test_incremental_commission_with_compaction(spark, sf0001, work):
+    files = _split_export(spark, sf0001, "finance_payments", work, 6)
+    landing, target, ck = work / "landing", str(work / "c"), str(work / "ck")
+    _land(files, landing)
+    deals = T.deals(spark, sf0001)
+    _run(J.start_incremental_commission(
+        spark, str(landing), deals, target, ck, max_files_per_trigger=1, compact_every=2
+    ))
+    assert rows(J.current_commission(spark, target)) == rows(C.commission_report(T.payments(spark, sf0001), deals))
