@@ -47,19 +47,23 @@ def profile_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def write_clean_tables(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+def write_clean_tables(
+    spark: SparkSession, data_dir: str, out_dir: str, fmt: str = "parquet"
+) -> dict[str, str]:
     """Write the four cleaned tables and the quarantine of rejected rows as parquet.
 
-    Returns table name -> written location. Each table is written to a new
-    location under ``out_dir``; nothing existing is replaced.
+    ``fmt`` is the format of the exports (``parquet`` or ``csv``). Returns
+    table name -> written location. Each table is written to a new location
+    under ``out_dir``; nothing existing is replaced.
     """
     written = {}
     for table in CLEANERS:
         path = f"{out_dir.rstrip('/')}/{table}"
-        clean_table(spark, data_dir, table).write.mode("errorifexists").parquet(path)
+        clean_table(spark, data_dir, table, fmt).write.mode("errorifexists").parquet(path)
         written[table] = path
     path = f"{out_dir.rstrip('/')}/rejected_input_rows"
-    rejected_input_rows(spark, data_dir).write.mode("errorifexists").parquet(path)
+    rejected = [rejected_rows(raw_table(spark, data_dir, t, fmt), t) for t in REQUIRED_NUMBERS]
+    reduce(DataFrame.unionByName, rejected).write.mode("errorifexists").parquet(path)
     written["rejected_input_rows"] = path
     return written
 

@@ -48,16 +48,21 @@ def _count_csv_rows(spark: SparkSession, path: str) -> int:
 
 
 def run_reports(
-    spark: SparkSession, input_dir: str, output_dir: str, run_id: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    run_id: str | None = None,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Run the whole nightly job from ``input_dir`` into ``output_dir``.
 
-    Returns one row per report written: ``Report`` and ``RowsWritten``, the
-    number of data rows in its CSV output.
+    ``fmt`` is the exports' format (``parquet`` or ``csv``). Returns one row
+    per report written: ``Report`` and ``RowsWritten``, the number of data
+    rows in its CSV output.
     """
     run_id = run_id or _new_run_id()
     run_dir = f"{output_dir.rstrip('/')}/runs/{run_id}"
-    clean = write_clean_tables(spark, input_dir, f"{run_dir}/clean")
+    clean = write_clean_tables(spark, input_dir, f"{run_dir}/clean", fmt)
     deals = spark.read.parquet(clean["crm_deals"])
     payments = spark.read.parquet(clean["finance_payments"])
     touches = spark.read.parquet(clean["marketing_touches"])

@@ -137,3 +137,16 @@ def test_snapshot_keeps_one_row_per_opportunity_and_newest_load(spark, sf0001):
     row = merged.filter(F.col("OpportunityID") == some_id).collect()
     assert len(row) == 1 and row[0].Amount == 1.0 and row[0].LoadVersion == 2
     assert merged.count() == snap.count()
+
+
+def test_nightly_run_from_csv_exports_through_the_command_line(spark, tmp_path, capsys):
+    from revlens.cli import main
+
+    csv_dir = write_fixture(tmp_path / "csv")
+    out = tmp_path / "out"
+    assert main(["nightly", "--input", str(csv_dir), "--output", str(out), "--format", "csv"]) == 0
+    printed = capsys.readouterr().out
+    assert "commission_report\t5" in printed and "lead_score_report\t5" in printed
+    data = _csv_dir_as_parquet(spark, csv_dir, str(tmp_path / "in"))
+    assert main(["query", "reconciliation_counts", "--input", data, "--output", str(tmp_path / "q")]) == 0
+    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "q")).collect()] == [(12, 5, 2)]

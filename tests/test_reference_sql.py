@@ -45,21 +45,29 @@ def _sorted(rows):
     )
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    path = data_root / request.param
+    if not (path / "crm_deals.parquet").exists():
+        pytest.skip(f"no exports in {path}")
+    return str(path)
+
+
 @pytest.fixture(scope="module")
-def duck(sf001):
+def duck(folder):
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     yield con
     con.close()
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_query_matches_reference_sql(spark, duck, sf001, name):
+def test_query_matches_reference_sql(spark, duck, folder, name):
     result = duck.execute(SQL[name])
     expected_cols = [d[0] for d in result.description]
     expected = _sorted(result.fetchall())
-    df = query_function(name)(spark, sf001)
+    df = query_function(name)(spark, folder)
     assert df.columns == expected_cols
     got = _sorted(df.collect())
     assert len(got) == len(expected)
