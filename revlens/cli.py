@@ -1,7 +1,7 @@
 """Command line for the nightly run and single queries.
 
-    spark-submit -m revlens.cli nightly --input /data/exports --output /data/reports
-    python -m revlens.cli query commission_report --input /data/exports --output /tmp/out
+    spark-submit --py-files revlens.zip revlens/cli.py nightly --input /data/exports --output /data/reports
+    python -m revlens.cli query commission_report --input /data/exports --output /data/out/commission
 
 ``nightly`` runs ingest and the three reports and prints the rows written per
 report. ``query`` runs one job of :mod:`revlens.plans` and writes its result
