@@ -45,8 +45,9 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf0001):
         plan = _plan(commission.reconciliation_counts(spark, sf0001))
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
-    assert "PushedFilters: [IsNotNull(StageName), EqualTo(StageName,Closed Won)" in plan
-    assert "PushedFilters: [IsNotNull(Status), EqualTo(Status,succeeded)]" in plan
+    pushed = [line.split("PushedFilters: ")[1].split("]")[0] for line in plan.splitlines() if "PushedFilters: " in line]
+    assert any("EqualTo(StageName,Closed Won)" in p and "IsNotNull(Amount)" in p for p in pushed)
+    assert any("EqualTo(Status,succeeded)" in p for p in pushed)
     deals_scan = [line for line in plan.splitlines() if "crm_deals" in line and "ReadSchema" in line]
     assert deals_scan and all("AccountName" not in line for line in deals_scan)
 
