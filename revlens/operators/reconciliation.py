@@ -4,8 +4,12 @@ Row-level outputs (the reconciled table, the audit, unmatched payments) keep
 every payment row. Summaries aggregate payments *before* joining them to
 deals, so a deal ID named by a huge share of payments, or the mass of
 payments with no ID at all, never becomes one oversized shuffle partition.
-Rows without an extracted ID never enter a join: they cannot match, and all
-of them would hash to the same partition.
+
+Rows without an extracted ID cannot match, but a null join key would send all
+of them to one partition. Row-level joins therefore join on a *spread key*:
+the ID where there is one, else a hash bucket of the row, with the join
+condition also requiring a real ID. Keyless rows spread evenly, never match,
+and the payments are read once.
 """
 
 from __future__ import annotations
@@ -26,11 +30,6 @@ RECONCILED_COLUMNS = [
     "OpportunityID", "AccountName", "Amount_deal", "CloseDate", "OwnerName", "StageName",
     "ProductType", "LeadSource",
 ]
-_DEAL_SIDE = [
-    ("OpportunityID", "string"), ("AccountName", "string"), ("Amount_deal", "double"),
-    ("CloseDate", "timestamp_ntz"), ("OwnerName", "string"), ("StageName", "string"),
-    ("ProductType", "string"), ("LeadSource", "string"),
-]
 
 
 def won_deals(deals: DataFrame) -> DataFrame:
@@ -58,6 +57,28 @@ def refunded_deal_ids(payments: DataFrame) -> DataFrame:
     )
 
 
+# Buckets that rows without a deal ID are spread over in row-level joins.
+KEYLESS_BUCKETS = 4096
+
+
+def with_spread_key(df: DataFrame, key: str) -> DataFrame:
+    """Adds ``_spread`` (the key, or a hash bucket of the row when the key is
+    null) and ``_keyed`` (the key is not null) for a skew-free outer or anti
+    join on ``key``."""
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(KEYLESS_BUCKETS))
+    return df.withColumns(
+        {
+            "_spread": F.coalesce(F.col(key), F.concat(F.lit("\u0000"), bucket.cast("string"))),
+            "_keyed": F.col(key).isNotNull(),
+        }
+    )
+
+
+def _spread_join(left: DataFrame, right: DataFrame, right_key: str, how: str) -> DataFrame:
+    cond = (left["_spread"] == right[right_key]) & left["_keyed"]
+    return left.join(right, cond, how)
+
+
 def _deal_side(deals: DataFrame) -> DataFrame:
     return won_deals(deals).select(
         "OpportunityID", "AccountName", F.col("Amount").alias("Amount_deal"), "CloseDate",
@@ -65,10 +86,6 @@ def _deal_side(deals: DataFrame) -> DataFrame:
     )
 
 
-def _with_null_deal(df: DataFrame) -> DataFrame:
-    return df.withColumns({name: F.lit(None).cast(t) for name, t in _DEAL_SIDE})
-
-
 def reconcile(payments: DataFrame, deals: DataFrame) -> DataFrame:
     """Every succeeded payment joined to the won deal rows its ExtractedOppID names.
 
@@ -76,16 +93,10 @@ def reconcile(payments: DataFrame, deals: DataFrame) -> DataFrame:
     repeated payment or deal rows multiply as a join does. The payment's
     Amount becomes ``Amount_payment`` and the deal's ``Amount_deal``.
     """
-    pays = succeeded_payments(payments).withColumnRenamed("Amount", "Amount_payment")
-    keyed = pays.filter(F.col("ExtractedOppID").isNotNull())
-    unkeyed = pays.filter(F.col("ExtractedOppID").isNull())
-    deal_side = _deal_side(deals)
-    joined = keyed.join(
-        deal_side, keyed["ExtractedOppID"] == deal_side["OpportunityID"], "left"
-    )
-    return joined.select(RECONCILED_COLUMNS).unionByName(
-        _with_null_deal(unkeyed).select(RECONCILED_COLUMNS)
+    pays = with_spread_key(
+        succeeded_payments(payments).withColumnRenamed("Amount", "Amount_payment"), "ExtractedOppID"
     )
+    return _spread_join(pays, _deal_side(deals), "OpportunityID", "left").select(RECONCILED_COLUMNS)
 
 
 def matched_payments(payments: DataFrame, deals: DataFrame) -> DataFrame:
@@ -118,19 +129,17 @@ def payment_audit(
     The refund mark and the deal join share the payment's ID as key, so the
     payments are shuffled once.
     """
-    pays = succeeded_payments(payments).withColumnRenamed("Amount", "Amount_payment")
-    keyed = pays.filter(F.col("ExtractedOppID").isNotNull())
-    unkeyed = pays.filter(F.col("ExtractedOppID").isNull())
+    pays = with_spread_key(
+        succeeded_payments(payments).withColumnRenamed("Amount", "Amount_payment"), "ExtractedOppID"
+    )
     refunded = refunded_deal_ids(payments).select(
         F.col("ExtractedOppID").alias("RefundedID"), F.lit(True).alias("AnyRefund")
     )
     deal_side = won_deals(deals).select("OpportunityID", "ProductType")
-    marked = keyed.join(refunded, keyed["ExtractedOppID"] == refunded["RefundedID"], "left")
-    matched = marked.join(
-        deal_side, marked["ExtractedOppID"] == deal_side["OpportunityID"], "left"
-    )
+    marked = _spread_join(pays, refunded, "RefundedID", "left")
+    matched = _spread_join(marked, deal_side, "OpportunityID", "left")
     has_deal = F.col("OpportunityID").isNotNull()
-    audit_cols = [
+    return matched.select(
         "PaymentID",
         "OpportunityID",
         "Amount_payment",
@@ -139,16 +148,7 @@ def payment_audit(
         .otherwise(F.lit(0.0))
         .alias("BaseCommission"),
         (has_deal & F.coalesce(F.col("AnyRefund"), F.lit(False))).alias("DealHasRefund"),
-    ]
-    unkeyed_rows = unkeyed.select(
-        "PaymentID",
-        F.lit(None).cast("string").alias("OpportunityID"),
-        "Amount_payment",
-        F.lit(None).cast("string").alias("ProductType"),
-        F.lit(0.0).alias("BaseCommission"),
-        F.lit(False).alias("DealHasRefund"),
     )
-    return matched.select(audit_cols).unionByName(unkeyed_rows)
 
 
 def unmatched_payments(payments: DataFrame, deals: DataFrame) -> DataFrame:
@@ -157,25 +157,17 @@ def unmatched_payments(payments: DataFrame, deals: DataFrame) -> DataFrame:
     Covers a missing ID, an unknown ID and an ID of a lost or dropped deal.
     """
     cols = ["PaymentID", "Amount", "PaymentDate", "Description", "Status", "ExtractedOppID"]
-    pays = succeeded_payments(payments)
-    keyed = pays.filter(F.col("ExtractedOppID").isNotNull())
+    pays = with_spread_key(succeeded_payments(payments), "ExtractedOppID")
     won_ids = won_deals(deals).select("OpportunityID")
-    missing = keyed.join(won_ids, keyed["ExtractedOppID"] == won_ids["OpportunityID"], "left_anti")
-    return missing.select(cols).unionByName(
-        pays.filter(F.col("ExtractedOppID").isNull()).select(cols)
-    )
+    return _spread_join(pays, won_ids, "OpportunityID", "left_anti").select(cols)
 
 
 def unattributed_refunds(payments: DataFrame, deals: DataFrame) -> DataFrame:
     """Refunds whose ExtractedOppID is null or names no won deal."""
     cols = ["PaymentID", "Amount", "PaymentDate", "Description", "ExtractedOppID"]
-    refunds = refunded_payments(payments)
-    keyed = refunds.filter(F.col("ExtractedOppID").isNotNull())
+    refunds = with_spread_key(refunded_payments(payments), "ExtractedOppID")
     won_ids = won_deals(deals).select("OpportunityID")
-    missing = keyed.join(won_ids, keyed["ExtractedOppID"] == won_ids["OpportunityID"], "left_anti")
-    return missing.select(cols).unionByName(
-        refunds.filter(F.col("ExtractedOppID").isNull()).select(cols)
-    )
+    return _spread_join(refunds, won_ids, "OpportunityID", "left_anti").select(cols)
 
 
 def won_deal_copies(deals: DataFrame) -> DataFrame:
@@ -363,14 +355,26 @@ def refund_payment_links(payments: DataFrame) -> DataFrame:
     depth = F.length(F.regexp_extract(F.col("Description"), r"^((REFUND )*)", 1)) / F.lit(
         len(REFUND_PREFIX)
     )
-    has_key = F.col("Target").isNotNull() & F.col("PaymentDate").isNotNull()
-    keyed = refunds.filter(has_key).join(counted, ["Target", "Amount", "PaymentDate"], "left")
-    unkeyed = refunds.filter(~has_key).withColumn("Candidates", F.lit(None).cast("long"))
-    out_cols = [
+    spread = with_spread_key(refunds, "Target").withColumn(
+        "_keyed", F.col("_keyed") & F.col("PaymentDate").isNotNull()
+    )
+    found = counted.select(
+        F.col("Target").alias("cTarget"),
+        F.col("Amount").alias("cAmount"),
+        F.col("PaymentDate").alias("cRefundDate"),
+        "Candidates",
+    )
+    cond = (
+        (spread["_spread"] == found["cTarget"])
+        & (spread["Amount"] == found["cAmount"])
+        & (spread["PaymentDate"] == found["cRefundDate"])
+        & spread["_keyed"]
+    )
+    linked = spread.join(found, cond, "left")
+    return linked.select(
         "PaymentID",
         "Amount",
         "PaymentDate",
         F.coalesce(F.col("Candidates"), F.lit(0)).cast("long").alias("Candidates"),
         F.coalesce(depth, F.lit(0)).cast("int").alias("Depth"),
-    ]
-    return keyed.select(out_cols).unionByName(unkeyed.select(out_cols))
+    )
