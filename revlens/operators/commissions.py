@@ -39,7 +39,9 @@ def _zero_money():
     return F.lit(0).cast(MONEY_TYPE)
 
 
-def payment_quarter_sums(payments: DataFrame, plan: CommissionPlan = DEFAULT_PLAN) -> DataFrame:
+def payment_quarter_sums(
+    payments: DataFrame, plan: CommissionPlan = DEFAULT_PLAN, extra_keys: tuple[str, ...] = ()
+) -> DataFrame:
     """Succeeded and refunded payments summed per (ExtractedOppID, quarter).
 
     One row per deal ID named by payments and payment quarter (null quarter
@@ -49,6 +51,8 @@ def payment_quarter_sums(payments: DataFrame, plan: CommissionPlan = DEFAULT_PLA
     product is not known yet. All sums are exact decimals and may be null when
     no row contributes. The aggregate combines map-side, so it also runs as a
     streaming aggregation whose state is one row per deal and quarter.
+    ``extra_keys`` adds grouping columns of the payments, such as a version
+    tag that keeps several variants of the sums apart.
     """
     paid = F.col("Status") == F.lit(SUCCEEDED)
     refund = F.col("Status") == F.lit(REFUNDED)
@@ -60,7 +64,7 @@ def payment_quarter_sums(payments: DataFrame, plan: CommissionPlan = DEFAULT_PLA
         payments.filter(
             F.col("ExtractedOppID").isNotNull() & F.col("Status").isin(SUCCEEDED, REFUNDED)
         )
-        .groupBy("ExtractedOppID", quarter_end("PaymentDate").alias("PaymentDate"))
+        .groupBy("ExtractedOppID", quarter_end("PaymentDate").alias("PaymentDate"), *extra_keys)
         .agg(
             F.sum(F.when(paid, to_money("Amount"))).alias("Paid"),
             F.count_if(paid).alias("Payments"),
@@ -77,11 +81,17 @@ def plan_rates(plan: CommissionPlan) -> list[float]:
 
 
 def ledger_from_sums(
-    sums: DataFrame, deals: DataFrame, plan: CommissionPlan = DEFAULT_PLAN
+    sums: DataFrame,
+    deals: DataFrame,
+    plan: CommissionPlan = DEFAULT_PLAN,
+    extra_keys: tuple[str, ...] = (),
 ) -> DataFrame:
     """Attach won deals to per-(ID, quarter) payment sums and flag refunded deals.
 
-    See :func:`deal_quarter_ledger` for the columns.
+    See :func:`deal_quarter_ledger` for the columns. ``extra_keys`` are
+    columns of ``sums`` that split it into independent versions (such as
+    "as of a cutoff" and "now"); they are kept and the refund flag is taken
+    within each version.
     """
     rates = plan_rates(plan)
     deal_side = won_deals(deals).select("OpportunityID", "OwnerName", "ProductType")
@@ -91,11 +101,12 @@ def ledger_from_sums(
     for i, r in enumerate(rates):
         base = F.when(rate == F.lit(r), F.col(f"base_{i}")).otherwise(base)
     # Rows per deal are bounded by its quarters times its repeated CRM rows.
-    flag = F.max(F.col("Refunds") > 0).over(Window.partitionBy("OpportunityID"))
+    flag = F.max(F.col("Refunds") > 0).over(Window.partitionBy("OpportunityID", *extra_keys))
     ledger = joined.select(
         "OpportunityID",
         "OwnerName",
         "PaymentDate",
+        *extra_keys,
         F.coalesce(F.col("Paid"), _zero_money()).alias("Paid"),
         F.coalesce(base, _zero_money()).alias("Base"),
         F.col("Payments"),
@@ -123,10 +134,10 @@ def deal_quarter_ledger(
     return ledger_from_sums(payment_quarter_sums(payments, plan), deals, plan)
 
 
-def _rep_quarter_sums(ledger: DataFrame) -> DataFrame:
+def _rep_quarter_sums(ledger: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     return (
         ledger.filter(F.col("OwnerName").isNotNull() & F.col("PaymentDate").isNotNull())
-        .groupBy(*REP_QUARTER)
+        .groupBy(*REP_QUARTER, *extra_keys)
         .agg(
             F.sum("Paid").alias("Paid"),
             F.sum("Base").alias("Base"),
@@ -168,12 +179,15 @@ def rep_quarter_clawbacks(payments, deals, plan: CommissionPlan = DEFAULT_PLAN)
     )
 
 
-def _statement(sums: DataFrame, plan: CommissionPlan) -> DataFrame:
+def _statement(
+    sums: DataFrame, plan: CommissionPlan, extra_keys: tuple[str, ...] = ()
+) -> DataFrame:
     total_paid = F.col("Paid").cast("double")
     bonus = plan.tier_bonus(total_paid)
     final = (F.col("Base") + bonus.cast(MONEY_TYPE) - F.col("Clawed")).cast("double")
     return sums.filter(F.col("Payments") > 0).select(
         *REP_QUARTER,
+        *extra_keys,
         total_paid.alias("TotalPaid"),
         F.col("Base").cast("double").alias("TotalBaseCommission"),
         bonus.alias("TierBonus"),
@@ -194,9 +208,12 @@ def commission_report(
     return statement_from_ledger(deal_quarter_ledger(payments, deals, plan), plan)
 
 
-def statement_from_ledger(ledger: DataFrame, plan: CommissionPlan = DEFAULT_PLAN) -> DataFrame:
-    """Commission statement rows from a deal-quarter ledger."""
-    return _statement(_rep_quarter_sums(ledger), plan)
+def statement_from_ledger(
+    ledger: DataFrame, plan: CommissionPlan = DEFAULT_PLAN, extra_keys: tuple[str, ...] = ()
+) -> DataFrame:
+    """Commission statement rows from a deal-quarter ledger (per version, with
+    ``extra_keys``)."""
+    return _statement(_rep_quarter_sums(ledger, extra_keys), plan, extra_keys)
 
 
 def dropped_refund_quarters(payments, deals, plan: CommissionPlan = DEFAULT_PLAN) -> DataFrame:
@@ -302,13 +319,23 @@ def commission_restatements(
     is missing) and ``Delta = Now - AsOf`` with a missing value taken as 0.
     """
     in_span = F.col("PaymentDate") <= F.lit(cutoff)
-    then = commission_as_of(payments, deals, cutoff, plan).filter(in_span).select(
-        *REP_QUARTER, F.col("FinalCommission").alias("AsOf")
+    next_day = F.date_add(F.lit(cutoff), 1).cast("timestamp_ntz")
+    late = F.coalesce(F.col("PaymentDate") >= next_day, F.lit(False))
+    # One pass over the payments: every payment counts now, and as of the
+    # cutoff unless it is dated later. The copy happens before the map-side
+    # aggregation, so only one row per deal, quarter and version is shuffled.
+    versions = F.when(late, F.array(F.lit("now"))).otherwise(F.array(F.lit("now"), F.lit("asof")))
+    tagged = payment_quarter_sums(
+        payments.withColumn("Version", F.explode(versions)), plan, ("Version",)
     )
-    now = commission_report(payments, deals, plan).filter(in_span).select(
-        *REP_QUARTER, F.col("FinalCommission").alias("Now")
+    both = statement_from_ledger(
+        ledger_from_sums(tagged, deals, plan, ("Version",)), plan, ("Version",)
+    ).filter(in_span)
+    j = both.groupBy(*REP_QUARTER).agg(
+        F.max(F.when(F.col("Version") == "asof", F.col("FinalCommission"))).alias("AsOf"),
+        F.max(F.when(F.col("Version") == "now", F.col("FinalCommission"))).alias("Now"),
     )
-    j = then.join(now, REP_QUARTER, "full_outer")
+
     delta = (
         F.coalesce(to_money("Now"), _zero_money()) - F.coalesce(to_money("AsOf"), _zero_money())
     ).cast("double")
