@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.ids import extract_opportunity_id
@@ -44,18 +44,76 @@ AD_COLUMNS = [
 ]
 
 
+def cleaning_rule(table: str) -> tuple[Column | None, dict[str, Column]]:
+    """How one export is cleaned: a row filter (None keeps every row) and the
+    cleaned columns as expressions over the raw row, in table order.
+
+    The cleaners apply the filter and then the expressions; the profile
+    evaluates both inside one aggregate. Number casts follow a successful
+    number test in the filter, so they never see junk text.
+    """
+    c = F.col
+    if table == "crm_deals":
+        return is_number("Amount"), {
+            "OpportunityID": c("OpportunityID"),
+            "AccountName": c("AccountName"),
+            "Amount": number_value("Amount"),
+            "CloseDate": parse_day_strict("CloseDate", "CloseDate"),
+            "OwnerName": c("OwnerName"),
+            "StageName": c("StageName"),
+            "ProductType": c("ProductType"),
+            "LeadSource": c("LeadSource"),
+        }
+    if table == "finance_payments":
+        return is_number("Amount"), {
+            "PaymentID": c("PaymentID"),
+            "Amount": number_value("Amount"),
+            "PaymentDate": parse_day_strict("PaymentDate", "PaymentDate"),
+            "Description": c("Description"),
+            "Status": c("Status"),
+            "ExtractedOppID": extract_opportunity_id("Description"),
+        }
+    if table == "marketing_touches":
+        return None, {
+            "ContactEmail": c("ContactEmail"),
+            "TouchpointDate": parse_touch_time("TouchpointDate"),
+            "CampaignSource": c("CampaignSource"),
+            "ActionType": c("ActionType"),
+            "AssociatedOpportunityID": F.coalesce(
+                c("AssociatedOpportunityID"), F.lit(MISSING_OPPORTUNITY)
+            ),
+        }
+    if table == "ad_spend":
+        keep = (
+            is_number("Spend")
+            & parse_count("Impressions").isNotNull()
+            & parse_count("Clicks").isNotNull()
+        )
+        return keep, {
+            "CampaignID": c("CampaignID"),
+            "CampaignName": c("CampaignName"),
+            "Date": parse_day_strict("Date", "Date"),
+            "Spend": number_value("Spend"),
+            "SourcePlatform": c("SourcePlatform"),
+            "Impressions": count_value("Impressions"),
+            "Clicks": count_value("Clicks"),
+        }
+    raise ValueError(f"unknown export {table!r}")
+
+
+def _clean(raw: DataFrame, table: str) -> DataFrame:
+    keep, columns = cleaning_rule(table)
+    rows = raw if keep is None else raw.filter(keep)
+    return rows.select([expr.alias(name) for name, expr in columns.items()])
+
+
 def clean_deals(raw: DataFrame) -> DataFrame:
     """Typed CRM deals: rows whose Amount is a number, CloseDate as midnight.
 
     Repeated rows and repeated OpportunityIDs are kept. A CloseDate that is
     neither null nor ``yyyy-MM-dd`` fails the query.
     """
-    return (
-        raw.filter(is_number("Amount"))
-        .withColumn("Amount", number_value("Amount"))
-        .withColumn("CloseDate", parse_day_strict("CloseDate", "CloseDate"))
-        .select(DEAL_COLUMNS)
-    )
+    return _clean(raw, "crm_deals")
 
 
 def clean_payments(raw: DataFrame) -> DataFrame:
@@ -65,13 +123,7 @@ def clean_payments(raw: DataFrame) -> DataFrame:
     fails the query. ``ExtractedOppID`` is the leftmost opportunity ID in the
     Description, or null.
     """
-    return (
-        raw.filter(is_number("Amount"))
-        .withColumn("Amount", number_value("Amount"))
-        .withColumn("PaymentDate", parse_day_strict("PaymentDate", "PaymentDate"))
-        .withColumn("ExtractedOppID", extract_opportunity_id("Description"))
-        .select(PAYMENT_COLUMNS)
-    )
+    return _clean(raw, "finance_payments")
 
 
 def clean_touches(raw: DataFrame) -> DataFrame:
@@ -80,13 +132,7 @@ def clean_touches(raw: DataFrame) -> DataFrame:
     TouchpointDate is parsed leniently (unreadable text becomes null) and a
     null AssociatedOpportunityID becomes ``'MISSING'``.
     """
-    out = raw.withColumn("TouchpointDate", parse_touch_time("TouchpointDate"))
-    if "AssociatedOpportunityID" in out.columns:
-        out = out.withColumn(
-            "AssociatedOpportunityID",
-            F.coalesce(F.col("AssociatedOpportunityID"), F.lit(MISSING_OPPORTUNITY)),
-        )
-    return out.select(TOUCH_COLUMNS)
+    return _clean(raw, "marketing_touches")
 
 
 def clean_ad_spend(raw: DataFrame) -> DataFrame:
@@ -95,19 +141,7 @@ def clean_ad_spend(raw: DataFrame) -> DataFrame:
     Counts are truncated toward zero (``'123.0'`` is 123); repeats and restated
     days are kept. A malformed Date fails the query.
     """
-    return (
-        raw.filter(is_number("Spend") & is_number("Impressions") & is_number("Clicks"))
-        .withColumns(
-            {
-                "Spend": number_value("Spend"),
-                "Impressions": count_value("Impressions"),
-                "Clicks": count_value("Clicks"),
-            }
-        )
-        .na.drop(how="any", subset=["Impressions", "Clicks"])
-        .withColumn("Date", parse_day_strict("Date", "Date"))
-        .select(AD_COLUMNS)
-    )
+    return _clean(raw, "ad_spend")
 
 
 CLEANERS = {
@@ -149,31 +183,46 @@ def rejected_rows(raw: DataFrame, table: str) -> DataFrame:
 
 
 def profile(df: DataFrame, table: str, stage: str) -> DataFrame:
-    """Type, row count and non-null count of every column, in one pass.
+    """Type, row count and non-null count of every column of one table, in one pass.
 
-    Returns ``TableName, Stage, ColumnName, DataType, Rows, NonNull``, one row
-    per column; types come from the schema, counts from a single aggregate.
+    Returns ``TableName, Stage, ColumnName, DataType, Rows, NonNull``.
     """
-    cols = df.columns
-    counts = df.agg(
-        F.count(F.lit(1)).alias("__rows"),
-        *[F.count(F.col(c)).alias(f"__nn{i}") for i, c in enumerate(cols)],
-    )
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("ColumnName"),
-                F.lit(types[c]).alias("DataType"),
-                F.col(f"__nn{i}").alias("NonNull"),
-                F.lit(i).alias("Position"),
+    return _profile_rows(df, table, [(stage, None, {c: F.col(c) for c in df.columns}, types)])
+
+
+def profile_raw_and_clean(raw: DataFrame, table: str) -> DataFrame:
+    """Profile of an export as read and after cleaning, from one aggregate over
+    the raw rows: cleaned counts are counted where the row survives cleaning."""
+    keep, columns = cleaning_rule(table)
+    raw_types = {f.name: f.dataType.simpleString() for f in raw.schema.fields}
+    clean_types = {f.name: f.dataType.simpleString() for f in _clean(raw, table).schema.fields}
+    stages = [
+        ("raw", None, {c: F.col(c) for c in raw.columns}, raw_types),
+        ("clean", keep, columns, clean_types),
+    ]
+    return _profile_rows(raw, table, stages)
+
+
+def _profile_rows(df: DataFrame, table: str, stages) -> DataFrame:
+    aggs, entries = [], []
+    for s_index, (stage, keep, columns, types) in enumerate(stages):
+        kept = F.lit(True) if keep is None else keep
+        aggs.append(F.count_if(kept).alias(f"__rows{s_index}"))
+        for c_index, (name, expr) in enumerate(columns.items()):
+            counted = expr if keep is None else F.when(keep, expr)
+            aggs.append(F.count(counted).alias(f"__nn{s_index}_{c_index}"))
+            entries.append(
+                F.struct(
+                    F.lit(stage).alias("Stage"),
+                    F.lit(name).alias("ColumnName"),
+                    F.lit(types[name]).alias("DataType"),
+                    F.col(f"__rows{s_index}").alias("Rows"),
+                    F.col(f"__nn{s_index}_{c_index}").alias("NonNull"),
+                )
             )
-            for i, c in enumerate(cols)
-        ]
+    return (
+        df.agg(*aggs)
+        .select(F.lit(table).alias("TableName"), F.inline(F.array(*entries)))
+        .select("TableName", "Stage", "ColumnName", "DataType", "Rows", "NonNull")
     )
-    return counts.select(
-        F.lit(table).alias("TableName"),
-        F.lit(stage).alias("Stage"),
-        F.col("__rows").alias("Rows"),
-        F.inline(entries),
-    ).select("TableName", "Stage", "ColumnName", "DataType", "Rows", "NonNull")

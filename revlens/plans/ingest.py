@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revlens.operators.cleaning import CLEANERS, REQUIRED_NUMBERS, profile, rejected_rows
+from revlens.operators.cleaning import CLEANERS, REQUIRED_NUMBERS, profile_raw_and_clean, rejected_rows
 from revlens.plans.tables import clean_table, raw_table
 
 
@@ -39,11 +39,7 @@ def rejected_input_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, row count and non-null count per column of each export, raw and clean."""
-    parts = []
-    for table, clean in CLEANERS.items():
-        raw = raw_table(spark, data_dir, table)
-        parts.append(profile(raw, table, "raw"))
-        parts.append(profile(clean(raw), table, "clean"))
+    parts = [profile_raw_and_clean(raw_table(spark, data_dir, t), t) for t in CLEANERS]
     return reduce(DataFrame.unionByName, parts)
 
 

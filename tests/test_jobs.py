@@ -59,17 +59,19 @@ def test_kept_plus_rejected_rows_equal_input(spark, sf001):
         assert kept + rejected_rows(raw, table).count() == raw.count()
 
 
-def test_profile_counts(spark, sf0001):
-    prof = {(r.TableName, r.Stage, r.ColumnName): r for r in ingest.profile_inputs(spark, sf0001).collect()}
-    raw = T.raw_table(spark, sf0001, "crm_deals")
-    clean = T.deals(spark, sf0001)
-    assert prof[("crm_deals", "raw", "Amount")].Rows == raw.count()
-    assert prof[("crm_deals", "clean", "Amount")].DataType == "double"
-    assert prof[("crm_deals", "clean", "CloseDate")].DataType == "timestamp_ntz"
-    assert prof[("finance_payments", "clean", "ExtractedOppID")].NonNull == (
-        T.payments(spark, sf0001).filter(F.col("ExtractedOppID").isNotNull()).count()
-    )
-    assert prof[("crm_deals", "clean", "OwnerName")].NonNull == clean.filter(F.col("OwnerName").isNotNull()).count()
+def test_profile_counts(spark, data_root):
+    odd = str(data_root / "odd") if (data_root / "odd" / "crm_deals.parquet").exists() else str(data_root / "sf0.001")
+    got = {(r.TableName, r.Stage, r.ColumnName): (r.DataType, r.Rows, r.NonNull) for r in ingest.profile_inputs(spark, odd).collect()}
+    expected = {}
+    for table, clean in CLEANERS.items():
+        raw = T.raw_table(spark, odd, table)
+        for stage, df in (("raw", raw), ("clean", clean(raw))):
+            n = df.count()
+            for f in df.schema.fields:
+                expected[(table, stage, f.name)] = (
+                    f.dataType.simpleString(), n, df.filter(F.col(f.name).isNotNull()).count()
+                )
+    assert got == expected
 
 
 def test_approx_contacts_within_tolerance(spark, sf001):
