@@ -18,7 +18,7 @@ from revlens.functions.rules import DEFAULT_PLAN, DEFAULT_SCORING, CommissionPla
 from revlens.operators import commissions as C
 from revlens.operators.cleaning import clean_ad_spend, clean_payments, clean_touches
 from revlens.operators.leads import lead_scores
-from revlens.operators.reconciliation import reconcile
+from revlens.operators.reconciliation import reconcile, won_deals
 from revlens.streaming.changelog import append_and_compact, current_rows
 from revlens.streaming.sources import stream_export
 
@@ -166,8 +166,8 @@ def _upsert_statement(
     ``changed`` holds the new totals of the (deal, quarter) sums this batch
     touched. They are appended to the sums changelog; then every rep-quarter
     that one of the touched deals reaches (any of its quarters, since a late
-    refund flags the whole deal) is recomputed from the current sums and
-    upserted into the statement changelog.
+    refund flags the whole deal) is recomputed from the current sums of its
+    reps' deals and upserted into the statement changelog.
     """
     sums_dir, statement_dir = f"{target}/sums", f"{target}/statement"
     sum_keys = ["ExtractedOppID", "PaymentDate"]
@@ -177,8 +177,16 @@ def _upsert_statement(
         spark, changed, sums_dir, batch_id, sum_keys, _sums_schema(plan), compact_every
     )
     sums = current_rows(spark, sums_dir, sum_keys, _sums_schema(plan))
-    ledger = C.ledger_from_sums(sums, deals, plan)
     touched_ids = changed.select(F.col("ExtractedOppID").alias("OpportunityID")).distinct()
+    # Only the reps owning a touched deal can have a changed row; rebuild the
+    # ledger for their deals alone.
+    won = won_deals(deals)
+    owners = won.join(touched_ids, "OpportunityID", "left_semi").select("OwnerName").distinct()
+    their_deals = won.join(owners, "OwnerName", "left_semi").select("OpportunityID").distinct()
+    their_sums = sums.join(
+        their_deals, sums["ExtractedOppID"] == their_deals["OpportunityID"], "left_semi"
+    )
+    ledger = C.ledger_from_sums(their_sums, deals, plan)
     touched = (
         ledger.join(touched_ids, "OpportunityID", "left_semi")
         .filter(F.col("OwnerName").isNotNull() & F.col("PaymentDate").isNotNull())
