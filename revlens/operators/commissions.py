@@ -94,14 +94,18 @@ def ledger_from_sums(
     within each version.
     """
     rates = plan_rates(plan)
+    # The flag is taken over the deal's sums before the join: a handful of rows
+    # per deal (one per quarter), however often the CRM export repeats the deal.
+    flag = F.max(F.col("Refunds") > 0).over(Window.partitionBy("ExtractedOppID", *extra_keys))
+    flagged = sums.withColumn("DealHasRefund", flag)
     deal_side = won_deals(deals).select("OpportunityID", "OwnerName", "ProductType")
-    joined = sums.join(deal_side, sums["ExtractedOppID"] == deal_side["OpportunityID"], "inner")
+    joined = flagged.join(
+        deal_side, flagged["ExtractedOppID"] == deal_side["OpportunityID"], "inner"
+    )
     rate = plan.rate(F.col("ProductType"))
     base = F.col(f"base_{len(rates) - 1}")
     for i, r in enumerate(rates):
         base = F.when(rate == F.lit(r), F.col(f"base_{i}")).otherwise(base)
-    # Rows per deal are bounded by its quarters times its repeated CRM rows.
-    flag = F.max(F.col("Refunds") > 0).over(Window.partitionBy("OpportunityID", *extra_keys))
     ledger = joined.select(
         "OpportunityID",
         "OwnerName",
@@ -112,7 +116,7 @@ def ledger_from_sums(
         F.col("Payments"),
         F.coalesce(F.col("Refunded"), _zero_money()).alias("Refunded"),
         F.col("Refunds"),
-        flag.alias("DealHasRefund"),
+        F.col("DealHasRefund"),
     )
     return ledger.withColumn(
         "Clawed", F.when(F.col("DealHasRefund"), F.col("Base")).otherwise(_zero_money())
