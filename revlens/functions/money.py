@@ -29,35 +29,43 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def round_cents(x: Column | str) -> Column:
+def double_sql(value: float) -> str:
+    """SQL for a double literal that equals ``value`` bit for bit."""
+    return f"CAST('{value!r}' AS DOUBLE)"
+
+
+def round_cents_sql(x: str) -> str:
+    """SQL text of :func:`round_cents` for the SQL expression ``x``."""
+    x = f"({x})"
+    y = f"({x} * 100D)"
+    c = f"({x} * {_SPLITTER!r}D)"
+    x_hi = f"({c} - ({c} - {x}))"
+    x_lo = f"({x} - {x_hi})"
+    err = f"(({x_hi} * 100D - {y}) + {x_lo} * 100D)"
+    on_half = f"({y} - floor({y}) = 0.5D)"
+    return (
+        f"CASE WHEN {x} IS NULL THEN CAST(NULL AS DOUBLE) "
+        f"WHEN isnan({x}) OR abs({x}) = CAST('Infinity' AS DOUBLE) THEN {x} "
+        f"WHEN abs({x}) < {_EXACT_LIMIT!r}D THEN (CASE "
+        f"WHEN {on_half} AND {err} > 0D THEN floor({y}) + 1D "
+        f"WHEN {on_half} AND {err} < 0D THEN floor({y}) "
+        f"ELSE rint({y}) END) / 100D "
+        f"ELSE CAST(regexp_replace(format_number({x}, 2), ',', '') AS DOUBLE) END"
+    )
+
+
+def round_cents(x: str) -> Column:
     """Python's ``round(x, 2)`` for doubles, in pure double arithmetic.
 
+    ``x`` is a SQL expression of type double (a column name is one).
     ``y = x * 100`` is rounded; Dekker's two-product gives the exact error
     ``e`` with ``x * 100 == y + e``. Only when ``y`` lands exactly on a half
     does the sign of ``e`` decide the direction; an exact tie goes to even,
     as ``rint`` does. Non-finite values pass through; magnitudes beyond
-    4.5e13 fall back to decimal formatting.
+    4.5e13 fall back to decimal formatting. Built from SQL text: one parse
+    instead of dozens of column operations.
     """
-    x = _col(x)
-    y = x * F.lit(100.0)
-    c = x * F.lit(_SPLITTER)
-    x_hi = c - (c - x)
-    x_lo = x - x_hi
-    err = (x_hi * F.lit(100.0) - y) + x_lo * F.lit(100.0)
-    r = F.rint(y)
-    on_half = F.abs(y - F.floor(y)) == F.lit(0.5)
-    rounded = (
-        F.when(on_half & (err > 0), F.floor(y) + F.lit(1.0))
-        .when(on_half & (err < 0), F.floor(y))
-        .otherwise(r)
-    ) / F.lit(100.0)
-    formatted = F.regexp_replace(F.format_number(x, 2), ",", "").cast("double")
-    return (
-        F.when(x.isNull(), F.lit(None).cast("double"))
-        .when(F.isnan(x) | (F.abs(x) == F.lit(float("inf"))), x)
-        .when(F.abs(x) < F.lit(_EXACT_LIMIT), rounded)
-        .otherwise(formatted)
-    )
+    return F.expr(round_cents_sql(x))
 
 
 def round_ratio(x: Column | str) -> Column:

@@ -11,7 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from revlens.functions.money import round_cents
+from revlens.functions.money import double_sql, round_cents, round_cents_sql
+
+
+def _string_sql(text: str) -> str:
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
 
 
 @dataclass(frozen=True)
@@ -47,30 +52,36 @@ class CommissionPlan:
             expr = F.when(product_type == F.lit(product), F.lit(rate)).otherwise(expr)
         return expr
 
-    def base_commission(self, amount: Column, product_type: Column) -> Column:
-        """Commission of one payment: ``round_cents(amount * rate)``."""
-        return round_cents(amount * self.rate(product_type))
+    def rate_sql(self, product_type: str) -> str:
+        """SQL text of :meth:`rate` for the SQL expression ``product_type``."""
+        branches = " ".join(
+            f"WHEN ({product_type}) = {_string_sql(product)} THEN {double_sql(rate)}"
+            for product, rate in self.rates().items()
+        )
+        return f"CASE {branches} ELSE {double_sql(self.base_rate)} END"
+
+    def base_commission(self, amount: str, product_type: str) -> Column:
+        """Commission of one payment: ``round_cents(amount * rate)``.
+
+        Both arguments are SQL expressions (column names are).
+        """
+        return round_cents(f"({amount}) * ({self.rate_sql(product_type)})")
 
-    def tier_bonus(self, total_paid: Column) -> Column:
+    def tier_bonus(self, total_paid: str) -> Column:
         """Marginal bonus on a rep-quarter's cash, rounded to cents.
 
-        Exactly the lower threshold earns 0; exactly the upper earns the whole
-        first band.
+        ``total_paid`` is a SQL expression of type double. Exactly the lower
+        threshold earns 0; exactly the upper earns the whole first band.
         """
         band1 = (self.tier2_threshold - self.tier1_threshold) * self.tier1_rate
+        t = f"({total_paid})"
+        t1, t2 = double_sql(self.tier1_threshold), double_sql(self.tier2_threshold)
         bonus = (
-            F.when(
-                total_paid > F.lit(self.tier2_threshold),
-                (total_paid - F.lit(self.tier2_threshold)) * F.lit(self.tier2_rate)
-                + F.lit(band1),
-            )
-            .when(
-                total_paid > F.lit(self.tier1_threshold),
-                (total_paid - F.lit(self.tier1_threshold)) * F.lit(self.tier1_rate),
-            )
-            .otherwise(F.lit(0.0))
+            f"CASE WHEN {t} > {t2} THEN ({t} - {t2}) * {double_sql(self.tier2_rate)} + {double_sql(band1)} "
+            f"WHEN {t} > {t1} THEN ({t} - {t1}) * {double_sql(self.tier1_rate)} "
+            f"ELSE 0D END"
         )
-        return round_cents(bonus)
+        return F.expr(round_cents_sql(bonus))
 
 
 DEFAULT_PLAN = CommissionPlan()

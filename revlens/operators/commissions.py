@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.dates import quarter_end
-from revlens.functions.money import MONEY_TYPE, round_cents, to_money
+from revlens.functions.money import MONEY_TYPE, double_sql, round_cents, to_money
 from revlens.functions.rules import DEFAULT_PLAN, CommissionPlan
 from revlens.operators.reconciliation import REFUNDED, SUCCEEDED, won_deals
 
@@ -57,7 +57,7 @@ def payment_quarter_sums(
     paid = F.col("Status") == F.lit(SUCCEEDED)
     refund = F.col("Status") == F.lit(REFUNDED)
     base_cols = [
-        F.sum(F.when(paid, to_money(round_cents(F.col("Amount") * F.lit(r))))).alias(f"base_{i}")
+        F.sum(F.when(paid, to_money(round_cents(f"Amount * {double_sql(r)}")))).alias(f"base_{i}")
         for i, r in enumerate(plan_rates(plan))
     ]
     return (
@@ -187,7 +187,7 @@ def _statement(
     sums: DataFrame, plan: CommissionPlan, extra_keys: tuple[str, ...] = ()
 ) -> DataFrame:
     total_paid = F.col("Paid").cast("double")
-    bonus = plan.tier_bonus(total_paid)
+    bonus = plan.tier_bonus("CAST(Paid AS DOUBLE)")
     final = (F.col("Base") + bonus.cast(MONEY_TYPE) - F.col("Clawed")).cast("double")
     return sums.filter(F.col("Payments") > 0).select(
         *REP_QUARTER,

@@ -145,7 +145,7 @@ def payment_audit(
         "OpportunityID",
         "Amount_payment",
         "ProductType",
-        F.when(has_deal, plan.base_commission(F.col("Amount_payment"), F.col("ProductType")))
+        F.when(has_deal, plan.base_commission("Amount_payment", "ProductType"))
         .otherwise(F.lit(0.0))
         .alias("BaseCommission"),
         (has_deal & F.coalesce(F.col("AnyRefund"), F.lit(False))).alias("DealHasRefund"),

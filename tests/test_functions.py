@@ -122,20 +122,20 @@ def test_cost_per_click_zero_denominators(spark):
 
 def test_tier_bonus_and_final_commission_vectors(spark):
     df = _one_column(spark, [48492.36, 69967.27, 112276.17, 50000.0, 100000.0, 120000.0], "double")
-    got = [r[0] for r in df.select(DEFAULT_PLAN.tier_bonus(F.col("x"))).collect()]
+    got = [r[0] for r in df.select(DEFAULT_PLAN.tier_bonus("x")).collect()]
     assert got == [0.0, 199.67, 745.52, 0.0, 500.0, 900.0]
 
 
 def test_tier_bonus_never_falls_as_pay_rises(spark):
     rng = random.Random(3)
     paid = sorted(rng.uniform(0, 300_000) for _ in range(2000))
-    got = [r[0] for r in _one_column(spark, paid, "double").select(DEFAULT_PLAN.tier_bonus(F.col("x"))).collect()]
+    got = [r[0] for r in _one_column(spark, paid, "double").select(DEFAULT_PLAN.tier_bonus("x")).collect()]
     assert all(a <= b for a, b in zip(got, got[1:]))
 
 
 def test_commission_rate_is_base_plus_modifier(spark):
     df = spark.createDataFrame([(100.50, "Hardware"), (100.0, "SaaS License"), (100.0, None), (100.0, "hardware")], "a double, p string")
-    got = [r[0] for r in df.select(DEFAULT_PLAN.base_commission(F.col("a"), F.col("p"))).collect()]
+    got = [r[0] for r in df.select(DEFAULT_PLAN.base_commission("a", "p")).collect()]
     assert got == [3.02, 7.0, 5.0, 5.0]
 
 
