@@ -15,9 +15,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from revlens.plans import commission, ingest, leads, marketing, nightly, reports, streaming
+from revlens.plans import commission, ingest, leads, marketing, nightly, reports, snapshot, streaming
 
-PLAN_MODULES = (ingest, commission, marketing, leads, reports, streaming)
+PLAN_MODULES = (ingest, commission, marketing, leads, reports, snapshot, streaming)
 
 
 def find_job(name: str):

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revlens.operators import approximate as A
 from revlens.operators import leads as L
-from revlens.operators import snapshot as S
 from revlens.operators import validation as V
 from revlens.plans import tables as T
 
@@ -76,11 +75,6 @@ def preview_deals(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     return V.preview(T.deals(spark, data_dir), n, ["OpportunityID"])
 
 
-def deals_current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CRM export merged into an empty current-deals table: one row per opportunity."""
-    return S.merge_deals(None, T.deals(spark, data_dir), version=1)
-
-
 def learned_lead_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leads scored by a model trained on which touched opportunities closed won."""
     from revlens.operators.modeling import learned_lead_scores

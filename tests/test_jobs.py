@@ -152,3 +152,22 @@ def test_nightly_run_from_csv_exports_through_the_command_line(spark, tmp_path,
     data = _csv_dir_as_parquet(spark, csv_dir, str(tmp_path / "in"))
     assert main(["query", "reconciliation_counts", "--input", data, "--output", str(tmp_path / "q")]) == 0
     assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "q")).collect()] == [(12, 5, 2)]
+
+
+def test_snapshot_job_merges_exports_as_versions(spark, tmp_path):
+    from revlens.plans import snapshot as SP
+
+    first = _csv_dir_as_parquet(spark, write_fixture(tmp_path / "csv1"), str(tmp_path / "in1"))
+    # A made-up second export: one deal lost, one new deal.
+    changed = DEALS_CSV.replace("006BBBBBBBBBBBB,Birch,60000,2025-09-01,Rep B,Closed Won", "006BBBBBBBBBBBB,Birch,60000,2025-09-01,Rep B,Closed Lost")
+    changed += "006ZZZZZZZZZZZZ,Zed,10,2025-11-01,Rep Z,Closed Won,Hardware,Referral\n"
+    second = _csv_dir_as_parquet(spark, write_fixture(tmp_path / "csv2", changed), str(tmp_path / "in2"))
+    snap = str(tmp_path / "snapshot")
+    v1 = SP.merge_export(spark, first, snap)
+    assert v1.count() == 6
+    v2 = SP.merge_export(spark, second, snap)
+    rows2 = {r.OpportunityID: r for r in v2.collect()}
+    assert len(rows2) == 7
+    assert rows2["006BBBBBBBBBBBB"].StageName == "Closed Lost" and rows2["006BBBBBBBBBBBB"].LoadVersion == 2
+    assert rows2["006ZZZZZZZZZZZZ"].LoadVersion == 2
+    assert SP.current_deals(spark, snap).count() == 7
