@@ -39,7 +39,7 @@ def query_sql(name: str) -> str:
     return _compose(prelude, (SQL_DIR / f"{name}.sql").read_text())
 
 
-def oracle_queries() -> dict[str, str]:
+def reference_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL, for every query that has reference SQL."""
     names = sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.name.startswith("_"))
     return {name: query_sql(name) for name in names}

@@ -14,11 +14,11 @@ import duckdb
 import pytest
 
 from revlens.plans import commission, ingest, leads, marketing, reports
-from revlens.plans.oracle import oracle_queries
+from revlens.plans.reference_sql import reference_queries
 
 TABLES = ["crm_deals", "finance_payments", "marketing_touches", "ad_spend"]
 PLAN_MODULES = [ingest, commission, marketing, leads, reports]
-SQL = oracle_queries()
+SQL = reference_queries()
 
 
 def query_function(name):
