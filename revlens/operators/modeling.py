@@ -9,6 +9,7 @@ ML fits the model with tree aggregation over the feature rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -73,18 +74,25 @@ def fit_lead_model(training: DataFrame, reg_param: float = 0.01) -> LogisticRegr
     """Fit a class-weighted logistic regression on an opportunity training set.
 
     Won and lost opportunities are weighted to equal total weight, so a
-    rare outcome still shapes the model.
+    rare outcome still shapes the model. The training set is kept (memory,
+    then disk) while the base rate is measured and the model iterates, so
+    the touches are aggregated once; a lost executor recomputes its part.
     """
-    rate = training.agg(F.avg("label")).first()[0] or 0.0
-    rate = min(max(rate, 1e-6), 1 - 1e-6)
-    weighted = training.withColumn(
-        "weight", F.when(F.col("label") == 1.0, F.lit(0.5 / rate)).otherwise(F.lit(0.5 / (1 - rate)))
-    )
-    lr = LogisticRegression(
-        featuresCol="features", labelCol="label", weightCol="weight",
-        regParam=reg_param, maxIter=100, standardization=True,
-    )
-    return lr.fit(_assembler().transform(weighted))
+    kept = training.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rate = kept.agg(F.avg("label")).first()[0] or 0.0
+        rate = min(max(rate, 1e-6), 1 - 1e-6)
+        weighted = kept.withColumn(
+            "weight",
+            F.when(F.col("label") == 1.0, F.lit(0.5 / rate)).otherwise(F.lit(0.5 / (1 - rate))),
+        )
+        lr = LogisticRegression(
+            featuresCol="features", labelCol="label", weightCol="weight",
+            regParam=reg_param, maxIter=100, standardization=True,
+        )
+        return lr.fit(_assembler().transform(weighted))
+    finally:
+        kept.unpersist()
 
 
 def win_probability(model: LogisticRegressionModel, features: DataFrame) -> DataFrame:
