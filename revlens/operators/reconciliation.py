@@ -14,7 +14,7 @@ and the payments are read once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.dates import quarter_end, quarter_label
@@ -313,9 +313,11 @@ def refund_payment_links(payments: DataFrame) -> DataFrame:
     same Amount and a PaymentDate not after the refund's. Depth counts the
     leading ``'REFUND '`` prefixes.
 
-    Candidates are counted per (text, amount, day) and refunds per (text,
-    amount, day) before the range condition is applied, so the non-equi join
-    pairs days, not rows, and cannot blow up on a repeated description.
+    Candidate payments are counted per (text, amount, day), and the refunds'
+    (text, amount, day) keys join them in one stream per (text, amount),
+    ordered by day with candidates first. A running sum then gives each refund
+    day the number of candidates on or before it: no pairs are formed, and a
+    window partition holds at most one row per distinct day.
     """
     refunds = refunded_payments(payments).withColumn(
         "Target",
@@ -324,32 +326,33 @@ def refund_payment_links(payments: DataFrame) -> DataFrame:
             F.substring(F.col("Description"), len(REFUND_PREFIX) + 1, 1 << 30),
         ),
     )
-    cands = (
+    candidate_days = (
         payments.filter(F.col("PaymentDate").isNotNull() & F.col("Description").isNotNull())
-        .groupBy("Description", "Amount", "PaymentDate")
+        .groupBy(F.col("Description").alias("Text"), "Amount", F.col("PaymentDate").alias("Day"))
         .agg(F.count(F.lit(1)).alias("n"))
-        .select(
-            F.col("Description").alias("cDesc"),
-            F.col("Amount").alias("cAmount"),
-            F.col("PaymentDate").alias("cDate"),
-            "n",
-        )
+        .withColumn("IsRefund", F.lit(False))
     )
-    keys = (
+    refund_days = (
         refunds.filter(F.col("Target").isNotNull() & F.col("PaymentDate").isNotNull())
-        .select("Target", "Amount", "PaymentDate")
+        .select(F.col("Target").alias("Text"), "Amount", F.col("PaymentDate").alias("Day"))
         .distinct()
+        .withColumns({"n": F.lit(0).cast("long"), "IsRefund": F.lit(True)})
+    )
+    upto_day = (
+        Window.partitionBy("Text", "Amount")
+        .orderBy("Day", "IsRefund")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    counted = (
-        keys.join(
-            cands,
-            (keys["Target"] == cands["cDesc"])
-            & (keys["Amount"] == cands["cAmount"])
-            & (cands["cDate"] <= keys["PaymentDate"]),
-            "inner",
+    found = (
+        candidate_days.unionByName(refund_days)
+        .withColumn("Candidates", F.sum("n").over(upto_day))
+        .filter(F.col("IsRefund"))
+        .select(
+            F.col("Text").alias("cTarget"),
+            F.col("Amount").alias("cAmount"),
+            F.col("Day").alias("cRefundDate"),
+            "Candidates",
         )
-        .groupBy("Target", "Amount", "PaymentDate")
-        .agg(F.sum("n").alias("Candidates"))
     )
     depth = F.length(F.regexp_extract(F.col("Description"), r"^((REFUND )*)", 1)) / F.lit(
         len(REFUND_PREFIX)
@@ -357,12 +360,6 @@ def refund_payment_links(payments: DataFrame) -> DataFrame:
     spread = with_spread_key(refunds, "Target").withColumn(
         "_keyed", F.col("_keyed") & F.col("PaymentDate").isNotNull()
     )
-    found = counted.select(
-        F.col("Target").alias("cTarget"),
-        F.col("Amount").alias("cAmount"),
-        F.col("PaymentDate").alias("cRefundDate"),
-        "Candidates",
-    )
     cond = (
         (spread["_spread"] == found["cTarget"])
         & (spread["Amount"] == found["cAmount"])
