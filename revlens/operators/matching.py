@@ -14,7 +14,10 @@ payment is compared with all deals:
   account has; an account with several deals in the window is ambiguous and
   yields no match.
 
-A reference match is preferred to an account-window match.
+A reference match is preferred to an account-window match. Repeated CRM
+rows of a deal are first collapsed to one row per OpportunityID (the row
+with the latest close date, then the largest amount, account and owner), so
+a deal counts once however often the export repeats it.
 """
 
 from __future__ import annotations
@@ -35,6 +38,18 @@ MATCH_COLUMNS = [
 ]
 
 
+def one_row_per_deal(won: DataFrame) -> DataFrame:
+    """Won deals collapsed to one row per OpportunityID; combined map-side."""
+    best = F.max(F.struct("CloseDate", "Amount", "AccountName", "OwnerName"))
+    return won.groupBy("OpportunityID").agg(best.alias("d")).select(
+        "OpportunityID",
+        F.col("d.AccountName").alias("AccountName"),
+        F.col("d.Amount").alias("Amount"),
+        F.col("d.CloseDate").alias("CloseDate"),
+        F.col("d.OwnerName").alias("OwnerName"),
+    )
+
+
 def reference_token(description) -> F.Column:
     """The 10-character reference after ``ref`` in a description, or null."""
     token = F.regexp_extract(description, REF_PATTERN, 1)
@@ -143,7 +158,7 @@ def fuzzy_payment_matches(payments: DataFrame, deals: DataFrame) -> DataFrame:
     found a deal; ``MatchMethod`` says which evidence matched and ``Score``
     grades it (reference matches 4 to 8, account-window matches 3).
     """
-    won = won_deals(deals)
+    won = one_row_per_deal(won_deals(deals))
     eligible = unmatched_payments(payments, deals).select(*_payment_key_cols()).distinct()
     max_words = (
         won.agg(F.max(F.size(F.split(F.col("AccountName"), " ")))).first()[0] or 1

@@ -25,8 +25,14 @@ PAYMENTS = "PaymentID string, Amount double, PaymentDate timestamp_ntz, Descript
 
 def _brute_force(payments, deals):
     """Every unmatched payment compared with every won deal, in plain Python."""
-    won = [d for d in deals if d[5] == "Closed Won"]
-    won_ids = {d[0] for d in won}
+    won_rows = [d for d in deals if d[5] == "Closed Won"]
+    won_ids = {d[0] for d in won_rows}
+
+    def order(d):
+        # Latest close date, then largest amount, account and owner; nulls lowest.
+        return tuple((v is not None, v) for v in (d[3], d[2], d[1], d[4]))
+
+    won = [max((d for d in won_rows if d[0] == oid), key=order) for oid in sorted(won_ids)]
     out = {}
     for p in payments:
         pid, amount, pdate, desc, status, ext = p
@@ -78,6 +84,7 @@ def test_fuzzy_matching_equals_brute_force(spark):
                       rng.choice(["Rep A", "Rep B", None]), rng.choice(["Closed Won", "Closed Won", "Closed Lost"]),
                       "Hardware", "Referral"))
     deals.append(deals[0])
+    deals.append(deals[1][:4] + ("Rep Z",) + deals[1][5:])
     payments = []
     for j in range(200):
         d = rng.choice(deals)
