@@ -374,3 +374,35 @@ def refund_payment_links(payments: DataFrame) -> DataFrame:
         F.coalesce(F.col("Candidates"), F.lit(0)).cast("long").alias("Candidates"),
         F.coalesce(depth, F.lit(0)).cast("int").alias("Depth"),
     )
+
+
+def payment_delay_by_rep(payments: DataFrame, deals: DataFrame) -> DataFrame:
+    """How quickly won deals get paid, per rep and close quarter.
+
+    One row per OwnerName and quarter of CloseDate over won deal rows with
+    both set (repeated rows count each time). ``Deals`` counts them,
+    ``PaidDeals`` those with a dated succeeded payment naming them;
+    ``AvgDaysToFirstPayment`` averages, over paid rows, the days from close
+    to the first payment (negative when paid early), rounded half-even to
+    cents, and ``MaxDaysToLastPayment`` is the longest wait for a last
+    payment. Payments are reduced to first and last dates per deal ID before
+    the join.
+    """
+    from revlens.functions.money import round_ratio
+
+    per_id = (
+        succeeded_payments(payments)
+        .filter(F.col("ExtractedOppID").isNotNull() & F.col("PaymentDate").isNotNull())
+        .groupBy("ExtractedOppID")
+        .agg(F.min("PaymentDate").alias("first"), F.max("PaymentDate").alias("last"))
+    )
+    won = won_deals(deals).filter(F.col("OwnerName").isNotNull() & F.col("CloseDate").isNotNull())
+    j = won.join(per_id, won["OpportunityID"] == per_id["ExtractedOppID"], "left")
+    to_first = F.datediff(F.col("first"), F.col("CloseDate"))
+    to_last = F.datediff(F.col("last"), F.col("CloseDate"))
+    return j.groupBy("OwnerName", quarter_end("CloseDate").alias("CloseQuarter")).agg(
+        F.count(F.lit(1)).alias("Deals"),
+        F.count("first").alias("PaidDeals"),
+        round_ratio(F.avg(to_first)).alias("AvgDaysToFirstPayment"),
+        F.max(to_last).alias("MaxDaysToLastPayment"),
+    )

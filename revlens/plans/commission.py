@@ -144,3 +144,8 @@ def clawback_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.payment_audit(T.payments(spark, data_dir), T.deals(spark, data_dir)).filter(
         F.col("DealHasRefund")
     )
+
+
+def payment_delay_by_rep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from close to first and last payment per rep and close quarter."""
+    return R.payment_delay_by_rep(T.payments(spark, data_dir), T.deals(spark, data_dir))
