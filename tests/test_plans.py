@@ -79,3 +79,24 @@ def test_sorted_outputs_keep_their_order(spark, sf0001):
     top = leads.top_leads(spark, sf0001).collect()
     assert [r.Rank for r in top] == list(range(1, 21))
     assert [(r.LeadScore, r.ContactEmail) for r in top] == scores[:20]
+
+
+def test_keyless_payments_spread_evenly_in_a_shuffled_join(spark, sf001):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = commission.reconcile_payments(spark, sf001)
+        assert "SortMergeJoin" in _plan(df)
+        sizes = [r["count"] for r in df.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+        keyless = df.filter(F.col("ExtractedOppID").isNull()).count()
+        assert keyless > df.count() / 3
+        assert len(sizes) == 16 and max(sizes) < 2 * (sum(sizes) / len(sizes))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
