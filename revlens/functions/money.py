@@ -34,8 +34,9 @@ def double_sql(value: float) -> str:
     return f"CAST('{value!r}' AS DOUBLE)"
 
 
-def round_cents_sql(x: str) -> str:
-    """SQL text of :func:`round_cents` for the SQL expression ``x``."""
+def cents_sql(x: str) -> str:
+    """SQL text of Python's ``round(x, 2)`` for the SQL expression ``x``, in
+    whole cents (an integer-valued double): :func:`round_cents` times 100."""
     x = f"({x})"
     y = f"({x} * 100D)"
     c = f"({x} * {_SPLITTER!r}D)"
@@ -46,14 +47,33 @@ def round_cents_sql(x: str) -> str:
     return (
         f"CASE WHEN {x} IS NULL THEN CAST(NULL AS DOUBLE) "
         f"WHEN isnan({x}) OR abs({x}) = CAST('Infinity' AS DOUBLE) THEN {x} "
-        f"WHEN abs({x}) < {_EXACT_LIMIT!r}D THEN (CASE "
+        f"WHEN abs({x}) < {_EXACT_LIMIT!r}D THEN CASE "
         f"WHEN {on_half} AND {err} > 0D THEN floor({y}) + 1D "
         f"WHEN {on_half} AND {err} < 0D THEN floor({y}) "
-        f"ELSE rint({y}) END) / 100D "
-        f"ELSE CAST(regexp_replace(format_number({x}, 2), ',', '') AS DOUBLE) END"
+        f"ELSE rint({y}) END "
+        f"ELSE rint(CAST(regexp_replace(format_number({x}, 2), ',', '') AS DOUBLE) * 100D) END"
     )
 
 
+def round_cents_sql(x: str) -> str:
+    """SQL text of :func:`round_cents` for the SQL expression ``x``."""
+    return f"(({cents_sql(x)}) / 100D)"
+
+
+def cents_value(x: str) -> Column:
+    """Python's ``round(x, 2)`` as a whole number of cents (bigint).
+
+    Money that is already rounded to cents is summed this way: exactly, with
+    plain integer additions instead of decimal arithmetic.
+    """
+    return F.expr(f"CAST(({cents_sql(x)}) AS BIGINT)")
+
+
+def cents_to_money(cents: Column | str) -> Column:
+    """A whole number of cents as the exact money decimal."""
+    return (_col(cents).cast("decimal(20,0)") / F.lit(100)).cast(MONEY_TYPE)
+
+
 def round_cents(x: str) -> Column:
     """Python's ``round(x, 2)`` for doubles, in pure double arithmetic.
 

@@ -22,8 +22,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.functions.dates import quarter_end
-from revlens.functions.money import MONEY_TYPE, double_sql, round_cents, to_money
+from revlens.functions.dates import quarter_end_of_index, quarter_index
+from revlens.functions.money import MONEY_TYPE, cents_to_money, cents_value, double_sql, to_money
 from revlens.functions.rules import DEFAULT_PLAN, CommissionPlan
 from revlens.operators.reconciliation import REFUNDED, SUCCEEDED, won_deals
 
@@ -44,34 +44,39 @@ def payment_quarter_sums(
 ) -> DataFrame:
     """Succeeded and refunded payments summed per (ExtractedOppID, quarter).
 
-    One row per deal ID named by payments and payment quarter (null quarter
-    for undated rows): ``Paid, Payments`` over succeeded rows, ``Refunded,
+    One row per deal ID named by payments and payment quarter (``Quarter``, a
+    :func:`~revlens.functions.dates.quarter_index`; null for undated rows): ``Paid, Payments`` over succeeded rows, ``Refunded,
     Refunds`` over refunds, and ``base_<i>``, the succeeded rows' rounded base
-    commission at each possible rate (:func:`plan_rates`), because the deal's
-    product is not known yet. All sums are exact decimals and may be null when
-    no row contributes. The aggregate combines map-side, so it also runs as a
+    commission in whole cents at each possible rate (:func:`plan_rates`),
+    because the deal's product is not known yet. Money sums are exact
+    (decimal amounts, integer cents) and may be null when no row contributes. The aggregate combines map-side, so it also runs as a
     streaming aggregation whose state is one row per deal and quarter.
     ``extra_keys`` adds grouping columns of the payments, such as a version
     tag that keeps several variants of the sums apart.
     """
     paid = F.col("Status") == F.lit(SUCCEEDED)
     refund = F.col("Status") == F.lit(REFUNDED)
-    base_cols = [
-        F.sum(F.when(paid, to_money(round_cents(f"Amount * {double_sql(r)}")))).alias(f"base_{i}")
-        for i, r in enumerate(plan_rates(plan))
-    ]
-    return (
-        payments.filter(
-            F.col("ExtractedOppID").isNotNull() & F.col("Status").isin(SUCCEEDED, REFUNDED)
-        )
-        .groupBy("ExtractedOppID", quarter_end("PaymentDate").alias("PaymentDate"), *extra_keys)
-        .agg(
-            F.sum(F.when(paid, to_money("Amount"))).alias("Paid"),
-            F.count_if(paid).alias("Payments"),
-            F.sum(F.when(refund, to_money("Amount"))).alias("Refunded"),
-            F.count_if(refund).alias("Refunds"),
-            *base_cols,
-        )
+    rates = plan_rates(plan)
+    # Each row's money and base commissions are computed once, before the aggregate.
+    rows = payments.filter(
+        F.col("ExtractedOppID").isNotNull() & F.col("Status").isin(SUCCEEDED, REFUNDED)
+    ).select(
+        "ExtractedOppID",
+        quarter_index("PaymentDate").alias("Quarter"),
+        *extra_keys,
+        "Status",
+        to_money("Amount").alias("Money"),
+        *[
+            F.when(paid, cents_value(f"Amount * {double_sql(r)}")).alias(f"cents_{i}")
+            for i, r in enumerate(rates)
+        ],
+    )
+    return rows.groupBy("ExtractedOppID", "Quarter", *extra_keys).agg(
+        F.sum(F.when(paid, F.col("Money"))).alias("Paid"),
+        F.count_if(paid).alias("Payments"),
+        F.sum(F.when(refund, F.col("Money"))).alias("Refunded"),
+        F.count_if(refund).alias("Refunds"),
+        *[F.sum(f"cents_{i}").alias(f"base_{i}") for i in range(len(rates))],
     )
 
 
@@ -103,13 +108,14 @@ def ledger_from_sums(
         deal_side, flagged["ExtractedOppID"] == deal_side["OpportunityID"], "inner"
     )
     rate = plan.rate(F.col("ProductType"))
-    base = F.col(f"base_{len(rates) - 1}")
+    base_cents = F.col(f"base_{len(rates) - 1}")
     for i, r in enumerate(rates):
-        base = F.when(rate == F.lit(r), F.col(f"base_{i}")).otherwise(base)
+        base_cents = F.when(rate == F.lit(r), F.col(f"base_{i}")).otherwise(base_cents)
+    base = cents_to_money(base_cents)
     ledger = joined.select(
         "OpportunityID",
         "OwnerName",
-        "PaymentDate",
+        quarter_end_of_index("Quarter").alias("PaymentDate"),
         *extra_keys,
         F.coalesce(F.col("Paid"), _zero_money()).alias("Paid"),
         F.coalesce(base, _zero_money()).alias("Base"),

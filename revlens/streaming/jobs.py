@@ -144,9 +144,9 @@ def current_campaign_spend(spark: SparkSession, target: str) -> DataFrame:
 
 
 def _sums_schema(plan: CommissionPlan) -> str:
-    bases = ", ".join(f"base_{i} decimal(38,6)" for i in range(len(C.plan_rates(plan))))
+    bases = ", ".join(f"base_{i} bigint" for i in range(len(C.plan_rates(plan))))
     return (
-        "ExtractedOppID string, PaymentDate date, Paid decimal(38,6), Payments bigint, "
+        "ExtractedOppID string, Quarter int, Paid decimal(38,6), Payments bigint, "
         f"Refunded decimal(38,6), Refunds bigint, {bases}"
     )
 
@@ -170,7 +170,7 @@ def _upsert_statement(
     reps' deals and upserted into the statement changelog.
     """
     sums_dir, statement_dir = f"{target}/sums", f"{target}/statement"
-    sum_keys = ["ExtractedOppID", "PaymentDate"]
+    sum_keys = ["ExtractedOppID", "Quarter"]
     # The batch is read twice below; keep it instead of re-running the batch plan.
     changed = changed.persist()
     append_and_compact(
