@@ -38,3 +38,10 @@ def quarter_end_of_index(index: Column | str) -> Column:
     year = F.floor(index / F.lit(4)).cast("int")
     last_month = (F.pmod(index, F.lit(4)) * F.lit(3) + F.lit(3)).cast("int")
     return F.last_day(F.make_date(year, last_month, F.lit(1)))
+
+
+def quarter_label_of_index(index: Column | str) -> Column:
+    """The ``yyyyQn`` label of a :func:`quarter_index`."""
+    index = _col(index)
+    year = F.floor(index / F.lit(4)).cast("string")
+    return F.concat(year, F.lit("Q"), (F.pmod(index, F.lit(4)) + F.lit(1)).cast("string"))

@@ -17,7 +17,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.functions.dates import quarter_end, quarter_label
+from revlens.functions.dates import (
+    quarter_end,
+    quarter_end_of_index,
+    quarter_index,
+    quarter_label_of_index,
+)
 from revlens.functions.ids import extract_opportunity_id
 from revlens.functions.money import to_money
 from revlens.functions.rules import DEFAULT_PLAN, CommissionPlan
@@ -215,14 +220,14 @@ def reconciliation_by_quarter(payments: DataFrame, deals: DataFrame) -> DataFram
     per_key = (
         succeeded_payments(payments)
         .filter(F.col("PaymentDate").isNotNull())
-        .groupBy("ExtractedOppID", quarter_end("PaymentDate").alias("PaymentDate"))
+        .groupBy("ExtractedOppID", quarter_index("PaymentDate").alias("Quarter"))
         .agg(F.count(F.lit(1)).alias("n"), F.sum(to_money("Amount")).alias("amount"))
     )
     copies = won_deal_copies(deals)
     j = per_key.join(copies, per_key["ExtractedOppID"] == copies["OpportunityID"], "left")
     c = F.coalesce(F.col("Copies"), F.lit(0))
     matched = c > 0
-    return j.groupBy("PaymentDate").agg(
+    return j.groupBy(quarter_end_of_index("Quarter").alias("PaymentDate")).agg(
         F.sum(F.col("n") * F.greatest(c, F.lit(1))).cast("long").alias("Rows"),
         F.coalesce(F.sum(F.when(matched, F.col("n") * c)), F.lit(0)).cast("long").alias("Matched"),
         F.coalesce(F.sum(F.when(matched, F.col("amount") * c)), F.lit(0)).cast("double").alias("MatchedAmount"),
@@ -238,9 +243,9 @@ def payments_per_deal(payments: DataFrame, deals: DataFrame) -> DataFrame:
     quarter, so the per-deal list is built from at most one entry per quarter.
     """
     keyed = succeeded_payments(payments).filter(F.col("ExtractedOppID").isNotNull())
-    per_key = keyed.groupBy("ExtractedOppID", quarter_label("PaymentDate").alias("Label")).agg(
+    per_key = keyed.groupBy("ExtractedOppID", quarter_index("PaymentDate").alias("Quarter")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(to_money("Amount")).alias("amount")
-    )
+    ).withColumn("Label", quarter_label_of_index("Quarter"))
     copies = won_deal_copies(deals)
     j = per_key.join(copies, per_key["ExtractedOppID"] == copies["OpportunityID"], "inner")
     entry = F.when(
