@@ -35,7 +35,8 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("nightly", help="ingest the exports and write the three reports")
     run.add_argument("--input", required=True, help="folder holding <table>.parquet or <table>.csv")
     run.add_argument("--output", required=True, help="reports folder; each run gets its own subfolder")
-    run.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    run.add_argument("--format", default=None, choices=["parquet", "csv"],
+                     help="format of the exports; found in the folder when not given")
     one = sub.add_parser("query", help="run one query and write its result")
     one.add_argument("name")
     one.add_argument("--input", required=True)

@@ -44,11 +44,12 @@ def profile_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_clean_tables(
-    spark: SparkSession, data_dir: str, out_dir: str, fmt: str = "parquet"
+    spark: SparkSession, data_dir: str, out_dir: str, fmt: str | None = None
 ) -> dict[str, str]:
     """Write the four cleaned tables and the quarantine of rejected rows as parquet.
 
-    ``fmt`` is the format of the exports (``parquet`` or ``csv``). Returns
+    ``fmt`` is the format of the exports (``parquet`` or ``csv``; found in the
+    folder when not given). Returns
     table name -> written location. Each table is written to a new location
     under ``out_dir``; nothing existing is replaced.
     """

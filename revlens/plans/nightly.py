@@ -52,11 +52,12 @@ def run_reports(
     input_dir: str,
     output_dir: str,
     run_id: str | None = None,
-    fmt: str = "parquet",
+    fmt: str | None = None,
 ) -> DataFrame:
     """Run the whole nightly job from ``input_dir`` into ``output_dir``.
 
-    ``fmt`` is the exports' format (``parquet`` or ``csv``). Returns one row
+    ``fmt`` is the exports' format (``parquet`` or ``csv``; found in the folder
+    when not given). Returns one row
     per report written: ``Report`` and ``RowsWritten``, the number of data
     rows in its CSV output.
     """

@@ -8,12 +8,33 @@ from revlens.operators.cleaning import CLEANERS
 from revlens.sources.exports import export_path, read_export
 
 
-def raw_table(spark: SparkSession, data_dir: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """One export as read: every column text."""
+EXPORT_FORMATS = ("parquet", "csv")
+
+
+def export_format(spark: SparkSession, data_dir: str, table: str) -> str:
+    """``parquet`` when ``<table>.parquet`` exists in the folder, else ``csv`` when
+    ``<table>.csv`` does; parquet otherwise, so the read reports the missing path."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for fmt in EXPORT_FORMATS:
+        path = jvm.org.apache.hadoop.fs.Path(export_path(data_dir, table, fmt))
+        if path.getFileSystem(conf).exists(path):
+            return fmt
+    return "parquet"
+
+
+def raw_table(
+    spark: SparkSession, data_dir: str, table: str, fmt: str | None = None
+) -> DataFrame:
+    """One export as read: every column text. ``fmt`` defaults to the format
+    found in the folder (:func:`export_format`)."""
+    fmt = fmt or export_format(spark, data_dir, table)
     return read_export(spark, export_path(data_dir, table, fmt), table, fmt)
 
 
-def clean_table(spark: SparkSession, data_dir: str, table: str, fmt: str = "parquet") -> DataFrame:
+def clean_table(
+    spark: SparkSession, data_dir: str, table: str, fmt: str | None = None
+) -> DataFrame:
     """One export after its cleaning step."""
     return CLEANERS[table](raw_table(spark, data_dir, table, fmt))
 

@@ -84,3 +84,12 @@ def test_reports_round_trip_through_csv(spark, tables, tmp_path):
     back = [tuple(r) for r in spark.read.schema(leads.schema).option("header", True).csv(out).collect()]
     assert [s for _, s in back] == sorted((s for _, s in back), reverse=True)
     assert sorted(back) == sorted(tuple(r) for r in leads.collect())
+
+
+def test_jobs_read_csv_export_folders(spark, tmp_path):
+    from revlens.plans import commission, leads
+
+    folder = str(write_fixture(tmp_path / "csv"))
+    assert commission.commission_report(spark, folder).count() == 5
+    assert rows(commission.reconciliation_counts(spark, folder)) == [(12, 5, 2)]
+    assert leads.lead_score_report(spark, folder).count() == 5
