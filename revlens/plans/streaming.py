@@ -21,21 +21,26 @@ def _run(query) -> None:
         raise query.exception()
 
 
+def _landing(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str]:
+    """The export as a streaming source path, and its file format."""
+    fmt = T.export_format(spark, data_dir, table)
+    return landing_glob(data_dir, table, fmt), fmt
+
+
 def ingest_touches_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
     """Touches cleaned by the streaming ingest and appended to a table."""
     work = new_work_dir(spark, "ingest_touches_streaming")
-    _run(J.start_touch_ingest(
-        spark, landing_glob(data_dir, "marketing_touches"), f"{work}/touches", f"{work}/checkpoint"
-    ))
+    source, fmt = _landing(spark, data_dir, "marketing_touches")
+    _run(J.start_touch_ingest(spark, source, f"{work}/touches", f"{work}/checkpoint", fmt=fmt))
     return spark.read.parquet(f"{work}/touches")
 
 
 def payment_reconciliation_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments reconciled by the streaming job."""
     work = new_work_dir(spark, "payment_reconciliation_streaming")
+    source, fmt = _landing(spark, data_dir, "finance_payments")
     _run(J.start_payment_reconciliation(
-        spark, landing_glob(data_dir, "finance_payments"), T.deals(spark, data_dir),
-        f"{work}/reconciled", f"{work}/checkpoint",
+        spark, source, T.deals(spark, data_dir), f"{work}/reconciled", f"{work}/checkpoint", fmt=fmt
     ))
     return spark.read.parquet(f"{work}/reconciled")
 
@@ -43,26 +48,24 @@ def payment_reconciliation_streaming(spark: SparkSession, data_dir: str) -> Data
 def lead_scores_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lead scores kept current by the streaming job."""
     work = new_work_dir(spark, "lead_scores_streaming")
-    _run(J.start_lead_scores(
-        spark, landing_glob(data_dir, "marketing_touches"), f"{work}/activity", f"{work}/checkpoint"
-    ))
+    source, fmt = _landing(spark, data_dir, "marketing_touches")
+    _run(J.start_lead_scores(spark, source, f"{work}/activity", f"{work}/checkpoint", fmt=fmt))
     return J.current_lead_scores(spark, f"{work}/activity")
 
 
 def campaign_spend_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign spend totals kept current by the streaming job."""
     work = new_work_dir(spark, "campaign_spend_streaming")
-    _run(J.start_campaign_spend(
-        spark, landing_glob(data_dir, "ad_spend"), f"{work}/totals", f"{work}/checkpoint"
-    ))
+    source, fmt = _landing(spark, data_dir, "ad_spend")
+    _run(J.start_campaign_spend(spark, source, f"{work}/totals", f"{work}/checkpoint", fmt=fmt))
     return J.current_campaign_spend(spark, f"{work}/totals")
 
 
 def commission_report_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commission statement kept current by the incremental streaming job."""
     work = new_work_dir(spark, "commission_report_incremental")
+    source, fmt = _landing(spark, data_dir, "finance_payments")
     _run(J.start_incremental_commission(
-        spark, landing_glob(data_dir, "finance_payments"), T.deals(spark, data_dir),
-        f"{work}/commission", f"{work}/checkpoint",
+        spark, source, T.deals(spark, data_dir), f"{work}/commission", f"{work}/checkpoint", fmt=fmt
     ))
     return J.current_commission(spark, f"{work}/commission")

@@ -1,8 +1,9 @@
 """Streaming jobs: touches ingest, payment reconciliation, lead scores,
 campaign spend and the incremental commission statement.
 
-Each ``start_*`` function starts a query and returns it; ``trigger`` is
-passed to ``DataStreamWriter.trigger`` (for example ``{"availableNow": True}``
+Each ``start_*`` function starts a query and returns it; ``fmt`` is the
+format of the landing files (``parquet`` or ``csv``); ``trigger`` is passed
+to ``DataStreamWriter.trigger`` (for example ``{"availableNow": True}``
 to process what has landed and stop, or ``{"processingTime": "1 minute"}``).
 Readers (``current_*``) return the output table as it stands.
 """
@@ -38,6 +39,7 @@ def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
 def start_touch_ingest(
     spark: SparkSession, source: str, target: str, checkpoint: str,
     trigger: dict | None = None, max_files_per_trigger: int | None = None,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
     """Clean touch export files as they land and append them to a parquet table.
 
@@ -45,7 +47,7 @@ def start_touch_ingest(
     a batch is retried after a restart.
     """
     touches = clean_touches(
-        stream_export(spark, source, "marketing_touches", max_files_per_trigger=max_files_per_trigger)
+        stream_export(spark, source, "marketing_touches", fmt, max_files_per_trigger)
     )
     writer = touches.writeStream.format("parquet").option("path", target).outputMode("append")
     return _start(writer, checkpoint, trigger)
@@ -54,6 +56,7 @@ def start_touch_ingest(
 def start_payment_reconciliation(
     spark: SparkSession, source: str, deals: DataFrame, target: str, checkpoint: str,
     trigger: dict | None = None, max_files_per_trigger: int | None = None,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
     """Reconcile payment rows to the fixed won deals as they land, appending each once.
 
@@ -62,7 +65,7 @@ def start_payment_reconciliation(
     do not.
     """
     pays = clean_payments(
-        stream_export(spark, source, "finance_payments", max_files_per_trigger=max_files_per_trigger)
+        stream_export(spark, source, "finance_payments", fmt, max_files_per_trigger)
     )
     writer = reconcile(pays, deals).writeStream.format("parquet").option("path", target).outputMode("append")
     return _start(writer, checkpoint, trigger)
@@ -77,7 +80,7 @@ LEAD_ACTIVITY_SCHEMA = (
 def start_lead_scores(
     spark: SparkSession, source: str, target: str, checkpoint: str,
     trigger: dict | None = None, max_files_per_trigger: int | None = None,
-    compact_every: int = COMPACT_EVERY,
+    compact_every: int = COMPACT_EVERY, fmt: str = "parquet",
 ) -> StreamingQuery:
     """Keep per-lead activity totals current as touches land.
 
@@ -88,7 +91,7 @@ def start_lead_scores(
     from revlens.operators.leads import lead_activity
 
     touches = clean_touches(
-        stream_export(spark, source, "marketing_touches", max_files_per_trigger=max_files_per_trigger)
+        stream_export(spark, source, "marketing_touches", fmt, max_files_per_trigger)
     )
     activity = lead_activity(touches)
     writer = activity.writeStream.outputMode("update").foreachBatch(
@@ -111,11 +114,11 @@ SPEND_SCHEMA = "CampaignName string, Spend decimal(38,6), Impressions bigint, Cl
 def start_campaign_spend(
     spark: SparkSession, source: str, target: str, checkpoint: str,
     trigger: dict | None = None, max_files_per_trigger: int | None = None,
-    compact_every: int = COMPACT_EVERY,
+    compact_every: int = COMPACT_EVERY, fmt: str = "parquet",
 ) -> StreamingQuery:
     """Keep campaign spend totals current as ad rows land (restated days add up)."""
     ads = clean_ad_spend(
-        stream_export(spark, source, "ad_spend", max_files_per_trigger=max_files_per_trigger)
+        stream_export(spark, source, "ad_spend", fmt, max_files_per_trigger)
     )
     totals = ads.groupBy("CampaignName").agg(
         F.sum(F.col("Spend").cast("decimal(28,6)")).alias("Spend"),
@@ -205,7 +208,7 @@ def start_incremental_commission(
     spark: SparkSession, source: str, deals: DataFrame, target: str, checkpoint: str,
     plan: CommissionPlan = DEFAULT_PLAN,
     trigger: dict | None = None, max_files_per_trigger: int | None = None,
-    compact_every: int = COMPACT_EVERY,
+    compact_every: int = COMPACT_EVERY, fmt: str = "parquet",
 ) -> StreamingQuery:
     """Keep the commission statement current as payment files land.
 
@@ -214,7 +217,7 @@ def start_incremental_commission(
     restating earlier quarters when a late refund flags a deal.
     """
     pays = clean_payments(
-        stream_export(spark, source, "finance_payments", max_files_per_trigger=max_files_per_trigger)
+        stream_export(spark, source, "finance_payments", fmt, max_files_per_trigger)
     )
     sums = C.payment_quarter_sums(pays, plan)
     writer = sums.writeStream.outputMode("update").foreachBatch(

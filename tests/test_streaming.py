@@ -143,3 +143,13 @@ def test_incremental_commission_with_compaction(spark, sf0001, work):
         spark, str(landing), deals, target, ck, max_files_per_trigger=1, compact_every=2
     ))
     assert rows(J.current_commission(spark, target)) == rows(C.commission_report(T.payments(spark, sf0001), deals))
+
+
+def test_registered_streaming_jobs_read_csv_exports(spark, tmp_path):
+    from revlens.plans import commission, leads
+    from revlens.plans import streaming as S
+    from tests.fixture_exports import write_fixture
+
+    folder = str(write_fixture(tmp_path / "csv"))
+    assert rows(S.lead_scores_streaming(spark, folder)) == rows(leads.lead_score_report(spark, folder))
+    assert rows(S.commission_report_incremental(spark, folder)) == rows(commission.commission_report(spark, folder))
