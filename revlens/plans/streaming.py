@@ -7,6 +7,7 @@ and returns the job's output table as it stands afterwards.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.plans import tables as T
@@ -21,6 +22,12 @@ def _run(query) -> None:
         raise query.exception()
 
 
+def _fixed_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned deals, kept (memory, then disk) while a stream joins every
+    micro-batch to them, so they are read and cleaned once per stream."""
+    return T.deals(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _landing(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str]:
     """The export as a streaming source path, and its file format."""
     fmt = T.export_format(spark, data_dir, table)
@@ -39,9 +46,13 @@ def payment_reconciliation_streaming(spark: SparkSession, data_dir: str) -> Data
     """Payments reconciled by the streaming job."""
     work = new_work_dir(spark, "payment_reconciliation_streaming")
     source, fmt = _landing(spark, data_dir, "finance_payments")
-    _run(J.start_payment_reconciliation(
-        spark, source, T.deals(spark, data_dir), f"{work}/reconciled", f"{work}/checkpoint", fmt=fmt
-    ))
+    deals = _fixed_deals(spark, data_dir)
+    try:
+        _run(J.start_payment_reconciliation(
+            spark, source, deals, f"{work}/reconciled", f"{work}/checkpoint", fmt=fmt
+        ))
+    finally:
+        deals.unpersist()
     return spark.read.parquet(f"{work}/reconciled")
 
 
@@ -65,7 +76,11 @@ def commission_report_incremental(spark: SparkSession, data_dir: str) -> DataFra
     """Commission statement kept current by the incremental streaming job."""
     work = new_work_dir(spark, "commission_report_incremental")
     source, fmt = _landing(spark, data_dir, "finance_payments")
-    _run(J.start_incremental_commission(
-        spark, source, T.deals(spark, data_dir), f"{work}/commission", f"{work}/checkpoint", fmt=fmt
-    ))
+    deals = _fixed_deals(spark, data_dir)
+    try:
+        _run(J.start_incremental_commission(
+            spark, source, deals, f"{work}/commission", f"{work}/checkpoint", fmt=fmt
+        ))
+    finally:
+        deals.unpersist()
     return J.current_commission(spark, f"{work}/commission")

@@ -61,8 +61,9 @@ def start_payment_reconciliation(
     """Reconcile payment rows to the fixed won deals as they land, appending each once.
 
     The batch operator runs unchanged on the stream: a stream-static left
-    join for payments that name a deal, and a pass-through for those that
-    do not.
+    join on the spread key, so keyless payments never match and never pile
+    into one partition. ``deals`` is joined in every micro-batch; pass a
+    persisted DataFrame so it is read once per stream.
     """
     pays = clean_payments(
         stream_export(spark, source, "finance_payments", fmt, max_files_per_trigger)
@@ -214,7 +215,8 @@ def start_incremental_commission(
 
     Payments are summed per (deal ID, quarter) by a streaming aggregation;
     each batch upserts the rep-quarter rows its payments and refunds reach,
-    restating earlier quarters when a late refund flags a deal.
+    restating earlier quarters when a late refund flags a deal. ``deals`` is
+    read in every micro-batch; pass a persisted DataFrame.
     """
     pays = clean_payments(
         stream_export(spark, source, "finance_payments", fmt, max_files_per_trigger)
