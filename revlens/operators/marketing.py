@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.functions.money import cost_per_click, money_sum, safe_ratio, to_money
+from revlens.functions.dates import quarter_end
+from revlens.functions.money import cost_per_click, money_sum, round_ratio, safe_ratio, to_money
 from revlens.functions.rules import alias_campaign
 from revlens.operators.reconciliation import won_deals
 
@@ -190,9 +191,6 @@ def lead_source_win_rate(deals: DataFrame) -> DataFrame:
     ``Won / (Won + Lost)`` rounded half-even to cents, null without decided
     deals. Repeated rows count each time.
     """
-    from revlens.functions.dates import quarter_end
-    from revlens.functions.money import round_ratio
-
     stage = F.col("StageName")
     grouped = (
         deals.filter(F.col("CloseDate").isNotNull())
@@ -225,8 +223,6 @@ def campaign_roi_by_quarter(deals: DataFrame, ads: DataFrame) -> DataFrame:
     quarter appears when it has either. ``ROAS`` is the quarter's revenue over
     its spend, rounded half-even to cents, 0 without spend.
     """
-    from revlens.functions.dates import quarter_end
-
     spend = (
         ads.filter(F.col("Date").isNotNull())
         .groupBy("CampaignName", quarter_end("Date").alias("Quarter"))

@@ -24,7 +24,7 @@ from revlens.functions.dates import (
     quarter_label_of_index,
 )
 from revlens.functions.ids import extract_opportunity_id
-from revlens.functions.money import to_money
+from revlens.functions.money import round_ratio, to_money
 from revlens.functions.rules import DEFAULT_PLAN, CommissionPlan
 
 WON_STAGE = "Closed Won"
@@ -393,8 +393,6 @@ def payment_delay_by_rep(payments: DataFrame, deals: DataFrame) -> DataFrame:
     payment. Payments are reduced to first and last dates per deal ID before
     the join.
     """
-    from revlens.functions.money import round_ratio
-
     per_id = (
         succeeded_payments(payments)
         .filter(F.col("ExtractedOppID").isNotNull() & F.col("PaymentDate").isNotNull())

@@ -18,7 +18,7 @@ from revlens.functions.money import cost_per_click
 from revlens.functions.rules import DEFAULT_PLAN, DEFAULT_SCORING, CommissionPlan
 from revlens.operators import commissions as C
 from revlens.operators.cleaning import clean_ad_spend, clean_payments, clean_touches
-from revlens.operators.leads import lead_scores
+from revlens.operators.leads import lead_activity, lead_scores
 from revlens.operators.reconciliation import reconcile, won_deals
 from revlens.streaming.changelog import append_and_compact, current_rows
 from revlens.streaming.sources import stream_export
@@ -89,8 +89,6 @@ def start_lead_scores(
     checkpointed state store; every batch appends the leads it changed to a
     changelog, from which :func:`current_lead_scores` reads the scores.
     """
-    from revlens.operators.leads import lead_activity
-
     touches = clean_touches(
         stream_export(spark, source, "marketing_touches", fmt, max_files_per_trigger)
     )
