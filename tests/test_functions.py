@@ -145,3 +145,15 @@ def test_alias_campaign_and_weights(spark):
     assert got == ["Google Search - Core Keywords", "Facebook - Retargeting Q4", "LinkedIn Ads - Prospecting", None, None, None]
     acts = _one_column(spark, ["Demo Requested", "demo requested", "Form Submitted", None, "Webinar Attended"], "string")
     assert [r[0] for r in acts.select(DEFAULT_SCORING.weight(F.col("x"))).collect()] == [50, 0, 0, 0, 10]
+
+
+def test_custom_commission_plan(spark):
+    from revlens.functions.rules import CommissionPlan
+
+    plan = CommissionPlan(
+        base_rate=0.06, product_modifiers=(("Hardware", 0.01),),
+        tier1_threshold=10000.0, tier1_rate=0.02, tier2_threshold=20000.0, tier2_rate=0.05,
+    )
+    df = spark.createDataFrame([(100.0, "Hardware"), (100.0, "SaaS License"), (15000.0, None), (30000.0, None)], "a double, p string")
+    got = [tuple(r) for r in df.select(plan.base_commission("a", "p"), plan.tier_bonus("a")).collect()]
+    assert got == [(7.0, 0.0), (6.0, 0.0), (900.0, 100.0), (1800.0, 700.0)]
