@@ -206,9 +206,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, slice_rows: int
 
     found = materialize(texts.where(F.length("text") >= length).mapInArrow(find, _ANCHORS), "passages")
     # A window can occur twice within one run of windows only if its anchor does, too.
-    repeated = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
     slices = F.ceil(F.col("n") / slice_rows).cast("int").alias("slices")
-    wanted = found.join(repeated.select("anchor", slices), "anchor")
+    repeated = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor", slices)
+    # Read back as a table of its own, it lets Spark split the join of an anchor that very many texts hold.
+    wanted = found.join(materialize(repeated, "passages"), "anchor")
     wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "slices", "first", "last", "at")).alias("runs"))
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
