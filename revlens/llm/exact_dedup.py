@@ -6,7 +6,8 @@
 3. The few salt winners of each text are combined into the global winner.
 
 Texts are compared by their full content in every step; the digest only decides
-where they meet. Documents follow the chain back through their winner's id.
+where they meet. A text whose digest no other local winner has is unique, so it
+stays where it is. Documents follow the chain back through their winner's id.
 """
 
 from __future__ import annotations
@@ -15,32 +16,30 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.llm.tables import materialize
 
 #: Bytes of text a task keeps to find local copies; past it, it starts afresh and later steps find the rest.
 LOCAL_BYTES = 64 << 20
-_LOCAL = "doc_id long, local_id long, n long, digest binary, text binary"
+_LOCAL = "doc_id long, local_id long, n long, digest binary"
+_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def _local_winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document with its local winner's id; the winners' rows also carry count, digest and text."""
+    """Each document with its local winner's id and text digest; the winners' rows also count their copies."""
 
     def flush(groups: dict[bytes, list[int]]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple] = []
-        size = 0
         for text, ids in groups.items():
             *rest, keep = sorted(ids)
-            rows += [(i, keep, None, None, None) for i in rest]
-            rows.append((keep, keep, len(ids), hashlib.sha256(text).digest(), text))
-            size += len(text)
-            if size > 8 << 20:
-                yield _rows(rows)
-                rows, size = [], 0
+            digest = hashlib.sha256(text).digest()
+            rows += [(i, keep, None, digest) for i in rest]
+            rows.append((keep, keep, len(ids), digest))
         if rows:
-            yield _rows(rows)
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["doc_id", "local_id", "n", "digest"])
 
     groups: dict[bytes, list[int]] = {}
     held = 0
@@ -58,13 +57,6 @@ def _local_winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield from flush(groups)
 
 
-def _rows(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["doc_id", "local_id", "n", "digest", "text"]
-    )
-
-
 def exact_duplicates(docs: DataFrame, salts: int = 16) -> DataFrame:
     """Group documents whose texts are identical after lower-casing A-Z.
 
@@ -75,22 +67,31 @@ def exact_duplicates(docs: DataFrame, salts: int = 16) -> DataFrame:
     left out; a row that repeats a document is returned again and counts again.
     An empty table gives an empty result.
     """
-    local = materialize(
-        docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").mapInArrow(_local_winners, _LOCAL),
-        "exact_dedup",
+    texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
+    local = materialize(texts.mapInArrow(_local_winners, _LOCAL), "exact_dedup")
+    # At most one winner of a text comes from each task, or from each LOCAL_BYTES of a long one.
+    shared = F.count("*").over(Window.partitionBy("digest")) > 1
+    winners = local.where("n is not null").groupBy("digest", "local_id").agg(F.sum("n").alias("n")).withColumn("shared", shared)
+    lowered = F.translate(F.coalesce("text", F.lit("")), _UPPER, _UPPER.lower())
+    met = (
+        texts.join(winners.where("shared"), F.col("doc_id") == F.col("local_id"))
+        .select("digest", "local_id", "n", lowered.alias("text"))
+        .where(F.unhex(F.sha2("text", 256)) == F.col("digest"))
+        .withColumn("salt", F.pmod(F.xxhash64("local_id"), F.lit(salts)))
     )
-    winners = local.where("text is not null").withColumn("salt", F.pmod(F.xxhash64("local_id"), F.lit(salts)))
-    salted = winners.groupBy("digest", "text", "salt").agg(
-        F.max("local_id").alias("keep_id"), F.sum("n").alias("n"), F.collect_set("local_id").alias("ids")
+    salted = met.groupBy("digest", "text", "salt").agg(
+        F.max("local_id").alias("keep_id"), F.collect_set(F.struct("local_id", "n")).alias("members")
     )
     combined = salted.groupBy("digest", "text").agg(
-        F.max("keep_id").alias("keep_id"), F.sum("n").alias("group_size"), F.flatten(F.collect_list("ids")).alias("ids")
-    )
-    chains = combined.select(
-        F.explode("ids").alias("local_id"), "keep_id", "group_size", F.lower(F.hex("digest")).alias("text_sha256")
+        F.max("keep_id").alias("keep_id"), F.flatten(F.collect_list("members")).alias("members")
     )
+    size = F.aggregate("members", F.lit(0).cast("long"), lambda n, m: n + m["n"])
+    chains = combined.select("digest", F.explode("members.local_id").alias("local_id"), "keep_id", size.alias("group_size"))
+    alone = winners.where("not shared").select("digest", "local_id", F.col("local_id").alias("keep_id"), F.col("n").alias("group_size"))
     return (
-        local.select("doc_id", "local_id")
-        .join(chains, "local_id")
-        .select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
+        local.select("doc_id", "local_id", "digest")
+        .join(chains.union(alone), ["local_id", "digest"])
+        .select(
+            "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256")
+        )
     )
