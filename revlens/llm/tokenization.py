@@ -45,9 +45,8 @@ class ByteBpe:
     def encode(self, text: str) -> np.ndarray:
         try:
             return np.asarray(self.fast.encode_to_numpy(text, disallowed_special=()), np.uint32)
-        except BaseException as error:
-            if type(error).__name__ != "PanicException":
-                raise
+        except ValueError:  # the pattern's stack is full
+            pass
         slow = Tokenizer.from_file(self.path)
         slow.encode_special_tokens = True
         return np.array(slow.encode(text, add_special_tokens=False).ids, np.uint32)
