@@ -9,10 +9,10 @@ payment is compared with all deals:
   candidate wins.
 * **Account window**: the description starts with a won deal's AccountName
   and that account has exactly one won deal closing in the 90 days before
-  the payment. Deals are first counted per (account, close month), so the
-  join sees one row per account and month however many deals a large
-  account has; an account with several deals in the window is ambiguous and
-  yields no match.
+  the payment. Deals are first counted per account and day; a running count
+  over those days then tells how many lie in a payment's window, so no
+  payment is paired with a large account's deals. An account with several
+  deals in the window is ambiguous and yields no match.
 
 A reference match is preferred to an account-window match. Repeated CRM
 rows of a deal are first collapsed to one row per OpportunityID (the row
@@ -22,7 +22,7 @@ a deal counts once however often the export repeats it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.operators.reconciliation import unmatched_payments, won_deals
@@ -56,12 +56,8 @@ def reference_token(description) -> F.Column:
     return F.when(token != "", token)
 
 
-def _payment_key_cols():
-    return ["PaymentID", "Amount", "PaymentDate", "Description"]
-
-
 def reference_matches(payments: DataFrame, won: DataFrame) -> DataFrame:
-    """Best reference-token candidate per payment row, graded by account, date and amount."""
+    """Best reference-token candidate per payment row key, graded by account, date and amount."""
     refs = payments.withColumn("Ref", reference_token(F.col("Description"))).filter(
         F.col("Ref").isNotNull()
     )
@@ -79,91 +75,66 @@ def reference_matches(payments: DataFrame, won: DataFrame) -> DataFrame:
         + F.when(F.col("Amount") <= F.col("DealAmount") * AMOUNT_SLACK, 1).otherwise(0)
     )
     best = F.max(F.struct(score.alias("Score"), "OpportunityID", "AccountName", "OwnerName"))
-    return (
-        cand.groupBy(*_payment_key_cols())
-        .agg(best.alias("b"), F.count(F.lit(1)).alias("copies"))
-        .select(
-            *_payment_key_cols(),
-            F.col("b.OpportunityID"), F.col("b.AccountName"), F.col("b.OwnerName"),
-            F.lit("reference").alias("MatchMethod"), F.col("b.Score"),
-        )
+    return cand.groupBy("Row").agg(best.alias("b")).select(
+        "Row",
+        F.col("b.OpportunityID"), F.col("b.AccountName"), F.col("b.OwnerName"),
+        F.lit("reference").alias("MatchMethod"), F.col("b.Score"),
     )
 
 
-def _month_index(ts) -> F.Column:
-    return F.year(ts) * 12 + F.month(ts)
+def _day_number(ts) -> F.Column:
+    return F.datediff(ts, F.lit("1970-01-01").cast("date"))
 
 
 def account_window_matches(payments: DataFrame, won: DataFrame, max_words: int) -> DataFrame:
     """Payments whose account has exactly one won deal closing in the window before them.
 
     ``max_words`` bounds the description prefixes tried as account names: the
-    longest account name in words. Deals are counted per (account, close
-    month) and each count is offered to the months a 90-day window can reach,
-    so the payments are shuffled once per candidate account name only.
+    longest account name in words. Each payment is shuffled as its row key and
+    day, once per candidate account name; the description stays behind.
     """
-    deals = won.filter(F.col("AccountName").isNotNull() & F.col("CloseDate").isNotNull())
-    per_month = deals.groupBy("AccountName", _month_index(F.col("CloseDate")).alias("CloseMonth")).agg(
-        F.count(F.lit(1)).alias("Deals"),
-        F.min(F.struct("CloseDate", "OpportunityID", "OwnerName")).alias("one"),
-    )
-    reach = (WINDOW_DAYS + 30) // 30 + 1
-    offered = per_month.withColumn(
-        "Month", F.explode(F.sequence(F.col("CloseMonth"), F.col("CloseMonth") + F.lit(reach)))
-    )
-    pays = payments.filter(F.col("Description").isNotNull() & F.col("PaymentDate").isNotNull())
     words = F.split(F.col("Description"), " ")
     n = F.least(F.size(words) - 1, F.lit(max_words))
-    prefixes = F.transform(
-        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-        lambda k: F.array_join(F.slice(words, 1, k), " "),
-    )
-    keyed = (
-        pays.filter(F.size(words) > 1)
-        .withColumn("AccountName", F.explode(F.array_distinct(prefixes)))
-        .withColumn("Month", _month_index(F.col("PaymentDate")))
-        .withColumn(
-            "FirstMonth", _month_index(F.date_sub(F.col("PaymentDate").cast("date"), WINDOW_DAYS))
-        )
-    )
-    hits = keyed.join(offered, ["AccountName", "Month"], "inner").filter(
-        F.col("CloseMonth") >= F.col("FirstMonth")
-    )
-    per_account = hits.groupBy(*_payment_key_cols(), "AccountName").agg(
-        F.sum("Deals").alias("Deals"), F.min("one").alias("one")
+    prefixes = F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda k: F.array_join(F.slice(words, 1, k), " "))
+    named = payments.filter(F.col("PaymentDate").isNotNull() & (F.size(words) > 1)).select(
+        "Row", _day_number(F.col("PaymentDate")).alias("Day"), F.explode(F.array_distinct(prefixes)).alias("AccountName")
     )
-    days = F.datediff(F.col("PaymentDate"), F.col("one.CloseDate"))
-    unique = per_account.filter(
-        (F.col("Deals") == 1) & (days >= 0) & (days <= WINDOW_DAYS)
+    closed = (
+        won.filter(F.col("AccountName").isNotNull() & F.col("CloseDate").isNotNull())
+        .groupBy("AccountName", _day_number(F.col("CloseDate")).alias("Day"))
+        .agg(F.count(F.lit(1)).alias("Deals"), F.min(F.struct("OpportunityID", "OwnerName")).alias("one"))
     )
+    asked = named.select("AccountName", "Day").distinct()
+    nothing = asked.select("AccountName", "Day", F.lit(0).cast("long").alias("Deals"), F.lit(None).cast(closed.schema["one"].dataType).alias("one"))
+    days = closed.unionByName(nothing).groupBy("AccountName", "Day").agg(F.sum("Deals").alias("Deals"), F.min("one").alias("one"))
+    window = Window.partitionBy("AccountName").orderBy("Day").rangeBetween(-WINDOW_DAYS, 0)
+    single = days.select("AccountName", "Day", F.sum("Deals").over(window).alias("n"), F.min("one").over(window).alias("one")).filter("n = 1")
     longest = F.max(F.struct(F.length("AccountName").alias("len"), "AccountName", "one"))
-    return (
-        unique.groupBy(*_payment_key_cols())
-        .agg(longest.alias("b"))
-        .select(
-            *_payment_key_cols(),
-            F.col("b.one.OpportunityID").alias("OpportunityID"),
-            F.col("b.AccountName").alias("AccountName"),
-            F.col("b.one.OwnerName").alias("OwnerName"),
-            F.lit("account_window").alias("MatchMethod"),
-            F.lit(3).alias("Score"),
-        )
+    return named.join(single, ["AccountName", "Day"]).groupBy("Row").agg(longest.alias("b")).select(
+        "Row",
+        F.col("b.one.OpportunityID").alias("OpportunityID"),
+        F.col("b.AccountName").alias("AccountName"),
+        F.col("b.one.OwnerName").alias("OwnerName"),
+        F.lit("account_window").alias("MatchMethod"),
+        F.lit(3).alias("Score"),
     )
 
 
 def fuzzy_payment_matches(payments: DataFrame, deals: DataFrame) -> DataFrame:
     """Succeeded payments that no won deal claims by ID, matched by reference or account.
 
-    One row per distinct unmatched payment (repeated rows collapse) that
-    found a deal; ``MatchMethod`` says which evidence matched and ``Score``
-    grades it (reference matches 4 to 8, account-window matches 3).
+    One row per unmatched payment row that found a deal, repeated rows included;
+    ``MatchMethod`` says which evidence matched and ``Score`` grades it
+    (reference matches 4 to 8, account-window matches 3).
     """
     won = one_row_per_deal(won_deals(deals))
-    eligible = unmatched_payments(payments, deals).select(*_payment_key_cols()).distinct()
+    columns = ["PaymentID", "Amount", "PaymentDate", "Description"]
+    # Equal rows share a key, match alike and are all returned.
+    eligible = unmatched_payments(payments, deals).select(F.sha1(F.to_json(F.struct(*columns))).alias("Row"), *columns)
     max_words = (
         won.agg(F.max(F.size(F.split(F.col("AccountName"), " ")))).first()[0] or 1
     )
     by_ref = reference_matches(eligible, won)
     by_account = account_window_matches(eligible, won, int(max_words))
-    rest = by_account.join(by_ref.select(*_payment_key_cols()), _payment_key_cols(), "left_anti")
-    return by_ref.select(MATCH_COLUMNS).unionByName(rest.select(MATCH_COLUMNS))
+    matches = by_ref.unionByName(by_account.join(by_ref.select("Row"), "Row", "left_anti"))
+    return eligible.join(matches, "Row").select(MATCH_COLUMNS)

@@ -60,13 +60,9 @@ def _brute_force(payments, deals):
         for acct in {d[1] for d in won if d[1] is not None and d[3] is not None}:
             if not desc.startswith(acct + " "):
                 continue
-            lo = pdate.date() - dt.timedelta(days=90)
-            first_month = lo.year * 12 + lo.month
-            last_month = pdate.year * 12 + pdate.month
-            in_months = [d for d in won if d[1] == acct and d[3] is not None
-                         and first_month <= d[3].year * 12 + d[3].month <= last_month]
-            if len(in_months) == 1 and 0 <= (pdate - in_months[0][3]).days <= 90:
-                options.append((len(acct), acct, in_months[0][0]))
+            in_window = [d for d in won if d[1] == acct and d[3] is not None and 0 <= (pdate - d[3]).days <= 90]
+            if len(in_window) == 1:
+                options.append((len(acct), acct, in_window[0][0]))
         if options:
             out[key] = (max(options)[2], "account_window", 3)
     return out
