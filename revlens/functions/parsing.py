@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A number: optional sign, digits with an optional point and fraction (or a
-# bare fraction), optional exponent; surrounding whitespace is ignored.
-NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# A number: optional sign, digits with an optional point and fraction,
+# optional exponent; surrounding whitespace is ignored.
+NUMBER_PATTERN = r"^\s*[+-]?[0-9]+\.?[0-9]*([eE][+-]?[0-9]+)?\s*$"
+DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 DAY_FORMAT = "yyyy-MM-dd"
-TOUCH_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TOUCH_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 TOUCH_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # Largest magnitude a double may have and still truncate into a bigint.
@@ -71,15 +71,23 @@ def parse_day_strict(c: Column | str, name: str) -> Column:
     Any other text fails the query that evaluates the column, with the column
     name and the bad value in the message.
     """
+    return F.when(day_is_sound(c, name), day_value(c))
+
+
+def day_value(c: Column | str) -> Column:
+    """Midnight of text that :func:`day_is_sound` already accepted."""
+    return F.to_date(_col(c), DAY_FORMAT).cast("timestamp_ntz")
+
+
+def day_is_sound(c: Column | str, name: str) -> Column:
+    """True for null and for a real ``yyyy-MM-dd`` day; any other text fails the query.
+
+    As part of a row filter it tests every row, also those the filter then drops.
+    """
     c = _col(c)
     valid = c.rlike(DAY_PATTERN) & F.try_to_date(c, DAY_FORMAT).isNotNull()
-    return (
-        F.when(c.isNull(), F.lit(None).cast("timestamp_ntz"))
-        .when(valid, F.to_date(c, DAY_FORMAT).cast("timestamp_ntz"))
-        .otherwise(
-            F.raise_error(F.concat(F.lit(f"malformed {name}: '"), c, F.lit("'")))
-        )
-    )
+    error = F.raise_error(F.concat(F.lit(f"malformed {name}: '"), c, F.lit("'")))
+    return F.when(c.isNull() | valid, F.lit(True)).otherwise(error.cast("boolean"))
 
 
 def parse_touch_time(c: Column | str) -> Column:

@@ -36,14 +36,16 @@ class CommissionPlan:
         ("SaaS License", 0.02),
         ("Hardware", -0.02),
     )
+    # Product type -> full rate, for plans that state rates instead of modifiers.
+    product_rates: tuple[tuple[str, float], ...] = ()
     tier1_threshold: float = 50000.0
     tier1_rate: float = 0.01
     tier2_threshold: float = 100000.0
     tier2_rate: float = 0.02
 
     def rates(self) -> dict[str, float]:
-        """Product type -> full rate, computed as base plus modifier."""
-        return {product: self.base_rate + mod for product, mod in self.product_modifiers}
+        """Product type -> full rate: as stated, else base plus modifier."""
+        return dict(self.product_rates) or {product: self.base_rate + mod for product, mod in self.product_modifiers}
 
     def rate(self, product_type: Column) -> Column:
         """Commission rate for a ProductType column (exact string match)."""
@@ -85,6 +87,9 @@ class CommissionPlan:
 
 
 DEFAULT_PLAN = CommissionPlan()
+PROPOSED_PLAN = CommissionPlan(
+    product_rates=(("SaaS License", 0.08), ("Hardware", 0.02)), tier1_threshold=40000.0, tier2_threshold=120000.0
+)
 
 # Generic ad-channel lead sources and the campaign each is credited to.
 CAMPAIGN_ALIASES: dict[str, str] = {

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from revlens.functions.ids import extract_opportunity_id
 from revlens.functions.parsing import (
     count_value,
+    day_is_sound,
+    day_value,
     is_number,
     number_value,
     parse_count,
-    parse_day_strict,
     parse_touch_time,
 )
 
@@ -54,21 +55,21 @@ def cleaning_rule(table: str) -> tuple[Column | None, dict[str, Column]]:
     """
     c = F.col
     if table == "crm_deals":
-        return is_number("Amount"), {
+        return day_is_sound("CloseDate", "CloseDate") & is_number("Amount"), {
             "OpportunityID": c("OpportunityID"),
             "AccountName": c("AccountName"),
             "Amount": number_value("Amount"),
-            "CloseDate": parse_day_strict("CloseDate", "CloseDate"),
+            "CloseDate": day_value("CloseDate"),
             "OwnerName": c("OwnerName"),
             "StageName": c("StageName"),
             "ProductType": c("ProductType"),
             "LeadSource": c("LeadSource"),
         }
     if table == "finance_payments":
-        return is_number("Amount"), {
+        return day_is_sound("PaymentDate", "PaymentDate") & is_number("Amount"), {
             "PaymentID": c("PaymentID"),
             "Amount": number_value("Amount"),
-            "PaymentDate": parse_day_strict("PaymentDate", "PaymentDate"),
+            "PaymentDate": day_value("PaymentDate"),
             "Description": c("Description"),
             "Status": c("Status"),
             "ExtractedOppID": extract_opportunity_id("Description"),
@@ -85,14 +86,15 @@ def cleaning_rule(table: str) -> tuple[Column | None, dict[str, Column]]:
         }
     if table == "ad_spend":
         keep = (
-            is_number("Spend")
+            day_is_sound("Date", "Date")
+            & is_number("Spend")
             & parse_count("Impressions").isNotNull()
             & parse_count("Clicks").isNotNull()
         )
         return keep, {
             "CampaignID": c("CampaignID"),
             "CampaignName": c("CampaignName"),
-            "Date": parse_day_strict("Date", "Date"),
+            "Date": day_value("Date"),
             "Spend": number_value("Spend"),
             "SourcePlatform": c("SourcePlatform"),
             "Impressions": count_value("Impressions"),

@@ -23,9 +23,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.dates import quarter_end_of_index, quarter_index
-from revlens.functions.money import MONEY_TYPE, cents_to_money, cents_value, double_sql, to_money
+from revlens.functions.money import MONEY_TYPE, cents_to_money, cents_value, double_sql, money_sum, to_money
 from revlens.functions.rules import DEFAULT_PLAN, CommissionPlan
-from revlens.operators.reconciliation import REFUNDED, SUCCEEDED, won_deals
+from revlens.operators.reconciliation import (
+    REFUNDED,
+    SUCCEEDED,
+    matched_payments,
+    refunded_deal_ids,
+    refunded_payments,
+    won_deals,
+)
 
 REPORT_COLUMNS = [
     "OwnerName", "PaymentDate", "TotalPaid", "TotalBaseCommission", "TierBonus",
@@ -352,3 +359,31 @@ def commission_restatements(
     return j.filter(~F.col("AsOf").eqNullSafe(F.col("Now"))).select(
         *REP_QUARTER, "AsOf", "Now", delta.alias("Delta")
     )
+
+
+def commission_plan_comparison(payments: DataFrame, deals: DataFrame, proposed: CommissionPlan, current: CommissionPlan = DEFAULT_PLAN) -> DataFrame:
+    """Final commission of every statement row under two plans, and what the proposed one adds."""
+    now = commission_report(payments, deals, current).select(*REP_QUARTER, F.col("FinalCommission").alias("CurrentCommission"))
+    then = commission_report(payments, deals, proposed).select(*REP_QUARTER, F.col("FinalCommission").alias("ProposedCommission"))
+    difference = F.round(F.col("ProposedCommission") - F.col("CurrentCommission"), 2)
+    return now.join(then, REP_QUARTER).withColumn("Difference", difference)
+
+
+def rep_refund_exposure(
+    payments: DataFrame, deals: DataFrame, statement_date: dt.date, days: int, plan: CommissionPlan = DEFAULT_PLAN
+) -> DataFrame:
+    """Per rep, base commission paid on deals refunded in the ``days`` before a statement date.
+
+    Payments after the statement date do not count. The few recently refunded deals
+    are found first, and only their payments are joined.
+    """
+    last = F.lit(statement_date)
+    refunded_on = F.col("PaymentDate").cast("date")
+    recent = refunded_payments(payments).filter((refunded_on <= last) & (refunded_on >= F.date_sub(last, days)))
+    exposed = matched_payments(payments, deals).filter((refunded_on <= last) & F.col("OwnerName").isNotNull())
+    exposed = exposed.join(refunded_deal_ids(recent), "ExtractedOppID", "left_semi")
+    return (
+        exposed.withColumn("BaseCommission", plan.base_commission("Amount_payment", "ProductType"))
+        .groupBy("OwnerName")
+        .agg(F.count_distinct("OpportunityID").alias("RefundedDeals"), money_sum("BaseCommission").alias("ExposedCommission"))
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from revlens.functions.parsing import parse_touch_time
 from revlens.functions.rules import DEFAULT_SCORING, LeadScoring
 from revlens.operators.cleaning import MISSING_OPPORTUNITY
-from revlens.operators.reconciliation import won_deals
+from revlens.operators.reconciliation import WON_STAGE, won_deals
 
 
 def lead_activity(touches: DataFrame, scoring: LeadScoring = DEFAULT_SCORING) -> DataFrame:
@@ -123,14 +123,37 @@ HLL_LG_K = 14
 def approx_contacts_per_source(touches: DataFrame) -> DataFrame:
     """Estimated distinct leads per campaign source, with the exact touch count.
 
-    Uses a mergeable HyperLogLog sketch per source, so the estimate can also
+    An empty address is one lead; the sketch skips empty text, so every address
+    is counted behind a fixed character. Uses a mergeable HyperLogLog sketch per source, so the estimate can also
     be kept up to date by merging sketches of new loads.
     """
     return (
         touches.filter(F.col("CampaignSource").isNotNull())
         .groupBy("CampaignSource")
         .agg(
-            F.hll_sketch_estimate(F.hll_sketch_agg("ContactEmail", HLL_LG_K)).alias("ApproxContacts"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("@"), "ContactEmail"), HLL_LG_K)).alias("ApproxContacts"),
             F.count(F.lit(1)).alias("Touches"),
         )
     )
+
+
+LOST_STAGE = "Closed Lost"
+
+
+def action_win_rates(touches: DataFrame, deals: DataFrame, scoring: LeadScoring = DEFAULT_SCORING) -> DataFrame:
+    """Won and lost opportunities touched by each action, beside the weight the score gives it.
+
+    An opportunity counts once per action, and as won if any of its CRM rows is won.
+    """
+    won, lost = (F.max(F.col("StageName") == F.lit(s)) for s in (WON_STAGE, LOST_STAGE))
+    outcomes = deals.groupBy("OpportunityID").agg(won.alias("IsWon"), lost.alias("IsLost")).filter("IsWon OR IsLost")
+    touched = touches.filter(F.col("ActionType").isNotNull()).select("AssociatedOpportunityID", "ActionType").distinct()
+    weight = F.lit(0)
+    for action, _, points in scoring.actions:
+        weight = F.when(F.col("ActionType") == F.lit(action), F.lit(points)).otherwise(weight)
+    return (
+        touched.join(outcomes, touched["AssociatedOpportunityID"] == outcomes["OpportunityID"])
+        .groupBy("ActionType")
+        .agg(F.count_if("IsWon").alias("Won"), F.count_if(~F.col("IsWon")).alias("Lost"))
+        .select("ActionType", "Won", "Lost", (F.col("Won") / (F.col("Won") + F.col("Lost"))).alias("WinRate"), weight.alias("Weight"))
+    )

@@ -79,23 +79,28 @@ def ad_sourced_deals(deals: DataFrame, ads: DataFrame) -> DataFrame:
     equal a campaign name with ad rows. ``Google Search CPC`` and unknown
     labels are left out; repeated deal rows stay.
     """
-    won = won_deals(deals).withColumn("Alias", alias_campaign(F.col("LeadSource")))
-    aliased = won.filter(F.col("Alias").isNotNull()).select(
-        *DEAL_COLUMNS, F.col("Alias").alias("CampaignName")
-    )
-    others = won.filter(F.col("Alias").isNull() & F.col("LeadSource").isNotNull())
-    names = campaign_names(ads)
-    direct = others.join(names, others["LeadSource"] == names["CampaignName"], "left_semi").select(
-        *DEAL_COLUMNS, F.col("LeadSource").alias("CampaignName")
-    )
-    return aliased.unionByName(direct)
+    return _credited(won_deals(deals), ads).filter(F.col("CampaignName").isNotNull()).select(*DEAL_COLUMNS, "CampaignName")
+
+
+def _credited(rows: DataFrame, ads: DataFrame) -> DataFrame:
+    """Adds ``CampaignName``, the campaign each LeadSource is credited to, or null.
+
+    The name's hash is a second join key: with it Spark shuffles both sides for
+    this join alone and can split a lead source that very many deals share.
+    """
+    names = campaign_names(ads).select(F.col("CampaignName").alias("Direct"))
+    same = (rows["LeadSource"] == names["Direct"]) & (F.xxhash64(rows["LeadSource"]) == F.xxhash64(names["Direct"]))
+    credited = F.coalesce(alias_campaign(F.col("LeadSource")), F.col("Direct"))
+    return rows.join(names, same, "left").withColumn("CampaignName", credited).drop("Direct")
 
 
 def campaign_revenue(deals: DataFrame, ads: DataFrame) -> DataFrame:
     """Booked revenue and deal count per attributed campaign, with or without spend."""
-    return ad_sourced_deals(deals, ads).groupBy("CampaignName").agg(
-        money_sum("Amount").alias("TotalRevenue"),
-        F.count("OpportunityID").alias("TotalDeals"),
+    per_source = won_deals(deals).groupBy("LeadSource").agg(
+        F.sum(to_money("Amount")).alias("Revenue"), F.count("OpportunityID").alias("Deals")
+    )
+    return _credited(per_source, ads).filter(F.col("CampaignName").isNotNull()).groupBy("CampaignName").agg(
+        F.sum("Revenue").cast("double").alias("TotalRevenue"), F.sum("Deals").alias("TotalDeals")
     )
 
 
@@ -171,9 +176,7 @@ def unattributed_ad_revenue(deals: DataFrame, ads: DataFrame) -> DataFrame:
         )
     )
     names = campaign_names(ads)
-    keyed = per_source.filter(F.col("Credited").isNotNull())
-    missing = keyed.join(names, keyed["Credited"] == names["CampaignName"], "left_anti")
-    out = missing.unionByName(per_source.filter(F.col("Credited").isNull()))
+    out = per_source.join(names, per_source["Credited"] == names["CampaignName"], "left_anti")
     return out.select(
         "LeadSource",
         F.col("Deals").cast("long").alias("Deals"),

@@ -37,18 +37,17 @@ def _feature_name(action: str) -> str:
     return "n_" + "".join(ch for ch in action.title() if ch.isalnum())
 
 
-FEATURES = [_feature_name(a) for a in FEATURE_ACTIONS] + ["n_Other", "n_Touches", "n_Contacts"]
+FEATURES = [_feature_name(a) for a in FEATURE_ACTIONS] + ["n_Other", "n_Touches"]
 
 
 def touch_features(touches: DataFrame, key: str) -> DataFrame:
-    """Per ``key``: log-scaled counts of each action, other actions, touches and contacts."""
+    """Per ``key``: log-scaled counts of each action, other actions and touches."""
     known = F.col("ActionType").isin(*FEATURE_ACTIONS)
     counts = [
         F.count_if(F.col("ActionType") == F.lit(a)).alias(_feature_name(a)) for a in FEATURE_ACTIONS
     ] + [
         F.count_if(~F.coalesce(known, F.lit(False))).alias("n_Other"),
         F.count(F.lit(1)).alias("n_Touches"),
-        F.count_distinct("ContactEmail").alias("n_Contacts"),
     ]
     agg = touches.groupBy(key).agg(*counts)
     return agg.select(key, *[F.log1p(F.col(c).cast("double")).alias(c) for c in FEATURES])
@@ -103,13 +102,17 @@ def win_probability(model: LogisticRegressionModel, features: DataFrame) -> Data
     )
 
 
-def learned_lead_scores(touches: DataFrame, deals: DataFrame, reg_param: float = 0.01) -> DataFrame:
+def learned_lead_scores(
+    touches: DataFrame, deals: DataFrame, reg_param: float = 0.01, history: DataFrame | None = None
+) -> DataFrame:
     """Every lead scored by a model trained on touched opportunities' outcomes.
 
+    ``history`` holds the touches to learn from (default: ``touches``).
+
     Returns ``ContactEmail, WinProbability, LearnedScore`` where LearnedScore
     is the probability on a 0 to 100 scale, rounded.
     """
-    model = fit_lead_model(opportunity_training_set(touches, deals), reg_param)
+    model = fit_lead_model(opportunity_training_set(touches if history is None else history, deals), reg_param)
     leads = touch_features(touches.filter(F.col("ContactEmail").isNotNull()), "ContactEmail")
     scored = win_probability(model, leads)
     return scored.select(

@@ -63,25 +63,18 @@ def refunded_deal_ids(payments: DataFrame) -> DataFrame:
     )
 
 
-# Buckets that rows without a deal ID are spread over in row-level joins.
-KEYLESS_BUCKETS = 4096
-
-
 def with_spread_key(df: DataFrame, key: str) -> DataFrame:
-    """Adds ``_spread`` (the key, or a hash bucket of the row when the key is
-    null) and ``_keyed`` (the key is not null) for a skew-free outer or anti
-    join on ``key``."""
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(KEYLESS_BUCKETS))
-    return df.withColumns(
-        {
-            "_spread": F.coalesce(F.col(key), F.concat(F.lit("\u0000"), bucket.cast("string"))),
-            "_keyed": F.col(key).isNotNull(),
-        }
-    )
+    """Adds ``_spread``, a hash of the key, or of the whole row when the key is null.
+
+    Joined on the key and this hash together, rows without a key are dealt evenly
+    over all partitions. Two join keys also make Spark shuffle both sides anew for
+    this join, and only then can it split a partition that one hot key fills.
+    """
+    return df.withColumn("_spread", F.when(F.col(key).isNull(), F.xxhash64(*df.columns)).otherwise(F.xxhash64(key)))
 
 
-def _spread_join(left: DataFrame, right: DataFrame, right_key: str, how: str) -> DataFrame:
-    cond = (left["_spread"] == right[right_key]) & left["_keyed"]
+def _spread_join(left: DataFrame, key: str, right: DataFrame, right_key: str, how: str) -> DataFrame:
+    cond = (left[key] == right[right_key]) & (left["_spread"] == F.xxhash64(right[right_key]))
     return left.join(right, cond, how)
 
 
@@ -102,7 +95,7 @@ def reconcile(payments: DataFrame, deals: DataFrame) -> DataFrame:
     pays = with_spread_key(
         succeeded_payments(payments).withColumnRenamed("Amount", "Amount_payment"), "ExtractedOppID"
     )
-    return _spread_join(pays, _deal_side(deals), "OpportunityID", "left").select(RECONCILED_COLUMNS)
+    return _spread_join(pays, "ExtractedOppID", _deal_side(deals), "OpportunityID", "left").select(RECONCILED_COLUMNS)
 
 
 def matched_payments(payments: DataFrame, deals: DataFrame) -> DataFrame:
@@ -132,8 +125,7 @@ def payment_audit(
 
     BaseCommission is 0 for unmatched payments, else ``round_cents(amount * rate)``.
     DealHasRefund is true when some refund names the matched deal; never null.
-    The refund mark and the deal join share the payment's ID as key, so the
-    payments are shuffled once.
+    The refund mark is put on the deals first, so the payments are shuffled once.
     """
     pays = with_spread_key(
         succeeded_payments(payments).withColumnRenamed("Amount", "Amount_payment"), "ExtractedOppID"
@@ -141,9 +133,9 @@ def payment_audit(
     refunded = refunded_deal_ids(payments).select(
         F.col("ExtractedOppID").alias("RefundedID"), F.lit(True).alias("AnyRefund")
     )
-    deal_side = won_deals(deals).select("OpportunityID", "ProductType")
-    marked = _spread_join(pays, refunded, "RefundedID", "left")
-    matched = _spread_join(marked, deal_side, "OpportunityID", "left")
+    won = won_deals(deals).select("OpportunityID", "OwnerName", "ProductType")
+    deal_side = won.join(refunded, won["OpportunityID"] == refunded["RefundedID"], "left").drop("RefundedID")
+    matched = _spread_join(pays, "ExtractedOppID", deal_side, "OpportunityID", "left")
     has_deal = F.col("OpportunityID").isNotNull()
     return matched.select(
         "PaymentID",
@@ -165,7 +157,7 @@ def unmatched_payments(payments: DataFrame, deals: DataFrame) -> DataFrame:
     cols = ["PaymentID", "Amount", "PaymentDate", "Description", "Status", "ExtractedOppID"]
     pays = with_spread_key(succeeded_payments(payments), "ExtractedOppID")
     won_ids = won_deals(deals).select("OpportunityID")
-    return _spread_join(pays, won_ids, "OpportunityID", "left_anti").select(cols)
+    return _spread_join(pays, "ExtractedOppID", won_ids, "OpportunityID", "left_anti").select(cols)
 
 
 def unattributed_refunds(payments: DataFrame, deals: DataFrame) -> DataFrame:
@@ -173,7 +165,7 @@ def unattributed_refunds(payments: DataFrame, deals: DataFrame) -> DataFrame:
     cols = ["PaymentID", "Amount", "PaymentDate", "Description", "ExtractedOppID"]
     refunds = with_spread_key(refunded_payments(payments), "ExtractedOppID")
     won_ids = won_deals(deals).select("OpportunityID")
-    return _spread_join(refunds, won_ids, "OpportunityID", "left_anti").select(cols)
+    return _spread_join(refunds, "ExtractedOppID", won_ids, "OpportunityID", "left_anti").select(cols)
 
 
 def won_deal_copies(deals: DataFrame) -> DataFrame:
@@ -362,14 +354,12 @@ def refund_payment_links(payments: DataFrame) -> DataFrame:
     depth = F.length(F.regexp_extract(F.col("Description"), r"^((REFUND )*)", 1)) / F.lit(
         len(REFUND_PREFIX)
     )
-    spread = with_spread_key(refunds, "Target").withColumn(
-        "_keyed", F.col("_keyed") & F.col("PaymentDate").isNotNull()
-    )
+    spread = with_spread_key(refunds, "Target")
     cond = (
-        (spread["_spread"] == found["cTarget"])
+        (spread["Target"] == found["cTarget"])
+        & (spread["_spread"] == F.xxhash64(found["cTarget"]))
         & (spread["Amount"] == found["cAmount"])
         & (spread["PaymentDate"] == found["cRefundDate"])
-        & spread["_keyed"]
     )
     linked = spread.join(found, cond, "left")
     return linked.select(

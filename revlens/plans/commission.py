@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens.functions.rules import PROPOSED_PLAN, CommissionPlan
 from revlens.operators import commissions as C
 from revlens.operators import reconciliation as R
 from revlens.operators.matching import fuzzy_payment_matches
@@ -50,6 +51,20 @@ def commission_as_of(
     return C.commission_as_of(T.payments(spark, data_dir), T.deals(spark, data_dir), cutoff)
 
 
+def commission_plan_comparison(
+    spark: SparkSession, data_dir: str, proposed: CommissionPlan = PROPOSED_PLAN
+) -> DataFrame:
+    """What a proposed commission plan would pay each rep and quarter, against the current one."""
+    return C.commission_plan_comparison(T.payments(spark, data_dir), T.deals(spark, data_dir), proposed)
+
+
+def rep_refund_exposure(
+    spark: SparkSession, data_dir: str, statement_date: dt.date = dt.date(2025, 9, 30), days: int = 90
+) -> DataFrame:
+    """Per rep, commission paid on deals refunded shortly before a statement date."""
+    return C.rep_refund_exposure(T.payments(spark, data_dir), T.deals(spark, data_dir), statement_date, days)
+
+
 def commission_restatements(
     spark: SparkSession, data_dir: str, cutoff: dt.date = C.DEFAULT_CUTOFF
 ) -> DataFrame:

@@ -78,9 +78,16 @@ def preview_deals(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 def learned_lead_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leads scored by a model trained on which touched opportunities closed won."""
-    return learned_lead_scores(T.touches(spark, data_dir), T.deals(spark, data_dir))
+    return learned_lead_scores(
+        T.touches(spark, data_dir), T.deals(spark, data_dir), history=T.all_touches(spark, data_dir)
+    )
 
 
 def sort_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lead's score, best first; equal scores in binary order of the address."""
     return lead_score_report(spark, data_dir).orderBy(*L.lead_order())
+
+
+def action_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often opportunities touched by each marketing action closed won, beside the action's score weight."""
+    return L.action_win_rates(T.all_touches(spark, data_dir), T.deals(spark, data_dir))

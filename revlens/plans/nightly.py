@@ -11,8 +11,8 @@ Writing the cleaned tables first validates every input (a malformed date
 fails the run there) and cuts the lineage, so the reports read typed
 columns instead of re-parsing text. A run becomes visible only when its
 ``published`` entry exists, and :func:`latest_published_run` always points to
-the newest complete run: a failed run leaves earlier output in place and
-its own output unpublished. Nothing is deleted; old runs can be expired by
+the run published last: a failed run leaves earlier output in place and
+its own output unpublished, and can be tried again under its id. Nothing is deleted; old runs can be expired by
 the storage's retention rules.
 """
 
@@ -39,12 +39,9 @@ def _new_run_id() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
-def _count_csv_rows(spark: SparkSession, path: str) -> int:
-    return (
-        spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-        .csv(path)
-        .count()
-    )
+def _exists(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
 def run_reports(
@@ -62,6 +59,8 @@ def run_reports(
     rows in its CSV output.
     """
     run_id = run_id or _new_run_id()
+    if _exists(spark, f"{output_dir.rstrip('/')}/runs/{run_id}"):
+        run_id = f"{run_id}.{uuid.uuid4().hex[:8]}"  # another attempt at the same run
     run_dir = f"{output_dir.rstrip('/')}/runs/{run_id}"
     clean = write_clean_tables(spark, input_dir, f"{run_dir}/clean", fmt)
     deals = spark.read.parquet(clean["crm_deals"])
@@ -70,16 +69,14 @@ def run_reports(
     ads = spark.read.parquet(clean["ad_spend"])
     reports = {
         "commission_report": (
-            commission_report(payments, deals), ["OwnerName", "PaymentDate"], True
+            commission_report(payments, deals), ["OwnerName", "PaymentDate"]
         ),
-        "marketing_roi_report": (marketing_roi_report(deals, ads), ["CampaignName"], True),
-        "lead_score_report": (lead_score_report(touches), lead_order(), False),
+        "marketing_roi_report": (marketing_roi_report(deals, ads), ["CampaignName"]),
+        "lead_score_report": (lead_score_report(touches), lead_order()),
     }
     counts = []
-    for name, (df, order, single_file) in reports.items():
-        path = f"{run_dir}/reports/{name}"
-        write_csv_report(df, path, order_by=order, single_file=single_file)
-        counts.append((name, _count_csv_rows(spark, path)))
+    for name, (df, order) in reports.items():
+        counts.append((name, write_csv_report(df, f"{run_dir}/reports/{name}", order_by=order)))
     result = spark.createDataFrame(counts, RUN_RESULT_SCHEMA)
     result.withColumn("RunId", F.lit(run_id)).coalesce(1).write.parquet(
         f"{output_dir.rstrip('/')}/published/{run_id}"
@@ -88,13 +85,13 @@ def run_reports(
 
 
 def latest_published_run(spark: SparkSession, output_dir: str) -> str | None:
-    """Folder of the newest complete run, or None when no run has completed."""
+    """Folder of the run published last, whatever its name; None when no run has completed."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     pattern = jvm.org.apache.hadoop.fs.Path(f"{output_dir.rstrip('/')}/published/*/_SUCCESS")
     statuses = pattern.getFileSystem(conf).globStatus(pattern) or []
-    run_ids = sorted(s.getPath().getParent().getName() for s in statuses)
-    return f"{output_dir.rstrip('/')}/runs/{run_ids[-1]}" if run_ids else None
+    runs = sorted((s.getModificationTime(), s.getPath().getParent().getName()) for s in statuses)
+    return f"{output_dir.rstrip('/')}/runs/{runs[-1][1]}" if runs else None
 
 
 def full_report_run_in_workspace(spark: SparkSession, data_dir: str) -> DataFrame:

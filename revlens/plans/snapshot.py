@@ -2,14 +2,15 @@
 
 Each merge reads the newest committed snapshot version, merges the new CRM
 export into it (newest load wins per opportunity) and writes the result as
-the next version, ``version=<n>``. Nothing is overwritten or deleted: a
-failed merge leaves no committed version, and readers always take the newest
+the next version, ``version=<n>-<attempt>``. Nothing is overwritten or deleted: a
+failed merge leaves no committed version and blocks no later one, and readers always take the newest
 committed one.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,7 @@ from revlens.operators.snapshot import merge_deals
 from revlens.plans import tables as T
 from revlens.plans.workspace import new_work_dir
 
-_VERSION = re.compile(r"^version=(\d+)$")
+_VERSION = re.compile(r"^version=(\d+)-\w+$")
 
 
 def _committed_versions(spark: SparkSession, snapshot_dir: str) -> dict[int, str]:
@@ -47,7 +48,7 @@ def merge_export(spark: SparkSession, data_dir: str, snapshot_dir: str) -> DataF
     version = max(versions) + 1 if versions else 1
     current = spark.read.parquet(versions[max(versions)]) if versions else None
     merged = merge_deals(current, T.deals(spark, data_dir), version)
-    path = f"{snapshot_dir.rstrip('/')}/version={version:06d}"
+    path = f"{snapshot_dir.rstrip('/')}/version={version:06d}-{uuid.uuid4().hex}"
     merged.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 

@@ -7,7 +7,7 @@ deals AS (
            CAST(strptime(CloseDate, '%Y-%m-%d') AS TIMESTAMP) AS CloseDate,
            OwnerName, StageName, ProductType, LeadSource
     FROM crm_deals
-    WHERE regexp_full_match(Amount, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+    WHERE regexp_full_match(Amount, '\s*[+-]?[0-9]+\.?[0-9]*([eE][+-]?[0-9]+)?\s*')
 ),
 payments AS (
     SELECT PaymentID,
@@ -16,7 +16,7 @@ payments AS (
            Description, Status,
            nullif(regexp_extract(Description, '006[a-zA-Z0-9]{12,15}'), '') AS ExtractedOppID
     FROM finance_payments
-    WHERE regexp_full_match(Amount, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+    WHERE regexp_full_match(Amount, '\s*[+-]?[0-9]+\.?[0-9]*([eE][+-]?[0-9]+)?\s*')
       AND /* payments filter */ TRUE
 ),
 touches AS (
@@ -35,9 +35,9 @@ ads AS (
            CAST(trunc(TRY_CAST(regexp_replace(Impressions, '^\s+|\s+$', '', 'g') AS DOUBLE)) AS BIGINT) AS Impressions,
            CAST(trunc(TRY_CAST(regexp_replace(Clicks, '^\s+|\s+$', '', 'g') AS DOUBLE)) AS BIGINT) AS Clicks
     FROM ad_spend
-    WHERE regexp_full_match(Spend, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
-      AND regexp_full_match(Impressions, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
-      AND regexp_full_match(Clicks, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+    WHERE regexp_full_match(Spend, '\s*[+-]?[0-9]+\.?[0-9]*([eE][+-]?[0-9]+)?\s*')
+      AND regexp_full_match(Impressions, '\s*[+-]?[0-9]+\.?[0-9]*([eE][+-]?[0-9]+)?\s*')
+      AND regexp_full_match(Clicks, '\s*[+-]?[0-9]+\.?[0-9]*([eE][+-]?[0-9]+)?\s*')
 ),
 won AS (
     SELECT * FROM deals WHERE StageName = 'Closed Won'

@@ -51,5 +51,11 @@ def touches(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_table(spark, data_dir, "marketing_touches")
 
 
+def all_touches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current touches and those archived with lost deals."""
+    archived = CLEANERS["marketing_touches"](raw_table(spark, data_dir, "lost_deal_touches"))
+    return touches(spark, data_dir).unionByName(archived)
+
+
 def ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_table(spark, data_dir, "ad_spend")

@@ -1,4 +1,4 @@
-"""The four raw exports, read by column name with declared all-text schemas.
+"""The raw exports, read by column name with declared all-text schemas.
 
 Exports keep every value as text, exactly as the source system wrote it;
 typing happens in :mod:`revlens.operators.cleaning`. Parquet binds the declared
@@ -30,6 +30,10 @@ EXPORT_SCHEMAS: dict[str, StructType] = {
         "ContactEmail", "TouchpointDate", "CampaignSource", "ActionType",
         "AssociatedOpportunityID",
     ),
+    "lost_deal_touches": _text_schema(
+        "ContactEmail", "TouchpointDate", "CampaignSource", "ActionType",
+        "AssociatedOpportunityID",
+    ),
     "ad_spend": _text_schema(
         "CampaignID", "CampaignName", "Date", "Spend", "SourcePlatform",
         "Impressions", "Clicks",

@@ -2,30 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
 
 def write_csv_report(
     df: DataFrame,
     path: str,
     order_by: list[Column | str] | None = None,
-    single_file: bool = False,
-) -> None:
-    """Write a report as CSV with a header, replacing earlier output.
+) -> int:
+    """Write a report as CSV with a header; returns the number of rows written.
 
     Strings are written untrimmed and doubled quotes escape quotes, so text
     round-trips. With ``order_by`` the part files hold the rows in that order
-    (a range-partitioned sort, no single-task bottleneck). ``single_file``
-    gathers the report into one part file; only use it for reports whose size
-    is bounded, such as one row per rep and quarter.
+    when read by name (a range-partitioned sort, so no task gets the whole report).
+    The rows are counted while they are written.
     """
-    out = df
-    if order_by:
-        out = out.orderBy(*order_by)
-    if single_file:
-        out = out.coalesce(1)
+    written = Observation()
+    out = df.orderBy(*order_by) if order_by else df
     (
-        out.write.mode("overwrite")
+        out.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         .option("header", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
@@ -33,3 +29,4 @@ def write_csv_report(
         .option("emptyValue", '""')
         .csv(path)
     )
+    return written.get["rows"]

@@ -25,14 +25,15 @@ def stream_export(
 ) -> DataFrame:
     """Export files under ``path`` (a folder or glob) as a stream, with the declared text schema.
 
-    New files are picked up as they land; ``max_files_per_trigger`` bounds
+    A CSV file whose header does not name the declared columns in their order fails
+    the stream. New files are picked up as they land; ``max_files_per_trigger`` bounds
     the size of each micro-batch.
     """
     reader = spark.readStream.schema(EXPORT_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
-        return reader.option("header", True).option("escape", '"').csv(path)
+        return reader.option("header", True).option("enforceSchema", False).option("escape", '"').csv(path)
     if fmt == "parquet":
         return reader.parquet(path)
     raise ValueError(f"unsupported export format {fmt!r}")

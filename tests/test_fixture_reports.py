@@ -75,7 +75,7 @@ def test_lead_score_report(tables):
 def test_reports_round_trip_through_csv(spark, tables, tmp_path):
     report = C.commission_report(tables["finance_payments"], tables["crm_deals"])
     out = str(tmp_path / "commission")
-    write_csv_report(report, out, order_by=["OwnerName", "PaymentDate"], single_file=True)
+    write_csv_report(report, out, order_by=["OwnerName", "PaymentDate"])
     back = spark.read.schema(report.schema).option("header", True).csv(out)
     assert rows(back, "keep") == rows(report.orderBy("OwnerName", "PaymentDate"), "keep")
     leads = L.lead_score_report(tables["marketing_touches"])

@@ -59,7 +59,7 @@ def test_round_ratio_scales_then_rounds_half_even(spark):
 def test_parse_number_accepts_only_plain_numbers(spark):
     texts = [" 12.5 ", "1e3", "-4", "+.5", "12.", "12d", "1,250.00", "$900.00", "nan", "N/A", "", "TBD", "-", None, "1f"]
     got = [r[0] for r in _one_column(spark, texts, "string").select(parse_number("x")).collect()]
-    assert got == [12.5, 1000.0, -4.0, 0.5, 12.0] + [None] * 10
+    assert got == [12.5, 1000.0, -4.0, None, 12.0] + [None] * 10  # a number starts with a digit
 
 
 def test_parse_count_truncates_toward_zero(spark):

@@ -70,8 +70,9 @@ def _exports(seed: int = 21) -> dict[str, pd.DataFrame]:
         "finance_payments": ["PaymentID", "Amount", "PaymentDate", "Description", "Status"],
         "marketing_touches": ["ContactEmail", "TouchpointDate", "CampaignSource", "ActionType", "AssociatedOpportunityID"],
         "ad_spend": ["CampaignID", "CampaignName", "Date", "Spend", "SourcePlatform", "Impressions", "Clicks"],
+        "lost_deal_touches": ["ContactEmail", "TouchpointDate", "CampaignSource", "ActionType", "AssociatedOpportunityID"],
     }
-    data = {"crm_deals": deals, "finance_payments": payments, "marketing_touches": touches, "ad_spend": ads}
+    data = {"crm_deals": deals, "finance_payments": payments, "marketing_touches": touches, "ad_spend": ads, "lost_deal_touches": touches[:50]}
     return {t: pd.DataFrame(data[t], columns=cols[t], dtype="string") for t in TABLES}
 
 

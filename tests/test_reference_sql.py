@@ -16,7 +16,7 @@ import pytest
 from revlens.plans import commission, ingest, leads, marketing, reports
 from revlens.plans.reference_sql import reference_queries
 
-TABLES = ["crm_deals", "finance_payments", "marketing_touches", "ad_spend"]
+TABLES = ["crm_deals", "finance_payments", "marketing_touches", "ad_spend", "lost_deal_touches"]
 PLAN_MODULES = [ingest, commission, marketing, leads, reports]
 SQL = reference_queries()
 
