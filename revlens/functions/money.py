@@ -8,7 +8,8 @@ Two roundings are in use and neither is Spark's ``round`` or ``bround``:
 * :func:`round_ratio` scales first, ``rint(100 * x) / 100``, which gives 2.68.
 
 Sums of money go through ``decimal`` so that they do not depend on how rows
-are split across partitions.
+are split across partitions. They hold amounts and totals below 1e30 and eight
+decimals; a larger amount fails the query instead of dropping out of a total.
 """
 
 from __future__ import annotations
@@ -16,13 +17,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY_TYPE = "decimal(28,6)"
+MONEY_TYPE = "decimal(38,8)"
 
 # Veltkamp splitter for doubles, 2^27 + 1.
 _SPLITTER = 134217729.0
-# Below this magnitude 100 * x is an exact-integer-spaced double range (< 2^52),
-# so rint on it and the tie test below are exact.
-_EXACT_LIMIT = 4.5e13
+# 2^46: from here on doubles lie further apart than a cent, so each one is the
+# nearest double to its own value in cents.
+_WIDER_THAN_CENTS = 70368744177664.0
 
 
 def _col(c: Column | str) -> Column:
@@ -45,33 +46,30 @@ def cents_sql(x: str) -> str:
     err = f"(({x_hi} * 100D - {y}) + {x_lo} * 100D)"
     on_half = f"({y} - floor({y}) = 0.5D)"
     return (
-        f"CASE WHEN {x} IS NULL THEN CAST(NULL AS DOUBLE) "
-        f"WHEN isnan({x}) OR abs({x}) = CAST('Infinity' AS DOUBLE) THEN {x} "
-        f"WHEN abs({x}) < {_EXACT_LIMIT!r}D THEN CASE "
+        f"CASE WHEN abs({x}) >= {_WIDER_THAN_CENTS!r}D THEN {y} "
         f"WHEN {on_half} AND {err} > 0D THEN floor({y}) + 1D "
         f"WHEN {on_half} AND {err} < 0D THEN floor({y}) "
-        f"ELSE rint({y}) END "
-        f"ELSE rint(CAST(regexp_replace(format_number({x}, 2), ',', '') AS DOUBLE) * 100D) END"
+        f"ELSE rint({y}) END"
     )
 
 
 def round_cents_sql(x: str) -> str:
     """SQL text of :func:`round_cents` for the SQL expression ``x``."""
-    return f"(({cents_sql(x)}) / 100D)"
+    return f"(CASE WHEN abs({x}) >= {_WIDER_THAN_CENTS!r}D THEN {x} ELSE ({cents_sql(x)}) / 100D END)"
 
 
 def cents_value(x: str) -> Column:
-    """Python's ``round(x, 2)`` as a whole number of cents (bigint).
+    """Python's ``round(x, 2)`` as a whole number of cents, held in a double.
 
-    Money that is already rounded to cents is summed this way: exactly, with
-    plain integer additions instead of decimal arithmetic.
+    Money that is already rounded to cents is summed this way: exactly up to
+    2^53 cents, without decimal arithmetic, and without overflow beyond.
     """
-    return F.expr(f"CAST(({cents_sql(x)}) AS BIGINT)")
+    return F.expr(cents_sql(x))
 
 
 def cents_to_money(cents: Column | str) -> Column:
     """A whole number of cents as the exact money decimal."""
-    return (_col(cents).cast("decimal(20,0)") / F.lit(100)).cast(MONEY_TYPE)
+    return to_money(_col(cents) / F.lit(100.0))
 
 
 def round_cents(x: str) -> Column:
@@ -81,9 +79,9 @@ def round_cents(x: str) -> Column:
     ``y = x * 100`` is rounded; Dekker's two-product gives the exact error
     ``e`` with ``x * 100 == y + e``. Only when ``y`` lands exactly on a half
     does the sign of ``e`` decide the direction; an exact tie goes to even,
-    as ``rint`` does. Non-finite values pass through; magnitudes beyond
-    4.5e13 fall back to decimal formatting. Built from SQL text: one parse
-    instead of dozens of column operations.
+    as ``rint`` does. Doubles of 2^46 and more lie wider apart than cents and
+    are their own rounding; NaN and infinities pass through, too. Built from SQL
+    text: one parse instead of dozens of column operations.
     """
     return F.expr(round_cents_sql(x))
 
@@ -94,8 +92,7 @@ def round_ratio(x: Column | str) -> Column:
 
 
 def to_money(x: Column | str) -> Column:
-    """Double to the exact decimal used for sums (values are amounts in text, so
-    six decimals hold them without loss)."""
+    """Double to the exact decimal used for sums."""
     return _col(x).cast(MONEY_TYPE)
 
 

@@ -56,7 +56,7 @@ def payment_quarter_sums(
     Refunds`` over refunds, and ``base_<i>``, the succeeded rows' rounded base
     commission in whole cents at each possible rate (:func:`plan_rates`),
     because the deal's product is not known yet. Money sums are exact
-    (decimal amounts, integer cents) and may be null when no row contributes. The aggregate combines map-side, so it also runs as a
+    (decimal amounts, whole cents) and may be null when no row contributes. The aggregate combines map-side, so it also runs as a
     streaming aggregation whose state is one row per deal and quarter.
     ``extra_keys`` adds grouping columns of the payments, such as a version
     tag that keeps several variants of the sums apart.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from revlens.functions.money import cost_per_click
+from revlens.functions.money import MONEY_TYPE, cost_per_click, to_money
 from revlens.functions.rules import DEFAULT_PLAN, DEFAULT_SCORING, CommissionPlan
 from revlens.operators import commissions as C
 from revlens.operators.cleaning import clean_ad_spend, clean_payments, clean_touches
@@ -107,7 +107,7 @@ def current_lead_scores(spark: SparkSession, target: str) -> DataFrame:
     return lead_scores(activity, DEFAULT_SCORING)
 
 
-SPEND_SCHEMA = "CampaignName string, Spend decimal(38,6), Impressions bigint, Clicks bigint"
+SPEND_SCHEMA = f"CampaignName string, Spend {MONEY_TYPE}, Impressions bigint, Clicks bigint"
 
 
 def start_campaign_spend(
@@ -120,7 +120,7 @@ def start_campaign_spend(
         stream_export(spark, source, "ad_spend", fmt, max_files_per_trigger)
     )
     totals = ads.groupBy("CampaignName").agg(
-        F.sum(F.col("Spend").cast("decimal(28,6)")).alias("Spend"),
+        F.sum(to_money("Spend")).alias("Spend"),
         F.sum("Impressions").alias("Impressions"),
         F.sum("Clicks").alias("Clicks"),
     )
@@ -146,10 +146,10 @@ def current_campaign_spend(spark: SparkSession, target: str) -> DataFrame:
 
 
 def _sums_schema(plan: CommissionPlan) -> str:
-    bases = ", ".join(f"base_{i} bigint" for i in range(len(C.plan_rates(plan))))
+    bases = ", ".join(f"base_{i} double" for i in range(len(C.plan_rates(plan))))
     return (
-        "ExtractedOppID string, Quarter int, Paid decimal(38,6), Payments bigint, "
-        f"Refunded decimal(38,6), Refunds bigint, {bases}"
+        f"ExtractedOppID string, Quarter int, Paid {MONEY_TYPE}, Payments bigint, "
+        f"Refunded {MONEY_TYPE}, Refunds bigint, {bases}"
     )
 
 

@@ -46,6 +46,14 @@ def test_round_cents_property(spark, values):
     assert [g[0] for g in got] == [round(v, 2) for v in values]
 
 
+def test_round_cents_keeps_one_rule_for_large_amounts(spark):
+    rng = random.Random(3)
+    values = [rng.choice((-1, 1)) * rng.random() * 2.0**e for e in range(40, 80) for _ in range(200)]
+    values += [2.0**46, 2.0**46 - 2.0**-7, 45e12 + 0.0078125, 1e25, 1e300]
+    got = _one_column(spark, values, "double").select(round_cents("x")).collect()
+    assert [g[0] for g in got] == [round(v, 2) for v in values]
+
+
 def test_round_cents_passes_non_finite_and_null(spark):
     got = _one_column(spark, [float("inf"), float("-inf"), None], "double").select(round_cents("x")).collect()
     assert got[0][0] == math.inf and got[1][0] == -math.inf and got[2][0] is None

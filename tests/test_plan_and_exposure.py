@@ -109,3 +109,14 @@ def test_csv_streams_reject_reordered_columns(spark, tmp_path):
     query = stream_export(spark, str(tmp_path / "in"), "marketing_touches", "csv").writeStream.format("memory").queryName("reordered").trigger(availableNow=True).start()
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         query.awaitTermination(60)
+
+
+def test_very_large_and_very_fine_amounts_are_summed(spark):
+    payments, deals = _tables(
+        spark, [_deal(1), _deal(2, OwnerName="Bo")],
+        [("a", "1e25", "2025-02-01", f"006{1:012d}", "succeeded"), ("b", "0.12345678", "2025-02-02", f"006{2:012d}", "succeeded")],
+    )
+    report = {r.OwnerName: r for r in commissions.commission_report(payments, deals).collect()}
+    assert report["Ann"].TotalPaid == 1e25
+    assert report["Ann"].TotalBaseCommission == pytest.approx(3e23, rel=1e-12)
+    assert report["Bo"].TotalPaid == 0.12345678
