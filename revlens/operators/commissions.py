@@ -361,6 +361,25 @@ def commission_restatements(
     )
 
 
+def commission_overpayments(
+    payments: DataFrame, deals: DataFrame, payments_once: DataFrame, plan: CommissionPlan = DEFAULT_PLAN
+) -> DataFrame:
+    """Rep-quarters whose final commission counts a payment or a deal more than once.
+
+    ``payments_once`` holds the payments without replayed rows. Deal rows of equal
+    opportunity, owner and product are one deal. ``Overpaid`` is what the statement
+    reports less what it would report without the repeats.
+    """
+    deals_once = won_deals(deals).dropDuplicates(["OpportunityID", "OwnerName", "ProductType"])
+    reported = commission_report(payments, deals, plan).select(*REP_QUARTER, to_money("FinalCommission").alias("Reported"))
+    corrected = commission_report(payments_once, deals_once, plan).select(*REP_QUARTER, to_money("FinalCommission").alias("Corrected"))
+    # Leaving out repeats never empties a rep-quarter, so both sides hold the same ones.
+    both = reported.join(corrected, REP_QUARTER).withColumn("Overpaid", F.col("Reported") - F.col("Corrected"))
+    return both.filter(F.abs("Overpaid") >= 0.01).select(
+        *REP_QUARTER, *[F.round(c, 2).cast("double").alias(c) for c in ("Reported", "Corrected", "Overpaid")]
+    )
+
+
 def commission_plan_comparison(payments: DataFrame, deals: DataFrame, proposed: CommissionPlan, current: CommissionPlan = DEFAULT_PLAN) -> DataFrame:
     """Final commission of every statement row under two plans, and what the proposed one adds."""
     now = commission_report(payments, deals, current).select(*REP_QUARTER, F.col("FinalCommission").alias("CurrentCommission"))

@@ -9,7 +9,7 @@ see one row per campaign name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.dates import quarter_end
@@ -138,6 +138,52 @@ def marketing_roi_report(deals: DataFrame, ads: DataFrame) -> DataFrame:
     )
 
 
+def multi_touch_campaign_roi(touches: DataFrame, deals: DataFrame, ads: DataFrame) -> DataFrame:
+    """Won revenue shared equally by all touches up to the close, against ad spend.
+
+    Every touch of a deal dated on or before its close day gets the same share of the
+    deal's amount, credited to the campaign its CampaignSource stands for. Repeated
+    touches count each time, and repeated deal rows each share out their own amount.
+    Touches are counted per deal, campaign and day, and deals summed per close day,
+    before they meet, so a deal with very many touches is a few rows by then.
+    """
+    credited = F.coalesce(alias_campaign(F.col("CampaignSource")), F.col("CampaignSource"))
+    daily = (
+        touches.filter(F.col("CampaignSource").isNotNull() & F.col("TouchpointDate").isNotNull())
+        .groupBy(
+            F.col("AssociatedOpportunityID").alias("OpportunityID"),
+            credited.alias("CampaignName"),
+            F.to_date("TouchpointDate").alias("Day"),
+        )
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    closed = (
+        won_deals(deals).filter(F.col("CloseDate").isNotNull())
+        .groupBy("OpportunityID", F.to_date("CloseDate").alias("Closed"))
+        .agg(F.sum(to_money("Amount")).cast("double").alias("Amount"), F.count(F.lit(1)).alias("Copies"))
+    )
+    per_deal = (
+        daily.join(closed, "OpportunityID").filter(F.col("Day") <= F.col("Closed"))
+        .groupBy("OpportunityID", "Closed", "Amount", "Copies", "CampaignName")
+        .agg(F.sum("n").alias("n"))
+    )
+    all_touches = F.sum("n").over(Window.partitionBy("OpportunityID", "Closed"))
+    revenue = (
+        per_deal.select("CampaignName", (F.col("n") * F.col("Copies")).alias("n"), (F.col("Amount") * F.col("n") / all_touches).alias("share"))
+        .groupBy("CampaignName")
+        .agg(F.sum("n").alias("Touches"), money_sum("share").alias("Revenue"))
+    )
+    spend = ads.groupBy("CampaignName").agg(money_sum("Spend").alias("Spend"))
+    total_revenue, total_spend = (F.coalesce(F.col(c), F.lit(0.0)) for c in ("Revenue", "Spend"))
+    return spend.join(revenue, "CampaignName", "full_outer").select(
+        "CampaignName",
+        F.coalesce("Touches", F.lit(0)).cast("long").alias("Touches"),
+        total_revenue.alias("CreditedRevenue"),
+        total_spend.alias("TotalSpend"),
+        safe_ratio(total_revenue, total_spend).alias("ROAS"),
+    )
+
+
 def roas_by_campaign(roi: DataFrame) -> DataFrame:
     """ROAS of each campaign that actually spent money."""
     return roi.filter(F.col("TotalSpend") > 0).select("CampaignName", "ROAS")

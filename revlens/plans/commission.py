@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from revlens.functions.rules import PROPOSED_PLAN, CommissionPlan
 from revlens.operators import commissions as C
 from revlens.operators import reconciliation as R
+from revlens.operators.cleaning import clean_payments
 from revlens.operators.matching import fuzzy_payment_matches
 from revlens.plans import tables as T
 
@@ -51,6 +52,12 @@ def commission_as_of(
     return C.commission_as_of(T.payments(spark, data_dir), T.deals(spark, data_dir), cutoff)
 
 
+def commission_overpayments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What replayed payments and repeated deal rows add to each rep's commission."""
+    once = clean_payments(T.raw_table(spark, data_dir, "finance_payments").distinct())
+    return C.commission_overpayments(T.payments(spark, data_dir), T.deals(spark, data_dir), once)
+
+
 def commission_plan_comparison(
     spark: SparkSession, data_dir: str, proposed: CommissionPlan = PROPOSED_PLAN
 ) -> DataFrame:

@@ -8,7 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.operators.cleaning import CLEANERS, REQUIRED_NUMBERS, profile_raw_and_clean, rejected_rows
+from revlens.operators.labels import label_spellings, standardize
 from revlens.plans.tables import clean_table, raw_table
+from revlens.plans.workspace import new_work_dir
 
 
 def ingest_deals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +67,15 @@ def write_clean_tables(
     return written
 
 
+def standardize_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned deals with one spelling per stage, rep, product and lead source, written as a table."""
+    deals = clean_table(spark, data_dir, "crm_deals")
+    work = new_work_dir(spark, "standardize_deals")
+    label_spellings(deals).write.parquet(f"{work}/spellings")
+    standardize(deals, spark.read.parquet(f"{work}/spellings")).write.parquet(f"{work}/deals")
+    return spark.read.schema(deals.schema).parquet(f"{work}/deals")
+
+
 def scan_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CRM export as read: every column text, nothing dropped."""
     return raw_table(spark, data_dir, "crm_deals")

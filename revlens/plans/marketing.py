@@ -39,6 +39,11 @@ def marketing_roi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.marketing_roi_report(T.deals(spark, data_dir), T.ad_spend(spark, data_dir))
 
 
+def multi_touch_campaign_roi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Won revenue shared by all touches before the close, per campaign, with spend and ROAS."""
+    return M.multi_touch_campaign_roi(T.touches(spark, data_dir), T.deals(spark, data_dir), T.ad_spend(spark, data_dir))
+
+
 def roas_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROAS per campaign that spent money."""
     return M.roas_by_campaign(marketing_roi_report(spark, data_dir))

@@ -34,7 +34,8 @@ from revlens.sources.reports import write_csv_report
 RUN_RESULT_SCHEMA = "Report string, RowsWritten bigint"
 
 
-def _new_run_id() -> str:
+def new_run_id() -> str:
+    """A name for one run; later runs sort after earlier ones."""
     now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
@@ -58,7 +59,7 @@ def run_reports(
     per report written: ``Report`` and ``RowsWritten``, the number of data
     rows in its CSV output.
     """
-    run_id = run_id or _new_run_id()
+    run_id = run_id or new_run_id()
     if _exists(spark, f"{output_dir.rstrip('/')}/runs/{run_id}"):
         run_id = f"{run_id}.{uuid.uuid4().hex[:8]}"  # another attempt at the same run
     run_dir = f"{output_dir.rstrip('/')}/runs/{run_id}"

@@ -9,19 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from revlens.operators.leads import lead_order
 from revlens.plans import commission, leads, marketing
 from revlens.plans.workspace import new_work_dir
-from revlens.sources.reports import write_csv_report
+from revlens.sources.reports import read_csv_report, write_csv_report
 
 
 def _write_and_read_back(spark, df: DataFrame, job: str, order) -> DataFrame:
     path = f"{new_work_dir(spark, job)}/report"
     write_csv_report(df, path, order_by=order)
-    return (
-        spark.read.schema(df.schema)
-        .option("header", True)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .csv(path)
-    )
+    return read_csv_report(spark, path, df.schema)
 
 
 def write_commission_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def write_csv_report(
@@ -30,3 +31,8 @@ def write_csv_report(
         .csv(path)
     )
     return written.get["rows"]
+
+
+def read_csv_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A report as :func:`write_csv_report` wrote it."""
+    return spark.read.schema(schema).option("header", True).option("escape", '"').option("multiLine", True).csv(path)

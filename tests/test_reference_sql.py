@@ -19,6 +19,8 @@ from revlens.plans.reference_sql import reference_queries
 TABLES = ["crm_deals", "finance_payments", "marketing_touches", "ad_spend", "lost_deal_touches"]
 PLAN_MODULES = [ingest, commission, marketing, leads, reports]
 SQL = reference_queries()
+#: Queries that add up quotients, which have no exact sum.
+SHARED_OUT = {"multi_touch_campaign_roi"}
 
 
 def query_function(name):
@@ -71,4 +73,8 @@ def test_query_matches_reference_sql(spark, duck, folder, name):
     assert df.columns == expected_cols
     got = _sorted(df.collect())
     assert len(got) == len(expected)
-    assert got == expected
+    if name in SHARED_OUT:
+        for row, other in zip(got, expected, strict=True):
+            assert row == tuple(pytest.approx(v, rel=1e-9, abs=1e-6) if isinstance(v, float) else v for v in other)
+    else:
+        assert got == expected
