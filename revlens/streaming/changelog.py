@@ -35,7 +35,7 @@ def append_changes(df: DataFrame, table_dir: str, batch_id: int) -> str:
     return path
 
 
-def _committed(spark: SparkSession, table_dir: str, kind: str) -> dict[int, str]:
+def committed_folders(spark: SparkSession, table_dir: str, kind: str) -> dict[int, str]:
     """Batch or base id -> one committed attempt folder."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -55,7 +55,7 @@ def _committed(spark: SparkSession, table_dir: str, kind: str) -> dict[int, str]
 def committed_attempts(spark: SparkSession, table_dir: str) -> list[str]:
     """Folders to read for the current rows: the newest base and every committed
     batch attempt after it."""
-    bases = _committed(spark, table_dir, "base")
+    bases = committed_folders(spark, table_dir, "base")
     newest = max(bases) if bases else -1
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
