@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm.tokenization import byte_bpe
+from revlens.streaming.changelog import append_changes, committed_folders
 
 KEYS = ["source", "lang", "tokenizer"]
 _COUNTS = "doc_id long, source string, lang string, tokenizer string, tokens long"
@@ -50,29 +51,27 @@ def signed_changes(before: DataFrame | None, after: DataFrame | None) -> DataFra
 class TokenTotals:
     """Committed deltas of one totals table, in the folder ``path``.
 
-    A batch is one folder named by its id. Spark's commit marker makes it visible, so a
-    batch that failed half way counts for nothing and can be sent again.
+    Every attempt at a batch writes a folder of its own. Spark's commit marker makes it
+    visible, so a batch that failed half way counts for nothing and can be sent again, and
+    of two committed attempts at one batch only one counts.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
-    def _committed(self, batch_id: int) -> bool:
-        marker = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch={batch_id}/_SUCCESS")
-        return marker.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(marker)
-
     def commit(self, batch_id: int, changes: DataFrame) -> bool:
         """Add a batch of signed changes; False if the batch was committed before."""
-        if self._committed(batch_id):
+        if batch_id in committed_folders(self.spark, self.path, "batch"):
             return False
         deltas = changes.groupBy(*KEYS).agg(
             F.sum("sign").cast("long").alias("documents"), F.sum(F.col("sign") * F.col("tokens")).alias("tokens")
         )
-        deltas.where("documents != 0 or tokens != 0").write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        append_changes(deltas.where("documents != 0 or tokens != 0"), self.path, batch_id)
         return True
 
     def totals(self) -> DataFrame:
         """Current documents and tokens by source, language and tokenizer version."""
-        deltas = self.spark.read.schema(f"{_DELTAS}, batch long").parquet(self.path)
+        batches = committed_folders(self.spark, self.path, "batch").values()
+        deltas = self.spark.read.schema(_DELTAS).parquet(*batches) if batches else self.spark.createDataFrame([], _DELTAS)
         sums = deltas.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
         return sums.where("documents != 0 or tokens != 0")

@@ -120,6 +120,7 @@ def test_long_white_space_is_encoded():
 def test_totals_follow_inserts_deletes_and_revisions(spark, docs, tmp_path):
     counts = count_tokens(docs.dropDuplicates(["doc_id"]), VOCABULARY, "v1").cache()
     table = TokenTotals(spark, str(tmp_path / "totals"))
+    assert table.totals().count() == 0
     assert table.commit(0, signed_changes(None, counts))
     assert not table.commit(0, signed_changes(None, counts))
     deleted = counts.where("doc_id < 10")
@@ -128,6 +129,11 @@ def test_totals_follow_inserts_deletes_and_revisions(spark, docs, tmp_path):
     table.commit(1, signed_changes(deleted.union(revised), again))
     now = counts.where("doc_id > 20").union(again)
     expected = {(r[0], r[1], r[2]): (r[3], r[4]) for r in now.groupBy("source", "lang", "tokenizer").agg(F.count("doc_id"), F.sum("tokens")).collect()}
+    # A batch that died before its commit marker counts for nothing.
+    spark.createDataFrame([("a", "en", "v1", 1, 999)], "source string, lang string, tokenizer string, documents long, tokens long").write.parquet(
+        str(tmp_path / "totals" / "batch=000000000002" / "attempt=dead")
+    )
+    (tmp_path / "totals" / "batch=000000000002" / "attempt=dead" / "_SUCCESS").unlink()
     assert {(r.source, r.lang, r.tokenizer): (r.documents, r.tokens) for r in table.totals().collect()} == expected
 
 
