@@ -13,7 +13,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from tests.test_reference_sql import SQL, TABLES, _sorted, query_function
+from tests.test_reference_sql import SQL, TABLES, _sorted, assert_same, query_function
 
 HOT_DEAL = "006HOTHOTHOTHOT"
 
@@ -98,4 +98,4 @@ def test_hot_key_exports_match_reference_sql(spark, hot_duck, hot_folder, name):
     result = hot_duck.execute(SQL[name])
     expected = _sorted(result.fetchall())
     got = _sorted(query_function(name)(spark, hot_folder).collect())
-    assert got == expected
+    assert_same(name, got, expected)

@@ -47,6 +47,13 @@ def _sorted(rows):
     )
 
 
+def assert_same(name, got, expected):
+    assert len(got) == len(expected)
+    if name in SHARED_OUT:
+        expected = [tuple(pytest.approx(v, rel=1e-9, abs=1e-6) if isinstance(v, float) else v for v in row) for row in expected]
+    assert got == expected
+
+
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request, data_root):
     path = data_root / request.param
@@ -72,9 +79,4 @@ def test_query_matches_reference_sql(spark, duck, folder, name):
     df = query_function(name)(spark, folder)
     assert df.columns == expected_cols
     got = _sorted(df.collect())
-    assert len(got) == len(expected)
-    if name in SHARED_OUT:
-        for row, other in zip(got, expected, strict=True):
-            assert row == tuple(pytest.approx(v, rel=1e-9, abs=1e-6) if isinstance(v, float) else v for v in other)
-    else:
-        assert got == expected
+    assert_same(name, got, expected)
