@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
@@ -17,12 +16,12 @@ def write_csv_report(
     Strings are written untrimmed and doubled quotes escape quotes, so text
     round-trips. With ``order_by`` the part files hold the rows in that order
     when read by name (a range-partitioned sort, so no task gets the whole report).
-    The rows are counted while they are written.
+    The rows are counted in the files: after an ``observe``, Spark can no longer send
+    the session's machine learning models to its tasks.
     """
-    written = Observation()
     out = df.orderBy(*order_by) if order_by else df
     (
-        out.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        out.write.mode("errorifexists")
         .option("header", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
@@ -30,7 +29,7 @@ def write_csv_report(
         .option("emptyValue", '""')
         .csv(path)
     )
-    return written.get["rows"]
+    return read_csv_report(df.sparkSession, path, df.schema).count()
 
 
 def read_csv_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
