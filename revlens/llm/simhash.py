@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from revlens.llm.tables import materialize
 from revlens.llm.unions import connected_components, unite
 
-#: A shard with more fingerprints is compared slice against slice, each pair of slices a task of its own.
+#: A shard with more fingerprints is cut into slices before it is shuffled, and each pair of slices is compared on its own.
 SLICE_ROWS = 8192
 #: Tree visits held in memory at once.
 VISITS = 2_000_000
@@ -178,50 +178,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) ->
         "bits",
         "owner",
     ).select("s.mask", "s.value", "bits", "owner")
-
-    def inside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Links of each shard; members of an oversized shard are dealt out to pairs of slices instead."""
-        for mask, value, bits, owner in _by_group(batches, 2):
-            root = _starts(mask, value)
-            size = np.bincount(root, minlength=len(root))[root]
-            fits = size <= SLICE_ROWS
-            if fits.any():
-                moved = np.cumsum(fits) - 1
-                a, b = _links(bits[fits].view(np.uint64), owner[fits], moved[root[fits]], radius)
-                zero = np.zeros(len(a), np.int64)
-                yield _batch(a, b, zero - 1, zero, zero, zero)
-            for start in np.unique(root[~fits]).tolist():
-                rows = np.flatnonzero(root == start)
-                slices = -(-len(rows) // SLICE_ROWS)
-                own = np.arange(len(rows)) % slices
-                for other in range(slices):
-                    low, high = np.minimum(own, other), np.maximum(own, other)
-                    yield _batch(owner[rows], bits[rows], mask[rows].astype(np.int64), value[rows], low, high)
-
-    found = materialize(
-        shards.repartition("mask", "value").sortWithinPartitions("mask", "value", "owner").mapInArrow(inside, _LINKS), "simhash"
+    slices = F.ceil(F.count("*") / SLICE_ROWS).cast("int").alias("slices")
+    # Read back as a table of its own, it lets Spark split the join of a shard that very many fingerprints fall into.
+    crowded = materialize(shards.groupBy("mask", "value").agg(slices).where("slices > 1"), "simhash")
+    sliced = shards.join(crowded, ["mask", "value"], "left").withColumn("slices", F.coalesce("slices", F.lit(1)))
+    own = F.pmod(F.xxhash64("owner"), "slices").cast("int").alias("own")
+    cells = sliced.select("*", own, F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("other")).select(
+        "mask", "value", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "owner", "bits"
     )
 
-    def across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for mask, value, low, high, owner, bits in _by_group(batches, 4):
-            a, b = _links(bits.view(np.uint64), owner, _starts(mask, value, low, high), radius)
-            zero = np.zeros(len(a), np.int64)
-            yield _batch(a, b, zero - 1, zero, zero, zero)
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for *cell, owner, bits in _by_group(batches, 4):
+            links = _links(bits.view(np.uint64), owner, _starts(*cell), radius)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in links], ["a", "b"])
 
     cell = ["mask", "value", "low", "high"]
-    sliced = found.where("mask >= 0").select(*cell, F.col("a").alias("owner"), F.col("b").alias("bits"))
-    more = sliced.repartition(*cell).sortWithinPartitions(*cell, "owner").mapInArrow(across, _LINKS)
-    groups = connected_components(found.where("mask < 0").union(more).select("a", "b"))
+    links = cells.repartition(*cell).sortWithinPartitions(*cell, "owner").mapInArrow(compare, "a long, b long")
+    groups = connected_components(links)
     classes = owners.join(groups, owners.owner == groups.node, "left").select(
         "bits", F.coalesce("component_id", "owner").alias("component_id")
     )
     return prints.join(classes, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
-
-
-_LINKS = "a long, b long, mask long, value long, low long, high long"
-
-
-def _batch(*columns: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "mask", "value", "low", "high"])
