@@ -95,7 +95,8 @@ def write_archives(pages: DataFrame, min_revisit_bytes: int = 0, date: str = "19
     pages = pages.where("page_id is not null")
     pages = pages.withColumn("digest", F.concat(F.unhex(F.sha1("payload")), F.unhex(F.md5("payload"))))
     stored = pages.where(F.length("payload") >= min_revisit_bytes).groupBy("digest").agg(F.max("page_id").alias("stored_id"), F.count("*").alias("n"))
-    repeated = stored.where("n > 1").select("digest", "stored_id")
+    # Read back as a table of its own, it lets Spark split the join of a payload that very many pages share.
+    repeated = materialize(stored.where("n > 1").select("digest", "stored_id"), "archives")
     marked = pages.join(repeated, "digest", "left").select("page_id", "url", "payload", F.expr("nullif(stored_id, page_id)").alias("refers_to"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
