@@ -24,6 +24,8 @@ from revlens.llm.unions import connected_components, unite
 
 #: Vectors of one graph.
 SHARD_ROWS = 8192
+#: Shards whose vectors search one copy of a graph; more of them get further copies, in tasks of their own.
+GUEST_SHARDS = 8
 #: Searches that are checked against the whole shard, and the share of true links they must find.
 AUDITS, RECALL = 64, 0.995
 
@@ -172,11 +174,15 @@ def linked_embeddings(rows: DataFrame, least: float = 0.98, shard_rows: int = SH
     owners = materialize(
         valid.groupBy("label", "embedding").agg(F.min("vec_id").alias("owner"), F.count("*").alias("copies")), "embeddings"
     )
-    shards = owners.groupBy(*key).agg(F.ceil(F.count("*") / shard_rows).alias("shards"))
+    # Read back as a table of its own, it lets Spark split the join of a label that very many vectors have.
+    shards = materialize(owners.groupBy(*key).agg(F.ceil(F.count("*") / shard_rows).alias("shards")), "embeddings")
     dealt = owners.select(*key, "embedding", "owner", "copies").join(shards, ["label", "dims"])
     dealt = dealt.withColumn("own", F.pmod(F.xxhash64("owner"), "shards"))
-    asked = dealt.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), "own")))
-    asked = asked.select(F.xxhash64("label", "dims").alias("space"), "shard", (F.col("own") != F.col("shard")).alias("guest"), "owner", "copies", "embedding")
+    # A vector is a guest in every shard before its own, and a member in each copy of its own shard's graph.
+    guest = "transform(filter(sequence(0L, own), s -> s < own), s -> struct(s as shard, own div {0} as copy, true as guest))"
+    member = "transform(sequence(own div {0}, (shards - 1) div {0}), c -> struct(own as shard, c as copy, false as guest))"
+    asked = dealt.withColumn("at", F.explode(F.expr(f"concat({guest}, {member})".format(GUEST_SHARDS))))
+    asked = asked.select(F.xxhash64("label", "dims").alias("space"), "at.shard", "at.copy", "at.guest", "owner", "copies", "embedding")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come shard by shard, its own vectors before those of other shards."""
@@ -185,11 +191,12 @@ def linked_embeddings(rows: DataFrame, least: float = 0.98, shard_rows: int = SH
             if here != at or guest:
                 if members:
                     shard = Shard(*map(np.concatenate, zip(*members)), least)
-                    query, member = shard.links(shard.exact)
-                    # A pair that either end found counts for both.
-                    pairs = np.unique(np.minimum(query, member) * len(shard.ids) + np.maximum(query, member))
-                    a, b = np.divmod(pairs, len(shard.ids))
-                    yield _report(shard.ids, shard.copies, a[a != b], b[a != b])
+                    if at[2] == at[1] // GUEST_SHARDS:  # the first copy also links the members
+                        query, member = shard.links(shard.exact)
+                        # A pair that either end found counts for both.
+                        pairs = np.unique(np.minimum(query, member) * len(shard.ids) + np.maximum(query, member))
+                        a, b = np.divmod(pairs, len(shard.ids))
+                        yield _report(shard.ids, shard.copies, a[a != b], b[a != b])
                     members = []
                 if here != at:
                     shard = None
@@ -204,7 +211,7 @@ def linked_embeddings(rows: DataFrame, least: float = 0.98, shard_rows: int = SH
                 yield _report(*both, member, query + len(shard.ids))
 
     found = materialize(
-        asked.repartition("space", "shard").sortWithinPartitions("space", "shard", "guest", "owner").mapInArrow(run, "a long, b long, n long"),
+        asked.repartition("space", "shard", "copy").sortWithinPartitions("space", "shard", "copy", "guest", "owner").mapInArrow(run, "a long, b long, n long"),
         "embeddings",
     )
     groups = connected_components(found.where("b is not null").select("a", "b"))
@@ -220,14 +227,14 @@ def linked_embeddings(rows: DataFrame, least: float = 0.98, shard_rows: int = SH
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Neighbouring rows of one shard and role, at most a batch at a time; then an empty end mark."""
+    """Neighbouring rows of one graph and role, at most a batch at a time; then an empty end mark."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        space, shard, guest, ids, copies = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(5))
-        changed = (space[1:] != space[:-1]) | (shard[1:] != shard[:-1]) | (guest[1:] != guest[:-1])
+        space, shard, copy, guest, ids, copies = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(6))
+        changed = np.any([x[1:] != x[:-1] for x in (space, shard, copy, guest)], axis=0)
         cuts = [0, *(np.flatnonzero(changed) + 1).tolist(), batch.num_rows]
         for low, high in zip(cuts, cuts[1:]):
-            vectors = batch.column(5).slice(low, high - low).flatten().to_numpy().reshape(high - low, -1)
-            yield (space[low], shard[low]), bool(guest[low]), ids[low:high], copies[low:high], vectors
+            vectors = batch.column(6).slice(low, high - low).flatten().to_numpy().reshape(high - low, -1)
+            yield (space[low], shard[low], copy[low]), bool(guest[low]), ids[low:high], copies[low:high], vectors
     yield None, False, None, None, None

@@ -35,8 +35,9 @@ def test_quality_is_learned_from_text(spark):
     assert score_quality(docs.limit(0), labels).collect() == []
 
 
-@pytest.mark.parametrize("shard_rows", [8192, 60])
-def test_embedding_links_match_all_pairs(spark, shard_rows):
+@pytest.mark.parametrize("shard_rows, guest_shards", [(8192, 8), (60, 8), (60, 1), (40, 2)])
+def test_embedding_links_match_all_pairs(spark, monkeypatch, shard_rows, guest_shards):
+    monkeypatch.setattr("revlens.llm.embedding_links.GUEST_SHARDS", guest_shards)
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(30, 16))
     vectors = [(centres[i % 30] + rng.normal(size=16) * 0.1).tolist() for i in range(400)]
