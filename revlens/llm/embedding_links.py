@@ -75,19 +75,23 @@ class SmallWorld:
         """Neighbours in different directions: none closer to a chosen one than to the vector itself."""
         ids = [j for _, j in found]
         among = self.vectors[ids] @ self.vectors[ids].T
+        closest = np.full(len(ids), -np.inf, among.dtype)  # cosine to the nearest chosen one
         chosen: list[int] = []
-        for k, (s, _) in enumerate(found):
-            if len(chosen) < most and (not chosen or among[k, chosen].max() < s):
-                chosen.append(k)
-        rest = [k for k in range(len(ids)) if k not in chosen]
-        return [ids[k] for k in (chosen + rest)[:most]]
+        rest: list[int] = []
+        for k, (s, j) in enumerate(found):
+            if len(chosen) < most and closest[k] < s:
+                chosen.append(j)
+                closest = np.maximum(closest, among[k])
+            else:
+                rest.append(j)
+        return (chosen + rest)[:most]
 
     def _connect(self, i: int, found: list[tuple[float, int]], level: int) -> None:
         links, most = self.links[level], self.degree * (1 + (level == 0))
         links[i] = self._spread(found, self.degree)
         for j in links[i]:
             links[j].append(i)
-            if len(links[j]) > most:
+            if len(links[j]) > most + self.degree:  # thinned out once in a while, not at every new link
                 near = self.vectors[links[j]] @ self.vectors[j]
                 links[j] = self._spread(sorted(zip(near.tolist(), links[j]), reverse=True), most)
 
