@@ -191,11 +191,13 @@ def _choose_blocks(keys: DataFrame, blocks: DataFrame) -> DataFrame:
 
     The directory has one row for each ``BLOCK_ROWS`` captures. It is cut into as many
     chapters as a square root of its length, so that the list of chapters, which every
-    task gets, and one chapter, which a task holds, both stay small.
+    task gets, and one chapter, which a task holds, both stay small. A common key fills many
+    blocks in several files; ordered by first and last key, the one that leads on to later
+    keys comes after them, so both ends of the chapters are sorted.
     """
     n = blocks.count()
     chapters = max(1, round(n**0.5))
-    ordered = blocks.repartitionByRange(chapters, "key", "offset").withColumn("chapter", F.spark_partition_id())
+    ordered = blocks.repartitionByRange(chapters, "key", "last_key", "file", "offset").withColumn("chapter", F.spark_partition_id())
     ordered = materialize(ordered, "capture_index")
     spans = sorted((r.low, r.high, r.chapter) for r in ordered.groupBy("chapter").agg(F.min("key").alias("low"), F.max("last_key").alias("high")).collect())
     lows, highs = [s[0] for s in spans], [s[1] for s in spans]

@@ -90,6 +90,22 @@ def test_lookup_finds_all_captures_across_blocks(spark):
     assert got == {i: h.encode() for i, u, h in rows if u in ("http://hot.net/", "http://h7.net/p")}
 
 
+def test_lookup_finds_the_keys_behind_one_that_fills_many_blocks(spark):
+    # Of 8 index files with 200 captures each, the last that holds the common URL starts with 3 of it.
+    urls = [f"http://a{i}.net/" for i in range(276)] + ["http://m.net/"] * 727 + [f"http://z{i}.net/" for i in range(597)]
+    rows = [(i, u, f"page {i}") for i, u in enumerate(urls)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")  # so that the index has several files
+    try:
+        index = CaptureIndex.build(write_archives(pages), block_rows=7)
+        assert index.directory.select("file").distinct().count() == 8
+        assert sorted(r.page_id for r in index.find(pages).collect()) == list(range(1600))
+    finally:
+        spark.conf.set(merging, before)
+
+
 def test_url_keys_put_hosts_together():
     assert url_key("HTTP://user@WWW.Example.com:80/Path?Q") == "com,example,www)/Path?Q"
     assert url_key(None) == "-"
