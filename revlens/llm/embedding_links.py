@@ -5,8 +5,9 @@ Each label is dealt into shards, every shard gets a hierarchical navigable
 small-world graph, and every vector searches every shard of its label (each pair of
 shards in one direction). Whatever a search finds is followed on through all
 neighbours that are close enough, and its cosine is checked in double precision.
-An audit then compares some searches with all vectors of the shard, and the beam
-doubles until the graph finds what it should.
+Audits compare some searches with all vectors of the shard, and the beam doubles until
+each of them finds what it should. Where no beam does, vectors are compared with the
+whole shard.
 """
 
 from __future__ import annotations
@@ -26,8 +27,14 @@ from revlens.llm.unions import connected_components, unite
 SHARD_ROWS = 8192
 #: Shards whose vectors search one copy of a graph; more of them get further copies, in tasks of their own.
 GUEST_SHARDS = 8
-#: Searches that are checked against the whole shard, and the share of true links they must find.
+#: Searches that are checked against the whole shard, and the share of its true links that each must find.
 AUDITS, RECALL = 64, 0.995
+#: Vectors among which an audit looks for some that have links.
+CANDIDATES = 1024
+#: With a beam this wide, a search takes longer than a comparison with the whole shard.
+WIDEST = 256
+#: Vectors compared with a whole shard at once.
+BLOCK = 256
 
 
 class SmallWorld:
@@ -119,19 +126,34 @@ class Shard:
         self.ids, self.copies, self.least, self.beam = ids, copies, least, 16
         self.exact = _unit(vectors)
         self.graph = SmallWorld(self.exact.astype(np.float32))
+        self.audit(self.exact, 1)
 
-    def links(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(query, member) pairs whose cosine in double precision reaches the limit."""
-        exact = _unit(vectors)
-        quick = exact.astype(np.float32)
-        audits = np.unique(np.linspace(0, len(exact) - 1, AUDITS).astype(int))
-        true = [np.flatnonzero(self.exact @ exact[q] >= self.least) for q in audits]
-        while self.beam < len(self.ids):
-            found = [len(np.intersect1d(t, self.graph.within(quick[q], self.least - 1e-5, self.beam))) for q, t in zip(audits, true)]
-            if sum(found) >= RECALL * sum(map(len, true)):
-                break
+    def audit(self, exact: np.ndarray, trivial: int = 0) -> None:
+        """Widen the beam until every audited vector finds its links.
+
+        Vectors with more than ``trivial`` links are audited first: a member's link to itself proves little.
+        """
+        some = exact[_spaced(len(exact), CANDIDATES)]
+        true = self._compared(some)
+        linked = [k for k, t in enumerate(true) if len(t) > trivial] or [k for k, t in enumerate(true) if len(t)]
+        audited = [(some[linked[k]].astype(np.float32), true[linked[k]]) for k in _spaced(len(linked), AUDITS)]
+        while self._searches() and not all(len(np.intersect1d(t, self._walk(q))) >= RECALL * len(t) for q, t in audited):
             self.beam *= 2
-        hits = [self.graph.within(q, self.least - 1e-5, self.beam) for q in quick]
+
+    def _searches(self) -> bool:
+        """Whether the graph is searched; otherwise vectors are compared with the whole shard."""
+        return self.beam < min(len(self.ids), WIDEST)
+
+    def _walk(self, query: np.ndarray) -> np.ndarray:
+        return self.graph.within(query, self.least - 1e-5, self.beam)
+
+    def _compared(self, exact: np.ndarray) -> list[np.ndarray]:
+        """For each vector, all members that are close enough, or short of it by a rounding error."""
+        return [np.flatnonzero(row) for at in range(0, len(exact), BLOCK) for row in exact[at : at + BLOCK] @ self.exact.T >= self.least - 1e-12]
+
+    def links(self, exact: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(query, member) pairs of unit vectors whose cosine in double precision reaches the limit."""
+        hits = [self._walk(q) for q in exact.astype(np.float32)] if self._searches() else self._compared(exact)
         query, member = np.repeat(np.arange(len(hits)), [len(h) for h in hits]), np.concatenate(hits)
         keep = np.zeros(len(query), bool)
         for at in range(0, len(query), 1 << 16):
@@ -140,6 +162,11 @@ class Shard:
         return query[keep], member[keep]
 
 
+def _spaced(n: int, most: int) -> np.ndarray:
+    """At most ``most`` positions, evenly spread over ``n``."""
+    return np.unique(np.linspace(0, n - 1, min(n, most)).astype(int))
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     vectors = vectors.astype(np.float64)
     vectors /= np.abs(vectors).max(axis=1, keepdims=True)
@@ -210,7 +237,9 @@ def linked_embeddings(rows: DataFrame, least: float = 0.98, shard_rows: int = SH
             if not guest:
                 members.append((ids, copies, vectors))
             elif shard is not None:
-                query, member = shard.links(vectors)
+                guests = _unit(vectors)
+                shard.audit(guests)
+                query, member = shard.links(guests)
                 both = np.concatenate((shard.ids, ids)), np.concatenate((shard.copies, copies))
                 yield _report(*both, member, query + len(shard.ids))
 

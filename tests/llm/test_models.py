@@ -9,7 +9,7 @@ import random
 import numpy as np
 import pytest
 
-from revlens.llm.embedding_links import linked_embeddings
+from revlens.llm.embedding_links import Shard, SmallWorld, linked_embeddings
 from revlens.llm.quality import score_quality
 from revlens.llm.web_archive import CaptureIndex, archive_pages, read_records, url_key, write_archives
 
@@ -60,6 +60,29 @@ def test_embedding_links_match_all_pairs(spark, monkeypatch, shard_rows, guest_s
     assert linked_embeddings(df.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("enough", [64, 10**9])
+def test_links_that_a_narrow_beam_misses_are_found(monkeypatch, enough):
+    walk = SmallWorld.within
+
+    def within(self, query, least, beam):
+        """Finds small groups with a wide beam only, or never."""
+        found = walk(self, query, least, beam)
+        return found if beam >= enough or len(found) > 50 else found[:0]
+
+    monkeypatch.setattr(SmallWorld, "within", within)
+    rng = np.random.default_rng(3)
+    centres = np.repeat(rng.normal(size=(51, 32)), [400, *[2] * 50], axis=0)
+    members = centres + rng.normal(size=centres.shape) * 0.02
+    members /= np.linalg.norm(members, axis=1, keepdims=True)
+    guests = rng.normal(size=(200, 32))
+    guests[1] = members[450]
+    guests /= np.linalg.norm(guests, axis=1, keepdims=True)
+    for vectors in (members, guests):
+        shard = Shard(np.arange(500), np.ones(500, int), members, 0.98)
+        expected = set(zip(*(x.tolist() for x in np.nonzero(vectors @ members.T >= 0.98))))
+        assert set(zip(*(x.tolist() for x in shard.links(vectors)))) == expected
+
+
 PAGES = [
     (1, "http://www.Example.com/a?q=1", "<p>one</p>"), (2, "https://www.example.com/a?q=1", "<p>one</p>"), (3, None, "ü" * 50_000),
     (4, "http://b.org", None), (5, "http://b.org", ""), (6, "not a url\nat all", "x"), (7, "http://[bad", "y\r\n\r\nz"),
