@@ -82,11 +82,12 @@ class AlignedSuffixes:
         order = np.arange(len(self.group))
         common = np.zeros(len(order), np.int64)
         for column in range(self.width - 1, -1, -1):
-            key = self.group[order] * 256 + self.columns[column][order]
+            real = (self.begin[order] <= column) & (column < self.end[order])
+            # Padding is a symbol of its own, before a NUL byte.
+            key = self.group[order] * 257 + (self.columns[column][order] + np.int64(1)) * real
             moved = np.argsort(key, kind="stable")
-            key, order = key[moved], order[moved]
+            key, order, real = key[moved], order[moved], real[moved]
             before, here = moved[:-1], moved[1:]
-            real = (self.begin[order] <= column) & (column < self.end[order])
             same = np.flatnonzero((key[1:] == key[:-1]) & real[1:] & real[:-1])
             low, high = before[same] + 1, here[same]
             shared = common[high]

@@ -6,6 +6,7 @@ import hashlib
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -105,6 +106,13 @@ def test_repeated_passages_match_all_windows(spark, slice_rows):
     assert {r.doc_id: (r.n_bytes, sum(x.stop - x.start for x in r.removed), bytes(r.kept)) for r in got} == expected
 
 
+def test_passages_that_end_in_nul_bytes_are_repeated():
+    text = bytes(random.Random(7).choices(range(97, 123), k=71))
+    data = [text + bytes(9), text, text + bytes(9)]  # made-up segments; the padding of the second looks like NUL bytes
+    twice, _ = repeated_passages.AlignedSuffixes(data, np.zeros(3, int), np.zeros(3, int), 80).repeats()
+    assert twice.any(axis=1).tolist() == [True, False, True]
+
+
 def test_long_texts_are_anchored_alike_in_any_chunk(monkeypatch):
     rng = random.Random(2)
     text = bytes(rng.choices(range(256), k=5000))
