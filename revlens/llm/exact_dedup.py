@@ -63,7 +63,7 @@ def exact_duplicates(docs: DataFrame, salts: int = 16) -> DataFrame:
     ``docs`` needs ``doc_id`` (unique) and ``text``; other columns are ignored.
     Returns one row for each document: ``doc_id``, ``keep_id`` (the largest
     doc_id of its group), ``group_size``, ``kept`` and ``text_sha256`` of the
-    lower-cased text. A null text equals an empty one. Rows without a doc_id are
+    lower-cased text. Texts are compared as bytes, valid UTF-8 or not. A null text equals an empty one. Rows without a doc_id are
     left out; a row that repeats a document is returned again and counts again.
     An empty table gives an empty result.
     """
@@ -72,7 +72,9 @@ def exact_duplicates(docs: DataFrame, salts: int = 16) -> DataFrame:
     # At most one winner of a text comes from each task, or from each LOCAL_BYTES of a long one.
     shared = F.count("*").over(Window.partitionBy("digest")) > 1
     winners = local.where("n is not null").groupBy("digest", "local_id").agg(F.sum("n").alias("n")).withColumn("shared", shared)
-    lowered = F.translate(F.coalesce("text", F.lit("")), _UPPER, _UPPER.lower())
+    # Read as Latin-1, every byte is one character, so bytes that are no valid UTF-8 stay as they are.
+    letters = F.decode(F.coalesce(F.col("text").cast("binary"), F.lit(b"")), "ISO-8859-1")
+    lowered = F.encode(F.translate(letters, _UPPER, _UPPER.lower()), "ISO-8859-1")
     met = (
         texts.join(winners.where("shared"), F.col("doc_id") == F.col("local_id"))
         .select("digest", "local_id", "n", lowered.alias("text"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm.tokenization import byte_bpe
+from revlens.llm.tokenization import byte_bpe, readable
 from revlens.streaming.changelog import append_changes, committed_folders
 
 KEYS = ["source", "lang", "tokenizer"]
@@ -29,7 +29,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, tokenizer: str) -> DataFr
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_bpe(tokenizer_file)
         for batch in batches:
-            n = np.fromiter((len(encoder.encode(t.as_py() or "")) for t in batch.column(3)), np.int64, batch.num_rows)
+            n = np.fromiter((len(encoder.encode(readable(t.as_py()))) for t in batch.column(3).cast(pa.binary())), np.int64, batch.num_rows)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:3], pa.array([tokenizer] * batch.num_rows, pa.string()), pa.array(n)],
                 ["doc_id", "source", "lang", "tokenizer", "tokens"],

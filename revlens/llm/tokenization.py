@@ -58,11 +58,17 @@ def byte_bpe(path: str) -> ByteBpe:
     return ByteBpe(path)
 
 
+def readable(text: bytes | None) -> str:
+    """The text to encode: null is empty, and what is no valid UTF-8 becomes U+FFFD."""
+    return (text or b"").decode("utf-8", "replace")
+
+
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     """Ids of every document followed by ``end_id``, written to the shared work folder.
 
     ``docs`` needs ``doc_id``, ``source`` and ``text``; a null text is empty and so has the
-    end id only. ``tokenizer_file`` must be readable on every executor. Returns ``doc_id``,
+    end id only; bytes that are no valid UTF-8 count as U+FFFD. Repeated rows and rows without
+    a doc_id are documents like any other. ``tokenizer_file`` must be readable on every executor. Returns ``doc_id``,
     ``source``, ``n_tokens``, ``ids`` (little-endian unsigned 32-bit) and the document's place
     among those of its source: the writing task ``part`` and the tokens before it there,
     ``part_start``.
@@ -73,8 +79,8 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
         end = np.array([end_id], "<u4")
         for batch in batches:
             ids, counts, starts = [], [], []
-            for source, text in zip(batch.column(1).to_pylist(), batch.column(2)):
-                found = np.concatenate((encoder.encode(text.as_py() or ""), end)).astype("<u4")
+            for source, text in zip(batch.column(1).to_pylist(), batch.column(2).cast(pa.binary())):
+                found = np.concatenate((encoder.encode(readable(text.as_py())), end)).astype("<u4")
                 starts.append(sent.get(source, 0))
                 sent[source] = starts[-1] + len(found)
                 counts.append(len(found))

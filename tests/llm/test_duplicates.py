@@ -86,6 +86,16 @@ def test_repeated_rows_of_a_document_stay_together(spark):
     assert sorted(tuple(r)[:4] for r in got) == [(1, 2, 3, False), (1, 2, 3, False), (2, 2, 3, True), (3, 3, 1, True)]
 
 
+def test_bytes_that_are_no_valid_utf8_lose_no_document(spark):
+    """Made-up damaged texts: a lone 0xFF byte between letters."""
+    docs = spark.range(8).selectExpr("id as doc_id", "cast(if(id % 2 = 0, X'4142FF43', X'6162FF63') as string) as text")
+    digest = hashlib.sha256(b"ab\xffc").hexdigest()
+    got = sorted(tuple(r) for r in exact_duplicates(docs.repartition(4)).collect())
+    assert got == [(i, 7, 8, i == 7, digest) for i in range(8)]
+    assert {r.component_id for r in near_duplicates(docs).collect()} == {0}
+    assert {(r.doc_id, r.n_bytes) for r in remove_repeated_passages(docs).collect()} == {(i, 4) for i in range(8)}
+
+
 @pytest.mark.parametrize("slice_rows", [32768, 2])
 def test_repeated_passages_match_all_windows(spark, slice_rows):
     rng, length = random.Random(4), 80

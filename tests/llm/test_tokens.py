@@ -117,6 +117,19 @@ def test_long_white_space_is_encoded():
     assert len(byte_bpe(VOCABULARY).encode(" " * 2_000_000)) > 0
 
 
+def test_damaged_text_is_encoded_with_replacement_characters(spark):
+    """A made-up text with a lone 0xFF byte; its tokens are those of the readable rest and U+FFFD."""
+    docs = spark.range(1).selectExpr("id as doc_id", "cast(X'4142FF43' as string) as text", "'s' as source", "'en' as lang")
+    n = len(byte_bpe(VOCABULARY).encode("AB\ufffdC"))
+    assert count_tokens(docs, VOCABULARY, "v1").first().tokens == n
+    assert pack_mixture(docs, VOCABULARY, END).first().doc_tokens == n + 1
+    assert packed_matrices(docs, VOCABULARY, END).first().cu_seqlens == [0, n + 1]
+
+
+def test_token_counts_are_those_of_the_vocabulary(docs, ids):
+    assert {r.doc_id: r.tokens + 1 for r in count_tokens(docs, VOCABULARY, "v1").collect()} == {i: len(x) for i, x in ids.items()}
+
+
 def test_totals_follow_inserts_deletes_and_revisions(spark, docs, tmp_path):
     counts = count_tokens(docs.dropDuplicates(["doc_id"]), VOCABULARY, "v1").cache()
     table = TokenTotals(spark, str(tmp_path / "totals"))
