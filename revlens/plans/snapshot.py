@@ -21,7 +21,8 @@ from revlens.plans.workspace import new_work_dir
 _VERSION = re.compile(r"^version=(\d+)-\w+$")
 
 
-def _committed_versions(spark: SparkSession, snapshot_dir: str) -> dict[int, str]:
+def committed_versions(spark: SparkSession, snapshot_dir: str) -> dict[int, str]:
+    """Version number -> folder of every committed ``version=<n>-<attempt>``."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     pattern = jvm.org.apache.hadoop.fs.Path(f"{snapshot_dir.rstrip('/')}/version=*/_SUCCESS")
@@ -37,14 +38,14 @@ def _committed_versions(spark: SparkSession, snapshot_dir: str) -> dict[int, str
 
 def current_deals(spark: SparkSession, snapshot_dir: str) -> DataFrame | None:
     """The newest committed snapshot, or None before the first merge."""
-    versions = _committed_versions(spark, snapshot_dir)
+    versions = committed_versions(spark, snapshot_dir)
     return spark.read.parquet(versions[max(versions)]) if versions else None
 
 
 def merge_export(spark: SparkSession, data_dir: str, snapshot_dir: str) -> DataFrame:
     """Merge the cleaned CRM export of ``data_dir`` into the snapshot; returns
     the new version as written."""
-    versions = _committed_versions(spark, snapshot_dir)
+    versions = committed_versions(spark, snapshot_dir)
     version = max(versions) + 1 if versions else 1
     current = spark.read.parquet(versions[max(versions)]) if versions else None
     merged = merge_deals(current, T.deals(spark, data_dir), version)
