@@ -96,6 +96,17 @@ def to_money(x: Column | str) -> Column:
     return _col(x).cast(MONEY_TYPE)
 
 
+def money_times(amount: Column, copies: Column) -> Column:
+    """A money decimal times a count, with all eight decimals.
+
+    Spark's own product of so wide a decimal keeps only six. Whole units and the
+    fraction are therefore multiplied apart. A product of 1e29 or more fails the query.
+    """
+    n = copies.cast("decimal(9,0)")
+    fraction = F.pmod(amount, F.lit(1).cast("decimal(1,0)"))
+    return (F.floor(amount) * n).cast("decimal(29,0)") + fraction * n
+
+
 def money_sum(x: Column | str) -> Column:
     """Order-independent sum of money, returned as double."""
     return F.sum(to_money(x)).cast("double")

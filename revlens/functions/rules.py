@@ -6,6 +6,7 @@ to price a different plan.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -47,20 +48,19 @@ class CommissionPlan:
         """Product type -> full rate: as stated, else base plus modifier."""
         return dict(self.product_rates) or {product: self.base_rate + mod for product, mod in self.product_modifiers}
 
-    def rate(self, product_type: Column) -> Column:
-        """Commission rate for a ProductType column (exact string match)."""
-        expr = F.lit(self.base_rate)
-        for product, rate in reversed(list(self.rates().items())):
-            expr = F.when(product_type == F.lit(product), F.lit(rate)).otherwise(expr)
-        return expr
+    def price_list(self) -> list[tuple[str, tuple[str, ...]]]:
+        """Every rate a payment can earn, as SQL over the payment's own columns, with
+        the product types that earn it; the last entry also prices all other products.
+        """
+        rates = self.rates()
+        distinct = sorted(set(rates.values()) - {self.base_rate}) + [self.base_rate]
+        return [(double_sql(r), tuple(p for p, rate in rates.items() if rate == r)) for r in distinct]
 
     def rate_sql(self, product_type: str) -> str:
-        """SQL text of :meth:`rate` for the SQL expression ``product_type``."""
-        branches = " ".join(
-            f"WHEN ({product_type}) = {_string_sql(product)} THEN {double_sql(rate)}"
-            for product, rate in self.rates().items()
-        )
-        return f"CASE {branches} ELSE {double_sql(self.base_rate)} END"
+        """SQL text of the rate a payment earns, given the SQL expression ``product_type``."""
+        *listed, (other, _) = self.price_list()
+        branches = " ".join(f"WHEN ({product_type}) IN ({', '.join(map(_string_sql, names))}) THEN {rate}" for rate, names in listed)
+        return f"CASE {branches} ELSE {other} END" if listed else other
 
     def base_commission(self, amount: str, product_type: str) -> Column:
         """Commission of one payment: ``round_cents(amount * rate)``.
@@ -86,7 +86,60 @@ class CommissionPlan:
         return F.expr(round_cents_sql(bonus))
 
 
+@dataclass(frozen=True)
+class DatedRate:
+    """A commission rate that holds from its first day, until the product's next rate.
+
+    ``product`` None stands for every product type that no entry names; ``since`` None
+    is the beginning of time.
+    """
+
+    product: str | None
+    since: dt.date | None
+    rate: float
+
+
+@dataclass(frozen=True)
+class DatedCommissionPlan(CommissionPlan):
+    """A plan whose rates change over time: a payment earns the rate in force on its day.
+
+    Every product named, and None, needs a rate from the beginning of time. The order of
+    the list does not matter. The tier bonus is that of the undated plan.
+    """
+
+    dated_rates: tuple[DatedRate, ...] = ()
+
+    def __post_init__(self):
+        listed = [(r.product, r.since) for r in self.dated_rates]
+        if len(set(listed)) < len(listed):
+            raise ValueError("a product has two rates from the same day")
+        for product in {None, *(p for p, _ in listed)}:
+            if (product, None) not in listed:
+                raise ValueError(f"no rate from the beginning of time for {product or 'other products'}")
+
+    def _in_force(self, product: str | None) -> str:
+        """SQL of the product's rate on the day in column PaymentDate."""
+        mine = [r for r in self.dated_rates if r.product == product]
+        first = next(r.rate for r in mine if r.since is None)
+        later = sorted((r for r in mine if r.since is not None), key=lambda r: r.since, reverse=True)
+        branches = " ".join(f"WHEN PaymentDate >= DATE'{r.since:%Y-%m-%d}' THEN {double_sql(r.rate)}" for r in later)
+        return f"CASE {branches} ELSE {double_sql(first)} END" if later else double_sql(first)
+
+    def price_list(self) -> list[tuple[str, tuple[str, ...]]]:
+        named = sorted({r.product for r in self.dated_rates} - {None})
+        return [*((self._in_force(p), (p,)) for p in named), (self._in_force(None), ())]
+
+
 DEFAULT_PLAN = CommissionPlan()
+#: The default rates, then a higher one for software from 2025 and a lower one for hardware from July 2025.
+DATED_PLAN = DatedCommissionPlan(
+    dated_rates=(
+        DatedRate(None, None, DEFAULT_PLAN.base_rate),
+        *(DatedRate(product, None, rate) for product, rate in DEFAULT_PLAN.rates().items()),
+        DatedRate("SaaS License", dt.date(2025, 1, 1), 0.08),
+        DatedRate("Hardware", dt.date(2025, 7, 1), 0.02),
+    )
+)
 PROPOSED_PLAN = CommissionPlan(
     product_rates=(("SaaS License", 0.08), ("Hardware", 0.02)), tier1_threshold=40000.0, tier2_threshold=120000.0
 )

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.dates import quarter_end_of_index, quarter_index
-from revlens.functions.money import MONEY_TYPE, cents_to_money, cents_value, double_sql, money_sum, to_money
+from revlens.functions.money import MONEY_TYPE, cents_to_money, cents_value, money_sum, to_money
 from revlens.functions.rules import DEFAULT_PLAN, CommissionPlan
 from revlens.operators.reconciliation import (
     REFUNDED,
@@ -40,6 +40,8 @@ REPORT_COLUMNS = [
 ]
 REP_QUARTER = ["OwnerName", "PaymentDate"]
 DEFAULT_CUTOFF = dt.date(2025, 9, 30)
+#: Quarter index of undated refunds: they count from the start.
+UNDATED_QUARTER = 0
 
 
 def _zero_money():
@@ -54,7 +56,7 @@ def payment_quarter_sums(
     One row per deal ID named by payments and payment quarter (``Quarter``, a
     :func:`~revlens.functions.dates.quarter_index`; null for undated rows): ``Paid, Payments`` over succeeded rows, ``Refunded,
     Refunds`` over refunds, and ``base_<i>``, the succeeded rows' rounded base
-    commission in whole cents at each possible rate (:func:`plan_rates`),
+    commission in whole cents at each entry of the plan's price list,
     because the deal's product is not known yet. Money sums are exact
     (decimal amounts, whole cents) and may be null when no row contributes. The aggregate combines map-side, so it also runs as a
     streaming aggregation whose state is one row per deal and quarter.
@@ -63,19 +65,20 @@ def payment_quarter_sums(
     """
     paid = F.col("Status") == F.lit(SUCCEEDED)
     refund = F.col("Status") == F.lit(REFUNDED)
-    rates = plan_rates(plan)
-    # Each row's money and base commissions are computed once, before the aggregate.
-    rows = payments.filter(
+    prices = [rate for rate, _ in plan.price_list()]
+    # Each row's rates, money and base commissions are computed once, before the aggregate.
+    priced = payments.filter(
         F.col("ExtractedOppID").isNotNull() & F.col("Status").isin(SUCCEEDED, REFUNDED)
-    ).select(
+    ).withColumns({f"rate_{i}": F.expr(rate) for i, rate in enumerate(prices)})
+    rows = priced.select(
         "ExtractedOppID",
         quarter_index("PaymentDate").alias("Quarter"),
         *extra_keys,
         "Status",
         to_money("Amount").alias("Money"),
         *[
-            F.when(paid, cents_value(f"Amount * {double_sql(r)}")).alias(f"cents_{i}")
-            for i, r in enumerate(rates)
+            F.when(paid, cents_value(f"Amount * rate_{i}")).alias(f"cents_{i}")
+            for i in range(len(prices))
         ],
     )
     return rows.groupBy("ExtractedOppID", "Quarter", *extra_keys).agg(
@@ -83,15 +86,10 @@ def payment_quarter_sums(
         F.count_if(paid).alias("Payments"),
         F.sum(F.when(refund, F.col("Money"))).alias("Refunded"),
         F.count_if(refund).alias("Refunds"),
-        *[F.sum(f"cents_{i}").alias(f"base_{i}") for i in range(len(rates))],
+        *[F.sum(f"cents_{i}").alias(f"base_{i}") for i in range(len(prices))],
     )
 
 
-def plan_rates(plan: CommissionPlan) -> list[float]:
-    """The distinct commission rates a payment can get, in a fixed order."""
-    return sorted(set(plan.rates().values()) | {plan.base_rate})
-
-
 def ledger_from_sums(
     sums: DataFrame,
     deals: DataFrame,
@@ -105,23 +103,24 @@ def ledger_from_sums(
     "as of a cutoff" and "now"); they are kept and the refund flag is taken
     within each version.
     """
-    rates = plan_rates(plan)
-    # The flag is taken over the deal's sums before the join: a handful of rows
+    # The first refund is found over the deal's sums before the join: a handful of rows
     # per deal (one per quarter), however often the CRM export repeats the deal.
-    flag = F.max(F.col("Refunds") > 0).over(Window.partitionBy("ExtractedOppID", *extra_keys))
-    flagged = sums.withColumn("DealHasRefund", flag)
+    refunded = F.when(F.col("Refunds") > 0, F.coalesce("Quarter", F.lit(UNDATED_QUARTER)))
+    flagged = sums.withColumn("RefundedIn", F.min(refunded).over(Window.partitionBy("ExtractedOppID", *extra_keys)))
     deal_side = won_deals(deals).select("OpportunityID", "OwnerName", "ProductType")
     joined = flagged.join(
         deal_side, flagged["ExtractedOppID"] == deal_side["OpportunityID"], "inner"
     )
-    rate = plan.rate(F.col("ProductType"))
-    base_cents = F.col(f"base_{len(rates) - 1}")
-    for i, r in enumerate(rates):
-        base_cents = F.when(rate == F.lit(r), F.col(f"base_{i}")).otherwise(base_cents)
+    *listed, _ = plan.price_list()
+    base_cents = F.col(f"base_{len(listed)}")
+    for i, (_, products) in enumerate(listed):
+        base_cents = F.when(F.col("ProductType").isin(*products), F.col(f"base_{i}")).otherwise(base_cents)
     base = cents_to_money(base_cents)
     ledger = joined.select(
         "OpportunityID",
         "OwnerName",
+        "ProductType",
+        "Quarter",
         quarter_end_of_index("Quarter").alias("PaymentDate"),
         *extra_keys,
         F.coalesce(F.col("Paid"), _zero_money()).alias("Paid"),
@@ -129,7 +128,8 @@ def ledger_from_sums(
         F.col("Payments"),
         F.coalesce(F.col("Refunded"), _zero_money()).alias("Refunded"),
         F.col("Refunds"),
-        F.col("DealHasRefund"),
+        F.col("RefundedIn"),
+        F.col("RefundedIn").isNotNull().alias("DealHasRefund"),
     )
     return ledger.withColumn(
         "Clawed", F.when(F.col("DealHasRefund"), F.col("Base")).otherwise(_zero_money())
@@ -141,10 +141,10 @@ def deal_quarter_ledger(
 ) -> DataFrame:
     """One row per won deal row and payment quarter with matched payments or refunds.
 
-    Columns: ``OpportunityID, OwnerName, PaymentDate`` (quarter end, may be
-    null), ``Paid, Base, Payments`` over succeeded payments, ``Refunded,
-    Refunds`` over refunds, ``DealHasRefund`` (any refund names the deal, in
-    any quarter) and ``Clawed`` (Base when flagged). Money columns are exact
+    Columns: ``OpportunityID, OwnerName, ProductType, Quarter`` (a quarter index) and
+    ``PaymentDate`` (its last day; both null for undated rows), ``Paid, Base, Payments`` over succeeded payments, ``Refunded,
+    Refunds`` over refunds, ``RefundedIn`` (the quarter index of the deal's first refund),
+    ``DealHasRefund`` (any refund names the deal, in any quarter) and ``Clawed`` (Base when flagged). Money columns are exact
     decimals. Repeated deal rows each get their own ledger rows, so sums
     multiply exactly as a row-level join would.
     """
@@ -361,6 +361,61 @@ def commission_restatements(
     )
 
 
+def commission_subtotals(payments: DataFrame, deals: DataFrame, plan: CommissionPlan = DEFAULT_PLAN) -> DataFrame:
+    """Paid cash, base commission and clawback by rep, product and quarter, with every subtotal.
+
+    One row for each group of each of the eight levels. ``Level`` names the columns that
+    the row is grouped by, joined with a comma, and is empty for the grand total; it tells
+    the group of deals without a product from a subtotal over all products. The levels are
+    built from one row per rep, product and quarter, so no payment is counted eight times.
+    """
+    keys = ["OwnerName", "ProductType", "Quarter"]
+    ledger = deal_quarter_ledger(payments, deals, plan)
+    ledger = ledger.filter("Payments > 0 AND OwnerName IS NOT NULL AND PaymentDate IS NOT NULL")
+    finest = ledger.groupBy("OwnerName", "ProductType", F.col("PaymentDate").alias("Quarter")).agg(
+        *[F.sum(c).alias(c) for c in ("Paid", "Base", "Clawed")]
+    )
+    level = F.array_join(F.array_compact(F.array(*[F.when(F.grouping(k) == 0, F.lit(k)) for k in keys])), ",")
+    return (
+        finest.cube(*keys)
+        .agg(level.alias("Level"), *[F.sum(c).cast("double").alias(c) for c in ("Paid", "Base", "Clawed")])
+        .select("Level", *keys, "Paid", "Base", "Clawed")
+    )
+
+
+def commission_payouts(payments: DataFrame, deals: DataFrame, plan: CommissionPlan = DEFAULT_PLAN) -> DataFrame:
+    """What each rep is paid at every quarter's end, later refunds taken back from the next payout.
+
+    ``Earned`` is the quarter's commission in the statement of its last day. A refund that
+    comes in a later quarter claws back commission that was already paid out; it is taken
+    from the payout of the refund's quarter, as ``Adjustment``. Payouts never change later,
+    and up to any quarter's end they add up to that day's statement. Quarters without
+    either leave no row.
+
+    A deal's commission is clawed back when its first refund comes, so one pass over the
+    deal-quarter ledger gives both parts, without a statement for every quarter.
+    """
+    ledger = deal_quarter_ledger(payments, deals, plan).filter(
+        "Payments > 0 AND OwnerName IS NOT NULL AND PaymentDate IS NOT NULL"
+    )
+    late = F.col("RefundedIn") > F.col("Quarter")
+    on_time = ledger.withColumn("DealHasRefund", F.col("DealHasRefund") & ~late).withColumn(
+        "Clawed", F.when(F.col("DealHasRefund"), F.col("Base")).otherwise(_zero_money())
+    )
+    earned = statement_from_ledger(on_time, plan).select(
+        "OwnerName", F.col("PaymentDate").alias("PayoutDate"), to_money("FinalCommission").alias("Earned"), _zero_money().alias("Adjustment")
+    )
+    taken_back = ledger.filter(late).select(
+        "OwnerName", quarter_end_of_index("RefundedIn").alias("PayoutDate"), _zero_money().alias("Earned"), (-F.col("Base")).alias("Adjustment")
+    )
+    both = earned.unionByName(taken_back).groupBy("OwnerName", "PayoutDate").agg(F.sum("Earned").alias("Earned"), F.sum("Adjustment").alias("Adjustment"))
+    return both.filter("Earned <> 0 OR Adjustment <> 0").select(
+        "OwnerName", "PayoutDate",
+        *[F.round(c, 2).cast("double").alias(name) for name, c in (
+            ("Earned", F.col("Earned")), ("Adjustment", F.col("Adjustment")), ("Payout", F.col("Earned") + F.col("Adjustment")))],
+    )
+
+
 def commission_overpayments(
     payments: DataFrame, deals: DataFrame, payments_once: DataFrame, plan: CommissionPlan = DEFAULT_PLAN
 ) -> DataFrame:

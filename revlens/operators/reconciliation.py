@@ -24,7 +24,7 @@ from revlens.functions.dates import (
     quarter_label_of_index,
 )
 from revlens.functions.ids import extract_opportunity_id
-from revlens.functions.money import round_ratio, to_money
+from revlens.functions.money import money_times, round_ratio, to_money
 from revlens.functions.rules import DEFAULT_PLAN, CommissionPlan
 
 WON_STAGE = "Closed Won"
@@ -222,7 +222,7 @@ def reconciliation_by_quarter(payments: DataFrame, deals: DataFrame) -> DataFram
     return j.groupBy(quarter_end_of_index("Quarter").alias("PaymentDate")).agg(
         F.sum(F.col("n") * F.greatest(c, F.lit(1))).cast("long").alias("Rows"),
         F.coalesce(F.sum(F.when(matched, F.col("n") * c)), F.lit(0)).cast("long").alias("Matched"),
-        F.coalesce(F.sum(F.when(matched, F.col("amount") * c)), F.lit(0)).cast("double").alias("MatchedAmount"),
+        F.coalesce(F.sum(F.when(matched, money_times(F.col("amount"), c))), F.lit(0)).cast("double").alias("MatchedAmount"),
         F.coalesce(F.sum(F.when(~matched, F.col("amount"))), F.lit(0)).cast("double").alias("UnmatchedAmount"),
     )
 
@@ -244,7 +244,7 @@ def payments_per_deal(payments: DataFrame, deals: DataFrame) -> DataFrame:
         F.col("Label").isNotNull(), F.struct("Label", (F.col("n") * F.col("Copies")).alias("k"))
     )
     grouped = j.groupBy("OpportunityID").agg(
-        F.sum(F.col("amount") * F.col("Copies")).cast("double").alias("TotalPaid"),
+        F.sum(money_times(F.col("amount"), F.col("Copies"))).cast("double").alias("TotalPaid"),
         F.min("MinOwner").alias("OwnerName"),
         F.array_sort(F.collect_list(entry)).alias("labels"),
     )

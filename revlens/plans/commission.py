@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.functions.rules import PROPOSED_PLAN, CommissionPlan
+from revlens.functions.rules import DATED_PLAN, PROPOSED_PLAN, CommissionPlan, DatedCommissionPlan
 from revlens.operators import commissions as C
 from revlens.operators import reconciliation as R
 from revlens.operators.cleaning import clean_payments
@@ -52,6 +52,21 @@ def commission_as_of(
     return C.commission_as_of(T.payments(spark, data_dir), T.deals(spark, data_dir), cutoff)
 
 
+def commission_by_dated_rates(spark: SparkSession, data_dir: str, plan: DatedCommissionPlan = DATED_PLAN) -> DataFrame:
+    """The commission statement when every payment earns the rate in force on its day."""
+    return C.commission_report(T.payments(spark, data_dir), T.deals(spark, data_dir), plan)
+
+
+def commission_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commission cost by rep, product and quarter with every subtotal and the grand total."""
+    return C.commission_subtotals(T.payments(spark, data_dir), T.deals(spark, data_dir))
+
+
+def commission_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each rep is paid per quarter, later refunds taken back from the next payout."""
+    return C.commission_payouts(T.payments(spark, data_dir), T.deals(spark, data_dir))
+
+
 def commission_overpayments(spark: SparkSession, data_dir: str) -> DataFrame:
     """What replayed payments and repeated deal rows add to each rep's commission."""
     once = clean_payments(T.raw_table(spark, data_dir, "finance_payments").distinct())

@@ -56,6 +56,15 @@ def payment_reconciliation_streaming(spark: SparkSession, data_dir: str) -> Data
     return spark.read.parquet(f"{work}/reconciled")
 
 
+def refund_touches_streaming(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
+    """Refunds linked to their deal's recent touches, both read as streams."""
+    work = new_work_dir(spark, "refund_touches_streaming")
+    payments, fmt = _landing(spark, data_dir, "finance_payments")
+    touches, _ = _landing(spark, data_dir, "marketing_touches")
+    _run(J.start_refund_touch_links(spark, payments, touches, f"{work}/links", f"{work}/checkpoint", days, fmt=fmt))
+    return spark.read.parquet(f"{work}/links")
+
+
 def lead_scores_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lead scores kept current by the streaming job."""
     work = new_work_dir(spark, "lead_scores_streaming")

@@ -17,9 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 from revlens.functions.money import MONEY_TYPE, cost_per_click, to_money
 from revlens.functions.rules import DEFAULT_PLAN, DEFAULT_SCORING, CommissionPlan
 from revlens.operators import commissions as C
-from revlens.operators.cleaning import clean_ad_spend, clean_payments, clean_touches
+from revlens.operators.cleaning import MISSING_OPPORTUNITY, clean_ad_spend, clean_payments, clean_touches
 from revlens.operators.leads import lead_activity, lead_scores
-from revlens.operators.reconciliation import reconcile, won_deals
+from revlens.operators.reconciliation import reconcile, refunded_payments, won_deals
 from revlens.streaming.changelog import append_and_compact, current_rows
 from revlens.streaming.sources import stream_export
 
@@ -72,6 +72,39 @@ def start_payment_reconciliation(
     return _start(writer, checkpoint, trigger)
 
 
+def start_refund_touch_links(
+    spark: SparkSession, payments_source: str, touches_source: str, target: str, checkpoint: str,
+    days: int = 90, max_delay: str | None = None, spread: int = 8,
+    trigger: dict | None = None, max_files_per_trigger: int | None = None, fmt: str = "parquet",
+) -> StreamingQuery:
+    """Link refunds to their deal's marketing touches of the last ``days`` days, as both stream in.
+
+    Either side may come first; both are kept in the join's state, so no link is lost to a
+    late row. The state then grows with the input. With ``max_delay`` (such as ``"30
+    days"``) Spark drops rows that can find no partner any more, and a row later than that
+    may lose its links. Each deal's touches are dealt into ``spread`` parts, which the few
+    refunds meet one by one, so that a deal with very many touches fills no single task.
+    """
+    refunds = refunded_payments(clean_payments(stream_export(spark, payments_source, "finance_payments", fmt, max_files_per_trigger)))
+    refunds = refunds.filter("ExtractedOppID IS NOT NULL AND PaymentDate IS NOT NULL")
+    touches = clean_touches(stream_export(spark, touches_source, "marketing_touches", fmt, max_files_per_trigger))
+    touches = touches.filter((F.col("AssociatedOpportunityID") != MISSING_OPPORTUNITY) & F.col("TouchpointDate").isNotNull())
+    refunds = refunds.withColumn("RefundPart", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    touches = touches.withColumn("Part", F.pmod(F.xxhash64("ContactEmail", "TouchpointDate", "CampaignSource", "ActionType"), F.lit(spread)).cast("int"))
+    same_deal = (F.col("ExtractedOppID") == F.col("AssociatedOpportunityID")) & (F.col("RefundPart") == F.col("Part"))
+    recent = F.expr(f"TouchpointDate >= PaymentDate - INTERVAL {int(days)} DAYS AND TouchpointDate < PaymentDate + INTERVAL 1 DAY")
+    if max_delay:
+        # Watermarks need an instant; the extra days keep a clock change from dropping a row too early.
+        refunds = refunds.withColumn("RefundedAt", F.col("PaymentDate").cast("timestamp")).withWatermark("RefundedAt", max_delay)
+        touches = touches.withColumn("TouchedAt", F.col("TouchpointDate").cast("timestamp")).withWatermark("TouchedAt", max_delay)
+        recent &= F.expr(f"TouchedAt >= RefundedAt - INTERVAL {int(days) + 1} DAYS AND TouchedAt < RefundedAt + INTERVAL 2 DAYS")
+    linked = refunds.join(touches, same_deal & recent).select(
+        "PaymentID", F.col("ExtractedOppID").alias("OpportunityID"), "Amount", "PaymentDate",
+        "ContactEmail", "TouchpointDate", "CampaignSource", "ActionType",
+    )
+    return _start(linked.writeStream.format("parquet").option("path", target).outputMode("append"), checkpoint, trigger)
+
+
 LEAD_ACTIVITY_SCHEMA = (
     "ContactEmail string, DemoRequested int, TrialStarted int, ContactUsFormSubmitted int, "
     "PricingPageViewed int, CaseStudyDownloaded int, WebinarAttended int, Touches bigint"
@@ -146,7 +179,7 @@ def current_campaign_spend(spark: SparkSession, target: str) -> DataFrame:
 
 
 def _sums_schema(plan: CommissionPlan) -> str:
-    bases = ", ".join(f"base_{i} double" for i in range(len(C.plan_rates(plan))))
+    bases = ", ".join(f"base_{i} double" for i in range(len(plan.price_list())))
     return (
         f"ExtractedOppID string, Quarter int, Paid {MONEY_TYPE}, Payments bigint, "
         f"Refunded {MONEY_TYPE}, Refunds bigint, {bases}"

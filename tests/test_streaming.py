@@ -13,7 +13,7 @@ from revlens.operators import commissions as C
 from revlens.operators import marketing as M
 from revlens.operators.cleaning import clean_ad_spend, clean_payments, clean_touches
 from revlens.operators.leads import lead_score_report
-from revlens.operators.reconciliation import reconcile
+from revlens.operators.reconciliation import reconcile, refunded_payments
 from revlens.plans import tables as T
 from revlens.streaming import jobs as J
 from revlens.streaming.changelog import append_changes, current_rows
@@ -153,3 +153,21 @@ def test_registered_streaming_jobs_read_csv_exports(spark, tmp_path):
     folder = str(write_fixture(tmp_path / "csv"))
     assert rows(S.lead_scores_streaming(spark, folder)) == rows(leads.lead_score_report(spark, folder))
     assert rows(S.commission_report_incremental(spark, folder)) == rows(commission.commission_report(spark, folder))
+
+
+@pytest.mark.parametrize("max_delay", [None, "4000 days"])
+def test_refund_links_do_not_depend_on_order_or_restarts(spark, sf0001, work, max_delay):
+    payments, touches = (_split_export(spark, sf0001, t, work, 3) for t in ("finance_payments", "marketing_touches"))
+    landing = work / "payments", work / "touches"
+    target, ck = str(work / "links"), str(work / "ck")
+    for batch in ((payments[:1], []), ([], touches[:2]), (payments[1:], touches[2:]), ([], [])):
+        for files, folder in zip(batch, landing):
+            _land(files, folder)
+        _run(J.start_refund_touch_links(spark, *map(str, landing), target, ck, days=200, max_delay=max_delay, spread=3, max_files_per_trigger=1))
+    refunds, seen = refunded_payments(T.payments(spark, sf0001)), T.touches(spark, sf0001)
+    days = F.datediff("PaymentDate", "TouchpointDate")
+    expected = refunds.join(seen, F.col("ExtractedOppID") == F.col("AssociatedOpportunityID")).filter((days >= 0) & (days <= 200))
+    got = rows(spark.read.parquet(target))
+    assert got and got == rows(expected.select(
+        "PaymentID", "ExtractedOppID", "Amount", "PaymentDate", "ContactEmail", "TouchpointDate", "CampaignSource", "ActionType"
+    ))
