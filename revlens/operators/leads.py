@@ -7,6 +7,8 @@ touches is combined map-side before the shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -157,3 +159,39 @@ def action_win_rates(touches: DataFrame, deals: DataFrame, scoring: LeadScoring
         .agg(F.count_if("IsWon").alias("Won"), F.count_if(~F.col("IsWon")).alias("Lost"))
         .select("ActionType", "Won", "Lost", (F.col("Won") / (F.col("Won") + F.col("Lost"))).alias("WinRate"), weight.alias("Weight"))
     )
+
+
+#: Actions that show a lead about to buy.
+HIGH_INTENT = ("Demo Requested", "Pricing Page Viewed", "Contact Us Form Submitted", "Trial Started")
+ENGAGEMENT_GAP = dt.timedelta(days=7)
+
+
+def lead_engagement_periods(touches: DataFrame, gap: dt.timedelta = ENGAGEMENT_GAP) -> DataFrame:
+    """Each lead's touches split into periods; a pause of ``gap`` or longer starts a new one.
+
+    Touches in one stretch of the calendar that is as long as the gap always belong
+    together. They are combined before the shuffle, so even an address with very many
+    touches is then a few rows, one for each such stretch.
+    """
+    stretch = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), "TouchpointDate")
+    stretch = F.floor(stretch / F.lit(gap // dt.timedelta(microseconds=1)).cast("decimal(20,0)"))
+    parts = (
+        touches.filter("ContactEmail IS NOT NULL AND TouchpointDate IS NOT NULL")
+        .groupBy("ContactEmail", stretch.alias("Stretch"))
+        .agg(
+            F.min("TouchpointDate").alias("FirstTouch"), F.max("TouchpointDate").alias("LastTouch"),
+            F.count("*").alias("Touches"), F.count_if(F.col("ActionType").isin(*HIGH_INTENT)).alias("HighIntentTouches"),
+        )
+    )
+    lead = Window.partitionBy("ContactEmail").orderBy("Stretch")
+    pause = F.col("FirstTouch") - F.lag("LastTouch").over(lead)
+    opens = F.coalesce(pause >= F.lit(gap), F.lit(True)).cast("long")
+    return (
+        parts.withColumn("Opens", opens).withColumn("Period", F.sum("Opens").over(lead))
+        .groupBy("ContactEmail", "Period")
+        .agg(
+            F.min("FirstTouch").alias("FirstTouch"), F.max("LastTouch").alias("LastTouch"),
+            F.sum("Touches").alias("Touches"), F.sum("HighIntentTouches").alias("HighIntentTouches"),
+        )
+        .drop("Period")
+    )

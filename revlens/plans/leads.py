@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.operators import approximate as A
 from revlens.operators import leads as L
 from revlens.operators import validation as V
+from revlens.operators.accounts import account_name_duplicates as account_duplicates
 from revlens.operators.modeling import learned_lead_scores
 from revlens.plans import tables as T
 
@@ -91,3 +94,13 @@ def sort_leads(spark: SparkSession, data_dir: str) -> DataFrame:
 def action_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often opportunities touched by each marketing action closed won, beside the action's score weight."""
     return L.action_win_rates(T.all_touches(spark, data_dir), T.deals(spark, data_dir))
+
+
+def lead_engagement_periods(spark: SparkSession, data_dir: str, gap: dt.timedelta = L.ENGAGEMENT_GAP) -> DataFrame:
+    """Each lead's touches split into periods of activity."""
+    return L.lead_engagement_periods(T.touches(spark, data_dir), gap)
+
+
+def account_name_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer names in the CRM that probably mean the same customer."""
+    return account_duplicates(T.deals(spark, data_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import marketing as M
+from revlens.operators import removal_effect as E
 from revlens.plans import tables as T
 
 
@@ -44,6 +45,11 @@ def multi_touch_campaign_roi(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.multi_touch_campaign_roi(T.touches(spark, data_dir), T.deals(spark, data_dir), T.ad_spend(spark, data_dir))
 
 
+def campaign_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Won revenue credited to campaigns by how many wins would be lost without each."""
+    return E.campaign_removal_effect(T.all_touches(spark, data_dir), T.deals(spark, data_dir))
+
+
 def roas_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROAS per campaign that spent money."""
     return M.roas_by_campaign(marketing_roi_report(spark, data_dir))

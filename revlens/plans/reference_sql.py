@@ -21,10 +21,10 @@ PAYMENTS_FILTER = "/* payments filter */ TRUE"
 CUTOFF_QUERIES = {"commission_as_of": "2025-09-30"}
 
 
-def _compose(prelude: str, body: str) -> str:
-    body = body.strip()
-    sep = "\n" if body.startswith(",") else "\n"
-    return f"WITH\n{prelude.strip()}{sep}{body}\n"
+def compose(body: str, prelude: str | None = None) -> str:
+    """A complete statement from a query that uses the cleaned exports."""
+    prelude = (SQL_DIR / PRELUDE).read_text() if prelude is None else prelude
+    return f"WITH\n{prelude.strip()}\n{body.strip()}\n"
 
 
 def query_sql(name: str) -> str:
@@ -36,7 +36,7 @@ def query_sql(name: str) -> str:
             PAYMENTS_FILTER,
             f"(PaymentDate IS NULL OR CAST(strptime(PaymentDate, '%Y-%m-%d') AS DATE) <= DATE '{cutoff}')",
         )
-    return _compose(prelude, (SQL_DIR / f"{name}.sql").read_text())
+    return compose((SQL_DIR / f"{name}.sql").read_text(), prelude)
 
 
 def reference_queries() -> dict[str, str]:

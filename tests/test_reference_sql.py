@@ -13,14 +13,14 @@ import math
 import duckdb
 import pytest
 
-from revlens.plans import commission, ingest, leads, marketing, reports
+from revlens.plans import commission, ingest, leads, marketing, receivables, reports, streaming
 from revlens.plans.reference_sql import reference_queries
 
 TABLES = ["crm_deals", "finance_payments", "marketing_touches", "ad_spend", "lost_deal_touches"]
-PLAN_MODULES = [ingest, commission, marketing, leads, reports]
+PLAN_MODULES = [ingest, commission, marketing, leads, receivables, reports, streaming]
 SQL = reference_queries()
-#: Queries that add up quotients, which have no exact sum.
-SHARED_OUT = {"multi_touch_campaign_roi"}
+#: Queries that add up or multiply quotients, which have no exact result.
+SHARED_OUT = {"multi_touch_campaign_roi", "time_to_first_payment"}
 
 
 def query_function(name):
