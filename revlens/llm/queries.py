@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from revlens.llm.embedding_links import linked_embeddings
 from revlens.llm.exact_dedup import exact_duplicates
+from revlens.llm.fill_in_middle import fill_in_middle, restore_documents
 from revlens.llm.mixture_packing import pack_mixture
+from revlens.llm.permutation_index import nearest_vectors
 from revlens.llm.quality import score_quality
 from revlens.llm.repeated_passages import remove_repeated_passages
 from revlens.llm.simhash import near_duplicates
 from revlens.llm.source_mixing import mix_sources
+from revlens.llm.spelling_variants import spelling_variants
 from revlens.llm.token_counts import TokenTotals, count_tokens, signed_changes
 from revlens.llm.token_matrices import packed_matrices
 from revlens.llm.web_archive import archive_pages
@@ -105,3 +108,21 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's record as read back from the archives through the capture index."""
     records = archive_pages(spark, _table(spark, data_dir, "pages"), min_revisit_bytes=0)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings to every twentieth one, searched among all."""
+    rows = _table(spark, data_dir, "embeddings")
+    return nearest_vectors(rows, rows.where("vec_id % 20 = 0"), k=20)
+
+
+def fill_in_middle_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text, with a proof that it can be restored."""
+    turned = restore_documents(fill_in_middle(_table(spark, data_dir, "documents")))
+    digests = [F.sha2(c, 256).alias(f"{c}_sha256") for c in ("output", "restored")]
+    return turned.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def word_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequent words with their probable correct spelling; one distinct word in 199 of each document is misspelt on purpose."""
+    return spelling_variants(_table(spark, data_dir, "documents"), least=5, letters=6, ratio=5, noise=199)
