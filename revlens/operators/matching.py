@@ -8,11 +8,11 @@ payment is compared with all deals:
   name, close date and amount then grade the candidate; the best-graded
   candidate wins.
 * **Account window**: the description starts with a won deal's AccountName
-  and that account has exactly one won deal closing in the 90 days before
-  the payment. Deals are first counted per account and day; a running count
-  over those days then tells how many lie in a payment's window, so no
-  payment is paired with a large account's deals. An account with several
-  deals in the window is ambiguous and yields no match.
+  and exactly one won deal of that account, closing in the 90 days before the
+  payment, is large enough for it. Only the two largest deals of each account
+  and day are kept: if the second largest in a payment's window is too small,
+  the largest is the match. No payment is paired with all deals of a large
+  account. With several deals that are large enough there is no match.
 
 A reference match is preferred to an account-window match. Repeated CRM
 rows of a deal are first collapsed to one row per OpportunityID (the row
@@ -87,7 +87,7 @@ def _day_number(ts) -> F.Column:
 
 
 def account_window_matches(payments: DataFrame, won: DataFrame, max_words: int) -> DataFrame:
-    """Payments whose account has exactly one won deal closing in the window before them.
+    """Payments for which exactly one won deal of their account, closing in the window before them, is large enough.
 
     ``max_words`` bounds the description prefixes tried as account names: the
     longest account name in words. Each payment is shuffled as its row key and
@@ -97,20 +97,26 @@ def account_window_matches(payments: DataFrame, won: DataFrame, max_words: int)
     n = F.least(F.size(words) - 1, F.lit(max_words))
     prefixes = F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda k: F.array_join(F.slice(words, 1, k), " "))
     named = payments.filter(F.col("PaymentDate").isNotNull() & (F.size(words) > 1)).select(
-        "Row", _day_number(F.col("PaymentDate")).alias("Day"), F.explode(F.array_distinct(prefixes)).alias("AccountName")
+        "Row", "Amount", _day_number(F.col("PaymentDate")).alias("Day"), F.explode(F.array_distinct(prefixes)).alias("AccountName")
     )
+    largest_first = Window.partitionBy("AccountName", "Day").orderBy(F.desc("Amount"), "OpportunityID")
     closed = (
         won.filter(F.col("AccountName").isNotNull() & F.col("CloseDate").isNotNull())
-        .groupBy("AccountName", _day_number(F.col("CloseDate")).alias("Day"))
-        .agg(F.count(F.lit(1)).alias("Deals"), F.min(F.struct("OpportunityID", "OwnerName")).alias("one"))
+        .withColumn("Day", _day_number(F.col("CloseDate")))
+        .withColumn("Place", F.row_number().over(largest_first)).filter("Place <= 2")
+        .select("AccountName", "Day", F.struct("Amount", "OpportunityID", "OwnerName").alias("Deal"), F.lit(False).alias("Asked"))
     )
     asked = named.select("AccountName", "Day").distinct()
-    nothing = asked.select("AccountName", "Day", F.lit(0).cast("long").alias("Deals"), F.lit(None).cast(closed.schema["one"].dataType).alias("one"))
-    days = closed.unionByName(nothing).groupBy("AccountName", "Day").agg(F.sum("Deals").alias("Deals"), F.min("one").alias("one"))
+    asked = asked.select("AccountName", "Day", F.lit(None).cast(closed.schema["Deal"].dataType).alias("Deal"), F.lit(True).alias("Asked"))
+    # The two largest deals of every day in the window hold the two largest of all; nulls are not collected.
     window = Window.partitionBy("AccountName").orderBy("Day").rangeBetween(-WINDOW_DAYS, 0)
-    single = days.select("AccountName", "Day", F.sum("Deals").over(window).alias("n"), F.min("one").over(window).alias("one")).filter("n = 1")
+    largest = F.slice(F.sort_array(F.collect_list("Deal").over(window), asc=False), 1, 2)
+    offered = closed.unionByName(asked).select("AccountName", "Day", largest.alias("Deals"), "Asked").filter("Asked AND size(Deals) > 0")
+    covered = [F.col("Amount") <= F.get("Deals", F.lit(i))["Amount"] * AMOUNT_SLACK for i in (0, 1)]
+    single = named.join(offered, ["AccountName", "Day"]).filter(covered[0] & ~F.coalesce(covered[1], F.lit(False)))
+    single = single.withColumn("one", F.get("Deals", F.lit(0)))
     longest = F.max(F.struct(F.length("AccountName").alias("len"), "AccountName", "one"))
-    return named.join(single, ["AccountName", "Day"]).groupBy("Row").agg(longest.alias("b")).select(
+    return single.groupBy("Row").agg(longest.alias("b")).select(
         "Row",
         F.col("b.one.OpportunityID").alias("OpportunityID"),
         F.col("b.AccountName").alias("AccountName"),

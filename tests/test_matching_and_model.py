@@ -60,7 +60,7 @@ def _brute_force(payments, deals):
         for acct in {d[1] for d in won if d[1] is not None and d[3] is not None}:
             if not desc.startswith(acct + " "):
                 continue
-            in_window = [d for d in won if d[1] == acct and d[3] is not None and 0 <= (pdate - d[3]).days <= 90]
+            in_window = [d for d in won if d[1] == acct and d[3] is not None and 0 <= (pdate - d[3]).days <= 90 and amount <= d[2] * 1.05]
             if len(in_window) == 1:
                 options.append((len(acct), acct, in_window[0][0]))
         if options:
