@@ -1,16 +1,15 @@
-"""Packing all documents into fixed windows that keep a mixture of sources.
+"""Packing all documents into fixed windows that hold a target mixture of sources.
 
 Every source is a queue of tokens, served in turns by deficit round-robin: after
 each turn every source is owed its target share of the tokens just placed, and
 the next turn goes to the source that is owed most. What a window could not
 serve is carried into the next one, so each window holds every source's target
-share to within about a turn, and only the last window is padded.
+share to within about a turn, and only the last window is padded. A queue that
+runs out leaves its share to the others, in proportion to their targets.
 
-The queues are all served to their end when a source's share is its share of the
-tokens. Turn j of a source with n turns then falls due at (j + 1/2) / n of the
-way through the corpus, wherever its tokens lie. A task can therefore work out
-the deficits carried to any point, and place its own documents, without waiting
-for the tasks before it.
+A source is owed its turn j when (j + 1/2) turns' worth of its share have come due,
+wherever its tokens lie. A task can therefore work out the deficits carried to any
+point, and place its own documents, without waiting for the tasks before it.
 """
 
 from __future__ import annotations
@@ -30,39 +29,38 @@ _PIECES = "doc_id long, source string, start long, length long, ids_crc32 long,
 
 
 class RoundRobin:
-    """The service order of all queues, given each queue's length in tokens."""
+    """The service order of all queues, given each queue's length in tokens and target share.
 
-    def __init__(self, lengths: np.ndarray, turn: int):
+    Without targets every queue is owed its share of all tokens, and all end together.
+    """
+
+    def __init__(self, lengths: np.ndarray, turn: int, targets: np.ndarray | None = None):
         self.lengths, self.turn = lengths, turn
         self.turns = -(-lengths // turn)
+        self.rates = np.maximum(self.turns, 1).astype(float) if targets is None else targets / targets.sum()
 
-    def _due(self, queue: int, turns: np.ndarray) -> np.ndarray:
-        return (turns + 0.5) / self.turns[queue]
-
-    def starts(self, queue: int, turns: np.ndarray) -> np.ndarray:
-        """Tokens that all queues have placed before each of these turns of ``queue``."""
-        due = self._due(queue, turns)
+    def starts(self, queue: np.ndarray, turns: np.ndarray) -> np.ndarray:
+        """Tokens that all queues have placed before each of these turns of its ``queue``."""
+        due = (turns + 0.5) / self.rates[queue]
         placed = np.zeros(len(turns), np.int64)
-        for other in range(len(self.lengths)):
-            n = int(self.turns[other])
-            if other == queue:
-                served = turns
-            elif not n:
+        for other, (n, rate) in enumerate(zip(self.turns.tolist(), self.rates.tolist())):
+            if not n:
                 continue
-            else:
-                served = np.clip((due * n - 0.5).astype(np.int64), 0, n)
-                # The estimate may be a turn off; ties go to the queue listed first.
-                for _ in range(2):
-                    first = self._due(other, served)
-                    served = served + ((served < n) & ((first < due) | ((first == due) & (other < queue))))
-                last = self._due(other, served - 1)
-                served = served - ((served > 0) & ((last > due) | ((last == due) & (other > queue))))
+            served = np.clip(due * rate - 0.5, 0, n).astype(np.int64)
+            # The estimate may be a turn off; ties go to the queue listed first.
+            for _ in range(2):
+                first = (served + 0.5) / rate
+                served += (served < n) & ((first < due) | ((first == due) & (other < queue)))
+            last = (served - 0.5) / rate
+            served -= (served > 0) & ((last > due) | ((last == due) & (other > queue)))
+            served = np.where(queue == other, turns, served)
             placed += np.minimum(served * self.turn, self.lengths[other])
         return placed
 
 
 def pack_mixture(
-    docs: DataFrame, tokenizer_file: str, end_id: int = 1, window: int = 2048, turn: int = 256
+    docs: DataFrame, tokenizer_file: str, end_id: int = 1, window: int = 2048, turn: int = 256,
+    targets: dict[str | None, float] | None = None,
 ) -> DataFrame:
     """Place every token of every document in exactly one window.
 
@@ -72,6 +70,10 @@ def pack_mixture(
     or the window ends. Sources, one queue each, are expected to number in the thousands
     at most; their lengths are the only table sent to all tasks.
 
+    ``targets`` gives each source's share of every window, as positive numbers of any sum;
+    without it the windows hold the corpus's own mixture. No token is left over: once a
+    source has run out, the others fill the windows at their targets.
+
     Returns one row for each piece: ``doc_id``, ``source``, ``start`` (ids of the document
     before it), ``length``, ``ids_crc32``, ``doc_tokens``, ``sequence_id`` and ``offset``.
     """
@@ -81,7 +83,10 @@ def pack_mixture(
     offsets = materialize(parts.select("source", "part", (F.sum("n").over(ordered) - F.col("n")).alias("before"), "n"), "packing")
     totals = offsets.groupBy("source").agg(F.sum("n").alias("n")).orderBy(F.col("source").asc_nulls_first()).collect()
     queue_of = {r.source: i for i, r in enumerate(totals)}
-    order = RoundRobin(np.array([r.n for r in totals], np.int64), turn)
+    if targets is not None and (wrong := [s for s in queue_of if not targets.get(s, 0) > 0]):
+        raise ValueError(f"no positive target for sources {wrong[:5]}")
+    shares = None if targets is None else np.array([targets[s] for s in queue_of], float)
+    order = RoundRobin(np.array([r.n for r in totals], np.int64), turn, shares)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,10 +101,7 @@ def pack_mixture(
             turns = np.repeat(first - np.cumsum(n) + n, n) + np.arange(len(doc))
             low = np.maximum(turns * turn, begin[doc])
             high = np.minimum((turns + 1) * turn, begin[doc] + size[doc])
-            at = low - turns * turn
-            for q in np.unique(queue[doc]).tolist():
-                mine = queue[doc] == q
-                at[mine] += order.starts(q, turns[mine])
+            at = low - turns * turn + order.starts(queue[doc], turns)
             # ... and where a window ends; neighbouring pieces that stay adjacent are one.
             room = window - at % window
             over = np.flatnonzero(high - low > room)

@@ -31,6 +31,8 @@ from revlens.plans.workspace import new_work_dir
 ARCHIVE_BYTES = 1 << 30
 #: Captures in one index block.
 BLOCK_ROWS = 1024
+#: Bytes of records that one task reads back.
+TASK_BYTES = 16 << 20
 _PLACES = "key string, page_id long, file string, offset long, length long"
 _DIRECTORY = "first_key string, last_key string, file string, offset long, length long"
 
@@ -286,7 +288,10 @@ def read_records(places: DataFrame) -> DataFrame:
 
     order = ["file", "offset"]
     schema = "page_id long, record_type string, payload_digest string, payload_bytes long, refers_to long, payload binary"
-    return places.select("file", "offset", "length").repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(read, schema)
+    # The places are small whatever lies behind them, so the records' own bytes decide into how many tasks they are cut.
+    places = materialize(places.select("file", "offset", "length"), "archives")
+    tasks = -(-(places.agg(F.sum("length")).first()[0] or 1) // TASK_BYTES)
+    return places.repartitionByRange(tasks, *order).sortWithinPartitions(*order).mapInArrow(read, schema)
 
 
 _READ_NAMES = ["page_id", "record_type", "payload_digest", "payload_bytes", "refers_to", "payload"]

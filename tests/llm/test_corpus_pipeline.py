@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import corpus_pipeline
 
@@ -30,3 +31,11 @@ def test_stages_drop_bad_documents_and_copies(spark, tmp_path):
     assert set(kept[3]) <= set(kept[2]) and len(kept[3]) > len(kept[2])
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == set(kept[3])
+
+
+def test_repeated_rows_are_mixed_like_one(spark, tmp_path):
+    rows = [(i, "w " * 9, "en", "s", 18) for i in (*range(40), 7, 7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    taken = Counter(r.doc_id for r in corpus_pipeline.mixed(spark, docs, str(tmp_path)).collect())
+    assert None not in taken and set(taken.values()) - {taken[7]} <= {1, 2}
+    assert taken[7] in (0, 3, 6)

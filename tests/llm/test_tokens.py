@@ -72,18 +72,37 @@ def test_packing_places_every_token_once_and_fills_windows(docs, texts, ids):
             assert abs(held[source] - 256 * n / sum(totals.values())) <= 2 * 32
 
 
-def test_round_robin_covers_all_positions():
+@pytest.mark.parametrize("with_targets", [False, True])
+def test_round_robin_covers_all_positions(with_targets):
     rng = np.random.default_rng(0)
     for _ in range(50):
         lengths = rng.integers(0, 2000, rng.integers(1, 9))
-        order, seen = RoundRobin(lengths, 7), np.zeros(lengths.sum(), int)
-        for q in np.flatnonzero(lengths).tolist():
-            turns = np.arange(order.turns[q])
-            for at, turn in zip(order.starts(q, turns), turns):
-                seen[at : at + min(7, lengths[q] - 7 * turn)] += 1
+        targets = rng.integers(1, 9, len(lengths)) / 7 if with_targets else None
+        order, seen = RoundRobin(lengths, 7, targets), np.zeros(lengths.sum(), int)
+        queue = np.repeat(np.arange(len(lengths)), order.turns)
+        turns = np.arange(len(queue)) - np.repeat(np.cumsum(order.turns) - order.turns, order.turns)
+        for q, at, turn in zip(queue, order.starts(queue, turns), turns):
+            seen[at : at + min(7, lengths[q] - 7 * turn)] += 1
         assert (seen == 1).all()
 
 
+def test_windows_hold_the_target_mixture_until_a_source_runs_out(spark, docs):
+    targets = {None: 1.0, "a": 1.0, "b": 2.0, "c": 4.0}
+    windows, last = defaultdict(Counter), {}
+    for r in pack_mixture(docs, VOCABULARY, END, window=256, turn=16, targets=targets).collect():
+        windows[r.sequence_id][r.source] += r.length
+        last[r.source] = max(last.get(r.source, 0), r.sequence_id)
+    assert len(set(last.values())) > 1  # the corpus has another mixture
+    for k in range(len(windows) - 1):
+        left = sum(t for s, t in targets.items() if last[s] > k)
+        if k not in last.values():
+            for source, share in targets.items():
+                expected = 256 * share / left if last[source] > k else 0
+                assert abs(windows[k][source] - expected) <= 2 * 16
+    with pytest.raises(ValueError, match="no positive target"):
+        pack_mixture(docs, VOCABULARY, END, targets={"a": 1.0})
+
+
 def test_matrices_hold_every_document(docs, texts, ids):
     found = defaultdict(dict)
     copies = Counter(t[0] for t in texts)
