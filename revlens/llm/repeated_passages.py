@@ -11,6 +11,10 @@ smallest-hashed 32-byte gram inside it as its anchor. Equal windows pick equal
 grams at equal distances, so only documents that share an anchor can share a
 window. Segments around equal anchors are lined up at them and ordered together;
 anchors that occur once are left out before any text moves.
+
+A text that repeats itself every few bytes, such as a long rule of dashes, would have
+an anchor every few bytes. All its windows are repeats of the first few, which alone
+look for partners elsewhere.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ from revlens.llm.tables import materialize
 GRAM = 32
 #: Segments ordered together in one task; an anchor with more of them is cut into slices.
 SLICE_ROWS = 32768
+#: Longest distance at which a text is taken to repeat itself throughout.
+PERIOD = 64
 #: Bytes of one document that are hashed at a time.
 CHUNK = 4 << 20
 _LOW = np.uint64((1 << 23) - 1)
@@ -62,6 +68,33 @@ def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return tuple(np.concatenate(p) for p in zip(*parts))
 
 
+def without_periods(text: bytes, found: tuple[np.ndarray, ...], length: int) -> tuple[tuple[np.ndarray, ...], np.ndarray]:
+    """The anchors without windows that repeat an earlier one ``PERIOD`` bytes or less before, and the spans these repeats cover.
+
+    Texts with few anchors are left as they are: lining them up costs less than the search.
+    """
+    spans = np.zeros((0, 2), np.int64)
+    if len(found[0]) * PERIOD <= len(text):
+        return found, spans
+    data, repeats = np.frombuffer(text, np.uint8), np.zeros(len(text) + 1, np.int32)
+    for period in range(1, min(PERIOD, len(text) - length) + 1):
+        breaks = np.flatnonzero(data[period:] != data[:-period])
+        bounds = np.concatenate(([-1], breaks, [len(text) - period]))
+        at = np.flatnonzero(np.diff(bounds) > length)
+        start, stop = bounds[at] + 1, bounds[at + 1] + period
+        spans = np.concatenate((spans, np.stack((start, stop), axis=1)))
+        np.add.at(repeats, start + period, 1)
+        np.add.at(repeats, stop - length + 1, -1)
+    # The windows that stay, as stretches that each lie within one anchor's windows.
+    kept = np.append(np.cumsum(repeats[:-1])[: len(text) - length + 1] == 0, False)
+    anchor = np.repeat(np.arange(len(found[0])), found[2] - found[1] + 1)
+    new = kept[:-1] & (np.append(True, ~kept[:-2]) | np.append(True, anchor[1:] != anchor[:-1]))
+    first = np.flatnonzero(new)
+    ends = kept[:-1] & (~kept[1:] | np.append(anchor[1:] != anchor[:-1], True))
+    last, of = np.flatnonzero(ends), anchor[first]
+    return (found[0][of], first, last, found[3][of]), spans
+
+
 class AlignedSuffixes:
     """Suffix order and common prefixes of segments that are lined up at their anchors."""
 
@@ -183,7 +216,7 @@ def _cut(text: bytes, starts: list[int], stops: list[int]) -> tuple[list[dict],
 def remove_repeated_passages(docs: DataFrame, length: int = 400, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Remove each byte covered by a ``length``-byte string that also starts anywhere else.
 
-    ``docs`` needs ``doc_id`` (unique; rows without one are left out) and ``text``; other
+    ``docs`` needs ``doc_id`` (unique, repeated rows give undefined results; rows without one are left out) and ``text``; other
     columns are ignored.
     Texts are compared as UTF-8 bytes, a null text is empty, and no match crosses from
     one document into the next. Strings are judged on the input, and every occurrence
@@ -197,7 +230,14 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, slice_rows: int
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = anchors(text.as_py(), length)
+                found, spans = without_periods(text.as_py(), anchors(text.as_py(), length), length)
+                if len(spans):  # rows without an anchor are spans already known to be repeated
+                    first, last = spans.T.astype(np.int32)
+                    nothing = pa.nulls(len(spans), pa.int64())
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(spans), doc_id)), nothing, pa.array(first), pa.array(last), pa.array(first)],
+                        ["doc_id", "anchor", "first", "last", "at"],
+                    )
                 for at in range(0, len(found[0]), 1 << 16):
                     hashes, first, last, place = (x[at : at + (1 << 16)] for x in found)
                     yield pa.RecordBatch.from_arrays(
@@ -208,7 +248,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, slice_rows: int
     found = materialize(texts.where(F.length("text") >= length).mapInArrow(find, _ANCHORS), "passages")
     # A window can occur twice within one run of windows only if its anchor does, too.
     slices = F.ceil(F.col("n") / slice_rows).cast("int").alias("slices")
-    repeated = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor", slices)
+    repeated = found.where("anchor is not null").groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor", slices)
     # Read back as a table of its own, it lets Spark split the join of an anchor that very many texts hold.
     wanted = found.join(materialize(repeated, "passages"), "anchor")
     wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "slices", "first", "last", "at")).alias("runs"))
@@ -242,6 +282,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, slice_rows: int
     several = distinct.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest")
     across = distinct.where("not twice").join(several, "digest")
     spans = spans.where("digest is null").select("doc_id", "start", "stop").union(across.select("doc_id", "start", "stop"))
+    spans = spans.union(found.where("anchor is null").selectExpr("doc_id", "cast(first as bigint)", "cast(last as bigint)"))
     per_doc = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

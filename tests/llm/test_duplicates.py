@@ -116,6 +116,18 @@ def test_repeated_passages_match_all_windows(spark, slice_rows):
     assert {r.doc_id: (r.n_bytes, sum(x.stop - x.start for x in r.removed), bytes(r.kept)) for r in got} == expected
 
 
+def test_long_uniform_texts_are_lined_up_once(spark):
+    rule, table = "-" * 79, "ab|cd\n" * 40
+    texts = ["z" * 3_000_000, "z" * 79 + "y", "x" + "z" * 80 + "x", rule, rule + "-", table * 9, table[3:87], "q" + table[1:80], table[:60] + "-" * 500 + table[:70]]
+    data = {i: t.encode() for i, t in enumerate(texts)}
+    seen = Counter(b[k : k + 80] for b in data.values() for k in range(min(len(b), 9000) - 79))
+    expected = {i: len({j for k in range(len(b) - 79) if seen[b[k : k + 80]] > 1 for j in range(k, k + 80)}) for i, b in data.items()}
+    got = remove_repeated_passages(_docs(spark, enumerate(texts)), 80).collect()
+    assert {r.doc_id: sum(x.stop - x.start for x in r.removed) for r in got} == expected
+    found, spans = repeated_passages.without_periods(data[0], repeated_passages.anchors(data[0], 80), 80)
+    assert len(found[0]) == 1 and spans.tolist()[0] == [0, 3_000_000]
+
+
 def test_passages_that_end_in_nul_bytes_are_repeated():
     text = bytes(random.Random(7).choices(range(97, 123), k=71))
     data = [text + bytes(9), text, text + bytes(9)]  # made-up segments; the padding of the second looks like NUL bytes
