@@ -24,7 +24,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 ROWS, DIMS, BLOCK = 1 << 15, 64, 512
 #: Bytes of text turned into words at a time; a longer text is a piece of its own.
-PIECE = 1 << 20
+PIECE = 1 << 17
 
 _rng = np.random.default_rng(11)
 _PLACE = _rng.integers(0, DIMS, (2, ROWS))
