@@ -4,7 +4,7 @@
     WINDOW w AS (PARTITION BY ContactEmail ORDER BY TouchpointDate)
 ),
 numbered AS (
-    SELECT *, sum(Opens::INTEGER) OVER (PARTITION BY ContactEmail ORDER BY TouchpointDate ROWS UNBOUNDED PRECEDING) AS Period FROM marked
+    SELECT *, sum(Opens::INTEGER) OVER (PARTITION BY ContactEmail ORDER BY TouchpointDate, Opens DESC ROWS UNBOUNDED PRECEDING) AS Period FROM marked
 )
 SELECT ContactEmail, min(TouchpointDate) AS FirstTouch, max(TouchpointDate) AS LastTouch, count(*) AS Touches,
        count(*) FILTER (WHERE ActionType IN ('Demo Requested', 'Pricing Page Viewed', 'Contact Us Form Submitted', 'Trial Started')) AS HighIntentTouches
