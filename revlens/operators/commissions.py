@@ -151,7 +151,8 @@ def deal_quarter_ledger(
     return ledger_from_sums(payment_quarter_sums(payments, plan), deals, plan)
 
 
-def _rep_quarter_sums(ledger: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+def rep_quarter_sums(ledger: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """Exact sums of ledger rows per rep and quarter; sums of parts of a ledger add up to its own."""
     return (
         ledger.filter(F.col("OwnerName").isNotNull() & F.col("PaymentDate").isNotNull())
         .groupBy(*REP_QUARTER, *extra_keys)
@@ -169,7 +170,7 @@ def _rep_quarter_sums(ledger: DataFrame, extra_keys: tuple[str, ...] = ()) -> Da
 
 def rep_quarter_totals(payments, deals, plan: CommissionPlan = DEFAULT_PLAN) -> DataFrame:
     """Cash and base commission per rep and payment quarter, before bonus and clawback."""
-    s = _rep_quarter_sums(deal_quarter_ledger(payments, deals, plan))
+    s = rep_quarter_sums(deal_quarter_ledger(payments, deals, plan))
     return s.filter(F.col("Payments") > 0).select(
         *REP_QUARTER,
         F.col("Paid").cast("double").alias("TotalPaid"),
@@ -182,7 +183,7 @@ def rep_quarter_refunds(payments, deals, plan: CommissionPlan = DEFAULT_PLAN) ->
 
     Unlike the statement, quarters with no matched payment are kept.
     """
-    s = _rep_quarter_sums(deal_quarter_ledger(payments, deals, plan))
+    s = rep_quarter_sums(deal_quarter_ledger(payments, deals, plan))
     return s.filter(F.col("Refunds") > 0).select(
         *REP_QUARTER, F.col("Refunded").cast("double").alias("TotalRefundAmount")
     )
@@ -190,15 +191,16 @@ def rep_quarter_refunds(payments, deals, plan: CommissionPlan = DEFAULT_PLAN) ->
 
 def rep_quarter_clawbacks(payments, deals, plan: CommissionPlan = DEFAULT_PLAN) -> DataFrame:
     """Base commission clawed back per rep and payment quarter."""
-    s = _rep_quarter_sums(deal_quarter_ledger(payments, deals, plan))
+    s = rep_quarter_sums(deal_quarter_ledger(payments, deals, plan))
     return s.filter(F.col("Flagged") > 0).select(
         *REP_QUARTER, F.col("Clawed").cast("double").alias("TotalClawback")
     )
 
 
-def _statement(
+def statement_from_sums(
     sums: DataFrame, plan: CommissionPlan, extra_keys: tuple[str, ...] = ()
 ) -> DataFrame:
+    """Commission statement rows from :func:`rep_quarter_sums`."""
     total_paid = F.col("Paid").cast("double")
     bonus = plan.tier_bonus("CAST(Paid AS DOUBLE)")
     final = (F.col("Base") + bonus.cast(MONEY_TYPE) - F.col("Clawed")).cast("double")
@@ -230,12 +232,12 @@ def statement_from_ledger(
 ) -> DataFrame:
     """Commission statement rows from a deal-quarter ledger (per version, with
     ``extra_keys``)."""
-    return _statement(_rep_quarter_sums(ledger, extra_keys), plan, extra_keys)
+    return statement_from_sums(rep_quarter_sums(ledger, extra_keys), plan, extra_keys)
 
 
 def dropped_refund_quarters(payments, deals, plan: CommissionPlan = DEFAULT_PLAN) -> DataFrame:
     """Refund totals of rep-quarters that the statement never shows (no matched payment)."""
-    s = _rep_quarter_sums(deal_quarter_ledger(payments, deals, plan))
+    s = rep_quarter_sums(deal_quarter_ledger(payments, deals, plan))
     return s.filter((F.col("Refunds") > 0) & (F.col("Payments") == 0)).select(
         *REP_QUARTER, F.col("Refunded").cast("double").alias("TotalRefundAmount")
     )

@@ -19,8 +19,8 @@ from revlens.functions.rules import DEFAULT_PLAN, DEFAULT_SCORING, CommissionPla
 from revlens.operators import commissions as C
 from revlens.operators.cleaning import MISSING_OPPORTUNITY, clean_ad_spend, clean_payments, clean_touches
 from revlens.operators.leads import lead_activity, lead_scores
-from revlens.operators.reconciliation import reconcile, refunded_payments, won_deals
-from revlens.streaming.changelog import append_and_compact, current_rows
+from revlens.operators.reconciliation import reconcile, refunded_payments
+from revlens.streaming.changelog import BATCH_COLUMN, append_and_compact, append_changes, committed_rows, current_rows, due
 from revlens.streaming.sources import stream_export
 
 DEFAULT_TRIGGER = {"availableNow": True}
@@ -178,62 +178,93 @@ def current_campaign_spend(spark: SparkSession, target: str) -> DataFrame:
     )
 
 
+#: Folders that the sums of past payments are dealt into by deal ID, so that a batch reads few of them.
+SUM_BUCKETS = 64
+SUM_FOLDERS = ("HasRefund", "Bucket")
+
+
 def _sums_schema(plan: CommissionPlan) -> str:
     bases = ", ".join(f"base_{i} double" for i in range(len(plan.price_list())))
     return (
         f"ExtractedOppID string, Quarter int, Paid {MONEY_TYPE}, Payments bigint, "
-        f"Refunded {MONEY_TYPE}, Refunds bigint, {bases}"
+        f"Refunded {MONEY_TYPE}, Refunds bigint, {bases}, HasRefund boolean, Bucket int"
     )
 
 
-STATEMENT_SCHEMA = (
-    "OwnerName string, PaymentDate date, TotalPaid double, TotalBaseCommission double, "
-    "TierBonus double, TotalRefundAmount double, TotalClawback double, FinalCommission double"
+TOTALS_SCHEMA = (
+    f"OwnerName string, PaymentDate date, Paid {MONEY_TYPE}, Base {MONEY_TYPE}, Clawed {MONEY_TYPE}, "
+    f"Refunded {MONEY_TYPE}, Payments bigint, Refunds bigint, Flagged bigint"
 )
 
 
-def _upsert_statement(
-    spark: SparkSession, changed: DataFrame, batch_id: int, deals: DataFrame,
-    target: str, plan: CommissionPlan, compact_every: int,
-) -> None:
-    """One micro-batch of the incremental statement.
+def _in_folders(sums: DataFrame) -> DataFrame:
+    """Payment sums with the columns that name their folder, each folder written by few tasks."""
+    return sums.withColumns({
+        "HasRefund": F.col("Refunds") > 0,
+        "Bucket": F.pmod(F.xxhash64("ExtractedOppID"), F.lit(SUM_BUCKETS)).cast("int"),
+    }).hint("rebalance", *[F.col(c) for c in SUM_FOLDERS])
+
 
-    ``changed`` holds the new totals of the (deal, quarter) sums this batch
-    touched. They are appended to the sums changelog; then every rep-quarter
-    that one of the touched deals reaches (any of its quarters, since a late
-    refund flags the whole deal) is recomputed from the current sums of its
-    reps' deals and upserted into the statement changelog.
+def _ledger_change(batch: DataFrame, past: DataFrame, deals: DataFrame, plan: CommissionPlan) -> DataFrame:
+    """What a batch of payment sums adds to the exact sums of each rep and quarter.
+
+    Most deals only add their new payments. The first refund of a deal also claws back
+    what it earned before, so for these few deals the ledger of their past payments is
+    taken off and put back with the refund. ``past`` holds the sums of earlier batches.
     """
-    sums_dir, statement_dir = f"{target}/sums", f"{target}/statement"
-    sum_keys = ["ExtractedOppID", "Quarter"]
-    # The batch is read twice below; keep it instead of re-running the batch plan.
-    changed = changed.persist()
-    append_and_compact(
-        spark, changed, sums_dir, batch_id, sum_keys, _sums_schema(plan), compact_every
+    reached = batch.agg(
+        F.collect_set("Bucket").alias("any"), F.collect_set(F.when(F.col("HasRefund"), F.col("Bucket"))).alias("refunds")
+    ).first()
+    refunded_before = (
+        past.filter(F.col("HasRefund") & F.col("Bucket").isin(reached["any"]))
+        .join(batch.select("ExtractedOppID"), "ExtractedOppID", "left_semi")
+        .select("ExtractedOppID").distinct()
     )
-    sums = current_rows(spark, sums_dir, sum_keys, _sums_schema(plan))
-    touched_ids = changed.select(F.col("ExtractedOppID").alias("OpportunityID")).distinct()
-    # Only the reps owning a touched deal can have a changed row; rebuild the
-    # ledger for their deals alone.
-    won = won_deals(deals)
-    owners = won.join(touched_ids, "OpportunityID", "left_semi").select("OwnerName").distinct()
-    their_deals = won.join(owners, "OwnerName", "left_semi").select("OpportunityID").distinct()
-    their_sums = sums.join(
-        their_deals, sums["ExtractedOppID"] == their_deals["OpportunityID"], "left_semi"
+    first_refunds = batch.filter("HasRefund").join(refunded_before, "ExtractedOppID", "left_anti")
+    restated = past.filter(~F.col("HasRefund") & F.col("Bucket").isin(reached["refunds"])).join(
+        first_refunds, "ExtractedOppID", "left_semi"
     )
-    ledger = C.ledger_from_sums(their_sums, deals, plan)
-    touched = (
-        ledger.join(touched_ids, "OpportunityID", "left_semi")
-        .filter(F.col("OwnerName").isNotNull() & F.col("PaymentDate").isNotNull())
-        .select("OwnerName", "PaymentDate")
-        .distinct()
+    # An undated refund of nothing flags a deal's new payments and lands in no quarter.
+    flags = refunded_before.select("ExtractedOppID", F.lit(0).alias("Payments"), F.lit(1).alias("Refunds"), F.lit(1).alias("Sign"))
+    parts = (
+        batch.withColumn("Sign", F.lit(1))
+        .unionByName(restated.withColumn("Sign", F.explode(F.array(F.lit(1), F.lit(-1)))))
+        .unionByName(flags, allowMissingColumns=True)
     )
-    affected = ledger.join(touched, ["OwnerName", "PaymentDate"], "left_semi")
-    append_and_compact(
-        spark, C.statement_from_ledger(affected, plan), statement_dir, batch_id,
-        ["OwnerName", "PaymentDate"], STATEMENT_SCHEMA, compact_every,
+    sums = C.rep_quarter_sums(C.ledger_from_sums(parts, deals, plan, ("Sign",)), ("Sign",))
+    values = [c for c in sums.columns if c not in (*C.REP_QUARTER, "Sign")]
+    return sums.select(*C.REP_QUARTER, *[F.when(F.col("Sign") > 0, F.col(c)).otherwise(-F.col(c)).alias(c) for c in values])
+
+
+def _upsert_totals(
+    spark: SparkSession, payments: DataFrame, batch_id: int, deals: DataFrame,
+    target: str, plan: CommissionPlan, compact_every: int,
+) -> None:
+    """One micro-batch of the incremental statement.
+
+    The batch's change is added to the totals of the rep-quarters it reaches, as they
+    stood before the batch; a batch that is run again so writes the same rows again.
+    """
+    sums_dir, totals_dir, schema = f"{target}/sums", f"{target}/totals", _sums_schema(plan)
+    batch = _in_folders(C.payment_quarter_sums(payments, plan)).persist()
+    past = committed_rows(spark, sums_dir, schema, before=batch_id, partitioned=True).drop(BATCH_COLUMN)
+    change = _ledger_change(batch, past, deals, plan).withColumn("Reached", F.lit(True))
+    totals = current_rows(spark, totals_dir, C.REP_QUARTER, TOTALS_SCHEMA, before=batch_id).withColumn("Reached", F.lit(False))
+    values = [c for c in totals.columns if c not in (*C.REP_QUARTER, "Reached")]
+    upserted = (
+        totals.unionByName(change).groupBy(*C.REP_QUARTER)
+        .agg(*[F.sum(c).alias(c) for c in values], F.max("Reached").alias("Reached"))
+        .filter("Reached").drop("Reached")
     )
-    changed.unpersist()
+    append_and_compact(spark, upserted, totals_dir, batch_id, C.REP_QUARTER, TOTALS_SCHEMA, compact_every)
+    append_changes(batch, sums_dir, batch_id, partition_by=SUM_FOLDERS)
+    batch.unpersist()
+    if due(batch_id, compact_every):
+        added = committed_rows(spark, sums_dir, schema, before=batch_id + 1, partitioned=True)
+        added = added.groupBy("ExtractedOppID", "Quarter").agg(
+            *[F.sum(c).alias(c) for c in batch.columns if c not in ("ExtractedOppID", "Quarter", *SUM_FOLDERS)]
+        )
+        append_changes(_in_folders(added), sums_dir, batch_id, "base", SUM_FOLDERS)
 
 
 def start_incremental_commission(
@@ -244,25 +275,23 @@ def start_incremental_commission(
 ) -> StreamingQuery:
     """Keep the commission statement current as payment files land.
 
-    Payments are summed per (deal ID, quarter) by a streaming aggregation;
-    each batch upserts the rep-quarter rows its payments and refunds reach,
-    restating earlier quarters when a late refund flags a deal. ``deals`` is
-    read in every micro-batch; pass a persisted DataFrame.
+    Each batch upserts the totals of the rep-quarters that its payments and refunds
+    reach, restating earlier quarters when a late refund flags a deal. Of past payments
+    it reads which of its deals were refunded, and the sums of deals refunded for the
+    first time. ``deals`` is a fixed table, read in every micro-batch; pass a persisted
+    DataFrame.
     """
     pays = clean_payments(
         stream_export(spark, source, "finance_payments", fmt, max_files_per_trigger)
     )
-    sums = C.payment_quarter_sums(pays, plan)
-    writer = sums.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: _upsert_statement(
+    writer = pays.writeStream.foreachBatch(
+        lambda df, batch_id: _upsert_totals(
             spark, df, batch_id, deals, target, plan, compact_every
         )
     )
     return _start(writer, checkpoint, trigger)
 
 
-def current_commission(spark: SparkSession, target: str) -> DataFrame:
-    """The incremental statement as it stands: newest row per rep and quarter."""
-    return current_rows(
-        spark, f"{target}/statement", ["OwnerName", "PaymentDate"], STATEMENT_SCHEMA
-    ).select(*C.REPORT_COLUMNS)
+def current_commission(spark: SparkSession, target: str, plan: CommissionPlan = DEFAULT_PLAN) -> DataFrame:
+    """The incremental statement as it stands, under the plan that its stream was started with."""
+    return C.statement_from_sums(current_rows(spark, f"{target}/totals", C.REP_QUARTER, TOTALS_SCHEMA), plan)

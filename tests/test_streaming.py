@@ -3,10 +3,13 @@ restart neither loses nor double-counts a batch."""
 
 from __future__ import annotations
 
+import re
 import shutil
+from functools import reduce
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.operators import commissions as C
@@ -16,7 +19,7 @@ from revlens.operators.leads import lead_score_report
 from revlens.operators.reconciliation import reconcile, refunded_payments
 from revlens.plans import tables as T
 from revlens.streaming import jobs as J
-from revlens.streaming.changelog import append_changes, current_rows
+from revlens.streaming.changelog import append_changes, committed_rows, current_rows
 from tests.conftest import rows
 
 
@@ -110,6 +113,30 @@ def test_incremental_commission_restates_and_converges(spark, sf0001, work):
     assert after != before
 
 
+def test_incremental_commission_survives_a_batch_run_twice(spark, sf0001, work):
+    """Each batch is applied twice, as after a stop between its writes and its commit."""
+    deals, target = T.deals(spark, sf0001), str(work / "c")
+    parts = T.payments(spark, sf0001).randomSplit([1.0] * 4, 7)
+    for batch_id, part in enumerate(parts):
+        for _ in range(2):
+            J._upsert_totals(spark, part, batch_id, deals, target, J.DEFAULT_PLAN, compact_every=2)
+        seen = reduce(DataFrame.unionByName, parts[: batch_id + 1])
+        assert rows(J.current_commission(spark, target)) == rows(C.commission_report(seen, deals))
+
+
+def test_incremental_commission_reads_only_the_past_sums_it_needs(spark, sf0001, work):
+    deals, sums = T.deals(spark, sf0001), str(work / "sums")
+    pays = T.payments(spark, sf0001)
+    append_changes(J._in_folders(C.payment_quarter_sums(pays)), sums, 0, partition_by=J.SUM_FOLDERS)
+    past = committed_rows(spark, sums, J._sums_schema(J.DEFAULT_PLAN), partitioned=True).drop("_batch")
+    one = J._in_folders(C.payment_quarter_sums(pays.filter("Status = 'succeeded' AND ExtractedOppID IS NOT NULL").limit(1))).persist()
+    change = J._ledger_change(one, past, deals, J.DEFAULT_PLAN)
+    plan = change._jdf.queryExecution().executedPlan().toString()
+    scanned = [filters for filters in re.findall(r"PartitionFilters: \[(.*?)\], PushedFilters", plan) if "Bucket" in filters]
+    # Only the refunds of the payment's own folder are read, and no sums of other payments.
+    assert len(scanned) == 1 and f"= {one.first()['Bucket']})" in scanned[0] and "NOT HasRefund" not in scanned[0]
+
+
 def test_changelog_replay_is_idempotent(spark, work):
     df = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
     table = str(work / "log")
