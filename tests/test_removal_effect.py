@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from revlens.operators import removal_effect
 from revlens.operators.removal_effect import campaign_removal_effect
 
 DEALS = "OpportunityID string, Amount double, CloseDate timestamp_ntz, StageName string"
@@ -66,3 +67,27 @@ def test_without_wins_nothing_is_credited(spark):
     deals, touches = _made_up(4, outcomes=("Closed Lost",))
     got = campaign_removal_effect(spark.createDataFrame(touches, TOUCHES), spark.createDataFrame(deals, DEALS)).collect()
     assert len(got) == 5 and {(r.RemovalEffect, r.CreditedRevenue) for r in got} == {(0.0, 0.0)}
+
+
+@pytest.mark.parametrize("hubs", [1024, 4, 1])
+def test_walks_beside_the_hubs_equal_the_matrix_solution(monkeypatch, hubs):
+    # A made-up chain: few campaigns take most steps, many others a few each.
+    monkeypatch.setattr(removal_effect, "HUBS", hubs)
+    rng, n = np.random.default_rng(5), 80
+    chain = rng.poisson(3 / np.arange(1, n + 2), (n + 1, n + 1)).astype(float)
+    chain[0, 1:] += 1
+    chain[:, 0] = 0
+    np.fill_diagonal(chain, 0)
+    ends = 1 + rng.integers(0, 5, n + 1)
+    total = chain.sum(axis=1) + ends
+    chain, wins = chain / total[:, None], rng.random(n + 1) * ends / total
+
+    def probability(without=None):
+        steps = chain.copy()
+        if without is not None:
+            steps[:, without] = 0
+        return np.linalg.solve(np.eye(n + 1) - steps, wins)[0]
+
+    source, target = np.nonzero(chain)
+    got = removal_effect.removal_effects(source, target, chain[source, target], wins, np.arange(1, n + 1))
+    assert got == pytest.approx([1 - probability(c) / probability() for c in range(1, n + 1)], abs=1e-11)
