@@ -106,8 +106,9 @@ def account_window_matches(payments: DataFrame, won: DataFrame, max_words: int)
         .withColumn("Place", F.row_number().over(largest_first)).filter("Place <= 2")
         .select("AccountName", "Day", F.struct("Amount", "OpportunityID", "OwnerName").alias("Deal"), F.lit(False).alias("Asked"))
     )
-    asked = named.select("AccountName", "Day").distinct()
-    asked = asked.select("AccountName", "Day", F.lit(None).cast(closed.schema["Deal"].dataType).alias("Deal"), F.lit(True).alias("Asked"))
+    # Most prefixes are no account's name; they leave before their days are spread out again.
+    asked = named.groupBy("AccountName").agg(F.collect_set("Day").alias("Days")).join(closed.select("AccountName"), "AccountName", "left_semi")
+    asked = asked.select("AccountName", F.explode("Days").alias("Day")).select("AccountName", "Day", F.lit(None).cast(closed.schema["Deal"].dataType).alias("Deal"), F.lit(True).alias("Asked"))
     # The two largest deals of every day in the window hold the two largest of all; nulls are not collected.
     window = Window.partitionBy("AccountName").orderBy("Day").rangeBetween(-WINDOW_DAYS, 0)
     largest = F.slice(F.sort_array(F.collect_list("Deal").over(window), asc=False), 1, 2)
@@ -136,7 +137,7 @@ def fuzzy_payment_matches(payments: DataFrame, deals: DataFrame) -> DataFrame:
     won = one_row_per_deal(won_deals(deals))
     columns = ["PaymentID", "Amount", "PaymentDate", "Description"]
     # Equal rows share a key, match alike and are all returned.
-    eligible = unmatched_payments(payments, deals).select(F.sha1(F.to_json(F.struct(*columns))).alias("Row"), *columns)
+    eligible = unmatched_payments(payments, deals).select(F.unhex(F.sha1(F.to_json(F.struct(*columns)))).alias("Row"), *columns)
     max_words = (
         won.agg(F.max(F.size(F.split(F.col("AccountName"), " ")))).first()[0] or 1
     )

@@ -132,3 +132,14 @@ def test_learned_score_on_export_data(spark, sf0001):
     stats = scores.agg(F.min("LearnedScore"), F.max("LearnedScore")).first()
     assert 0 <= stats[0] <= stats[1] <= 100
     assert scores.filter(F.col("WinProbability").isNull()).count() == 0
+
+
+def test_only_names_of_accounts_are_asked_for_their_days(spark, capsys):
+    # Made-up descriptions: every payment has a few first words, hardly any of them an account.
+    when = dt.datetime(2025, 3, 1)
+    deals = [("006A", "Acme Works", 900.0, when, "R", "Closed Won", None, None)]
+    payments = [(f"p{i}", 100.0, when, f"{'Acme' if i == 7 else f'x{i}'} Works fee", "succeeded", None) for i in range(40)]
+    found = fuzzy_payment_matches(spark.createDataFrame(payments, PAYMENTS), spark.createDataFrame(deals, DEALS))
+    found.explain()
+    assert "LeftSemi" in capsys.readouterr().out
+    assert [(r.PaymentID, r.OpportunityID) for r in found.collect()] == [("p7", "006A")]
