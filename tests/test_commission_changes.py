@@ -43,6 +43,9 @@ def test_payouts_add_up_to_the_statement_of_every_quarter(spark, sf0001):
             if r.PayoutDate <= cutoff:
                 paid[r.OwnerName] = paid.get(r.OwnerName, 0) + r.Payout
         assert {k: v for k, v in paid.items() if abs(v) > 0.004} == {k: pytest.approx(v, abs=0.005) for k, v in statement.items() if abs(v) > 0.004}
+    # Other tests look at how the same exports are read from their files.
+    payments.unpersist()
+    deals.unpersist()
 
 
 def test_each_payment_earns_the_rate_of_its_day(spark):
