account_name_duplicates: shuffle the shortened names once, by hash

Symptom: The search for similar names shuffled seven times more than the deals table it reads.
Evidence: Every name has one row per character. Both sides of the self-join built and shuffled these rows, each with the full name: 133 of 167 MB on 609,025 deals.
Fix: The rows carry a 64-bit hash of the name, both sides share one shuffle, and names are looked up only for the pairs that meet. A pair whose two names have equal hashes would be missed, one chance in 2^64.
Effect: at 1 GB of input CPU 520 -> 378 s, shuffle 2.46 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 369 -> 268 MB; at 6 GB of input CPU 1804 -> 1174 s, shuffle 12.61 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.33 GB, longest task 42 -> 30 s, peak JVM execution memory of a task 369 -> 319 MB; with hot keys, at 1 GB of input CPU 479 -> 368 s, shuffle 2.38 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 369 -> 268 MB.

@@ -23,23 +23,32 @@ def similar_cores(cores: DataFrame) -> DataFrame:
         return F.concat(F.substring("Core", F.lit(1), i - 1), F.substring("Core", i + 1, F.length("Core")))
 
     def entry(i: Column) -> Column:
-        return F.struct(F.xxhash64(left_out(i)).alias("Key"), i.alias("At"), F.substring("Core", i, F.lit(1)).alias("Char"))
+        return F.struct(F.xxhash64(left_out(i)).alias("Key"), i.alias("At"))
 
-    whole = F.array(F.struct(F.xxhash64("Core").alias("Key"), F.lit(0).alias("At"), F.lit("").alias("Char")))
+    # A text has an entry for each character, so entries name it by its 64-bit hash and texts are fetched for the
+    # few that meet. (A pair with equal hashes would be missed: one chance in 2^64.) Both sides of the join are the
+    # same rows and shuffled once, as long as no condition below filters one side alone.
+    texts = cores.select("Core", F.xxhash64("Core").alias("Id"))
+    whole = F.array(F.struct(F.col("Id").alias("Key"), F.lit(0).alias("At")))
     shortened = F.transform(F.sequence(F.lit(1), F.length("Core")), entry)
-    keyed = cores.select("Core", F.explode(F.concat(whole, shortened)).alias("e")).select("Core", "e.*")
-    a, b = (keyed.toDF(side, "Key", f"{side}At", f"{side}Char") for side in ("A", "B"))
-    both = a.join(b, "Key").filter("A < B")
+    keyed = texts.select("Id", F.explode(F.concat(whole, shortened)).alias("e")).select("Id", "e.*")
+    a, b = (keyed.toDF(f"{side}Id", "Key", f"{side}At") for side in "AB")
+    met = a.join(b, "Key").filter("AId < BId AND (AAt = 0 OR BAt = 0 OR BAt - AAt IN (0, 1))")
+    for side in "AB":
+        met = met.join(texts.toDF(side, f"{side}Id"), f"{side}Id")
     # The key is a hash, so each kind of edit is checked on the texts themselves. Each pair is found once:
     # a repeated letter can be left out at several places, of which the first counts.
-    replaced = "AAt > 0 AND AAt = BAt AND length(A) = length(B) AND levenshtein(A, B, 1) = 1"
+    replaced = "AAt = BAt AND length(A) = length(B) AND levenshtein(A, B, 1) = 1"
     swapped = (
-        "AAt > 0 AND BAt = AAt + 1 AND length(A) = length(B) AND AChar = BChar AND "
-        "B = concat(substring(A, 1, AAt - 1), substring(A, AAt + 1, 1), AChar, substring(A, AAt + 2))"
+        "BAt = AAt + 1 AND length(A) = length(B) AND "
+        "B = concat(substring(A, 1, AAt - 1), substring(A, AAt + 1, 1), substring(A, AAt, 1), substring(A, AAt + 2))"
+    )
+    one_more = (
+        "{x}At = 0 AND {y}At > 0 AND levenshtein(A, B, 1) = 1 AND "
+        "({y}At = 1 OR substring({y}, {y}At - 1, 1) <> substring({y}, {y}At, 1))"
     )
-    one_more = "{x}At = 0 AND {y}At > 0 AND levenshtein(A, B, 1) = 1 AND ({y}At = 1 OR substring({y}, {y}At - 1, 1) <> {y}Char)"
     kinds = [replaced, swapped, one_more.format(x="A", y="B"), one_more.format(x="B", y="A")]
-    return both.filter(" OR ".join(f"({k})" for k in kinds)).select("A", "B")
+    return met.filter(" OR ".join(f"({k})" for k in kinds)).select(F.least("A", "B").alias("A"), F.greatest("A", "B").alias("B"))
 
 
 def account_name_duplicates(deals: DataFrame) -> DataFrame:

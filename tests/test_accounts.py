@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import random
+import re
 
-from revlens.operators.accounts import account_name_duplicates
+from revlens.operators.accounts import account_name_duplicates, similar_cores
 
 
 def _one_edit(a, b):
@@ -28,3 +29,24 @@ def test_pairs_equal_all_pairs(spark):
     }
     got = [tuple(r) for r in account_name_duplicates(spark.createDataFrame(deals, "AccountName string, OpportunityID string")).collect()]
     assert len(got) == len(set(got)) and set(got) == expected
+
+
+def test_similar_texts_with_nulls_and_repeated_letters(spark):
+    texts = [(t,) for t in (None, "aab", "aaab", "aba", "ab", "ba", "zz", "x")]
+    got = sorted(tuple(r) for r in similar_cores(spark.createDataFrame(texts, "Core string")).collect())
+    assert got == [("aaab", "aab"), ("aab", "ab"), ("aab", "aba"), ("ab", "aba"), ("ab", "ba"), ("aba", "ba")]
+
+
+def test_shortened_texts_are_shuffled_once_and_without_their_text(spark):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        cores = spark.range(9).selectExpr("CAST(id AS STRING) AS Core")
+        plan = similar_cores(cores)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert plan.count("Generate explode") == 1
+    assert re.search(r"ReusedExchange \[BId#\d+L, Key#\d+L, BAt#\d+\]", plan)
