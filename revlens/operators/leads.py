@@ -173,17 +173,17 @@ def lead_engagement_periods(touches: DataFrame, gap: dt.timedelta = ENGAGEMENT_G
     together. They are combined before the shuffle, so even an address with very many
     touches is then a few rows, one for each such stretch.
     """
-    stretch = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), "TouchpointDate")
-    stretch = F.floor(stretch / F.lit(gap // dt.timedelta(microseconds=1)).cast("decimal(20,0)"))
+    stretch = F.window("TouchpointDate", f"{gap // dt.timedelta(microseconds=1)} microseconds")
     parts = (
         touches.filter("ContactEmail IS NOT NULL AND TouchpointDate IS NOT NULL")
-        .groupBy("ContactEmail", stretch.alias("Stretch"))
+        .groupBy("ContactEmail", stretch["start"].alias("Stretch"))
         .agg(
             F.min("TouchpointDate").alias("FirstTouch"), F.max("TouchpointDate").alias("LastTouch"),
             F.count("*").alias("Touches"), F.count_if(F.col("ActionType").isin(*HIGH_INTENT)).alias("HighIntentTouches"),
         )
+        .drop("Stretch")
     )
-    lead = Window.partitionBy("ContactEmail").orderBy("Stretch")
+    lead = Window.partitionBy("ContactEmail").orderBy("FirstTouch")
     pause = F.col("FirstTouch") - F.lag("LastTouch").over(lead)
     opens = F.coalesce(pause >= F.lit(gap), F.lit(True)).cast("long")
     return (
